@@ -1,0 +1,85 @@
+"""A tree ensemble as bit masks, so that a user's and a business's share of a prediction can be taken apart.
+
+Every leaf of a tree gets one bit, the best leaf the lowest. The mask of a user holds the leaves that their
+inputs do not rule out, and likewise for a business. The one bit in both masks is the leaf that the pair
+reaches (Lucchese et al., 2015). With the union of several businesses' masks, the lowest common bit is the
+best leaf that any of them reaches.
+"""
+
+import re
+from collections.abc import Collection, Iterator, Mapping
+from dataclasses import dataclass
+
+from pyspark.ml.regression import GBTRegressionModel
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+MAX_LEAVES = 64
+
+_NODE = re.compile(r"If \(feature (\d+) <= (\S+)\)|Predict: (\S+)")
+
+
+@dataclass(frozen=True, eq=False)
+class _Leaf:
+    value: float
+
+
+@dataclass(frozen=True)
+class _Split:
+    name: str
+    threshold: float
+    at_most: "_Split | _Leaf"
+    above: "_Split | _Leaf"
+
+
+class LeafMasks:
+    """The masks of a model in which the ``fixed`` inputs always have the given values."""
+
+    def __init__(self, model: GBTRegressionModel, inputs: tuple[str, ...], fixed: Mapping[str, float]) -> None:
+        nodes = _NODE.finditer(model.toDebugString)
+        self._weights = model.treeWeights
+        self._roots = [_next_tree(nodes, inputs, fixed) for _ in self._weights]
+        self._leaves = [sorted(_leaves_of(root), key=lambda leaf: -leaf.value) for root in self._roots]
+        if max(map(len, self._leaves)) > MAX_LEAVES:
+            raise ValueError(f"A mask holds {MAX_LEAVES} leaves, so the trees may be at most 6 deep.")
+
+    def __len__(self) -> int:
+        return len(self._roots)
+
+    def of(self, own_inputs: Collection[str]) -> Column:
+        """One mask per tree, for rows that hold ``own_inputs`` as the trees see them."""
+
+        def mask(node: _Split | _Leaf, leaves: list[_Leaf]) -> str:
+            if isinstance(node, _Leaf):
+                return f"shiftleft(1L, {leaves.index(node)})"
+            at_most, above = mask(node.at_most, leaves), mask(node.above, leaves)
+            if node.name in own_inputs:
+                return f"if({node.name} <= {node.threshold!r}D, {at_most}, {above})"
+            return f"({at_most} | {above})"
+
+        return F.array(*[F.expr(mask(root, leaves)) for root, leaves in zip(self._roots, self._leaves)])
+
+    def best_score(self, user_masks: str, business_masks: str) -> Column:
+        """The sum of each tree's best common leaf: exact for one business, an upper bound for a union."""
+        terms = []
+        for tree, (weight, leaves) in enumerate(zip(self._weights, self._leaves)):
+            values = ", ".join(f"{weight * leaf.value!r}D" for leaf in leaves)
+            # Without the sign bit the subtraction cannot overflow, and "no bit left" means the last leaf.
+            common = f"({user_masks}[{tree}] & {business_masks}[{tree}] & {2**63 - 1})"
+            terms.append(f"array({values})[least(bit_count(~{common} & ({common} - 1)), {len(leaves) - 1})]")
+        return F.expr(" + ".join(terms))
+
+
+def _next_tree(nodes: Iterator[re.Match], inputs: tuple[str, ...], fixed: Mapping[str, float]) -> _Split | _Leaf:
+    """The subtree whose nodes come next in preorder, without the branches that fixed inputs never take."""
+    feature, threshold, value = next(nodes).groups()
+    if value is not None:
+        return _Leaf(float(value))
+    split = _Split(inputs[int(feature)], float(threshold), *[_next_tree(nodes, inputs, fixed) for _ in range(2)])
+    if split.name in fixed:
+        return split.at_most if fixed[split.name] <= split.threshold else split.above
+    return split
+
+
+def _leaves_of(node: _Split | _Leaf) -> list[_Leaf]:
+    return [node] if isinstance(node, _Leaf) else _leaves_of(node.at_most) + _leaves_of(node.above)

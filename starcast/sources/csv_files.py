@@ -1,0 +1,163 @@
+"""Pair files, feature files and prediction files.
+
+Each is one CSV file, or a folder of parts in name order, and every part starts with a header. Fields are
+read by position. Readers add ``line_no``, the row's place among the data lines, unless the header ends in a
+``line_no`` column: such a numbered file states the order itself, and its parts may hold rows in any order.
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
+
+from starcast.schemas import FEATURES, LINE, PAIR_KEY, PREDICTION, RAW_PAIR, Schema, ddl
+from starcast.sources import folders
+from starcast.sources.positions import number_in_file_order
+
+COMPLETE_MARKER = "_SUCCESS"
+MAX_UNSPLIT_FILE_BYTES = 128 * 1024**2
+
+_DIALECT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+_OUTPUT_PREFIXES = ("part-", "pair_set=", "folder=", "_SUCCESS", "_temporary", ".part-", "._SUCCESS", ".spark-")
+
+
+class IncompleteOutput(OSError):
+    """A folder of parts whose writer never finished."""
+
+
+def read_pairs(spark: SparkSession, path: str) -> DataFrame:
+    """A training or scoring file: user, business and perhaps a rating, which stays text.
+
+    A plain pair file knows no quoting. A line has a rating only with exactly three fields, and a line with
+    a single field fails the job.
+    """
+    header = _header(spark, path)
+    if _is_numbered(header):
+        return _read_quoted(spark, path, RAW_PAIR, header)
+    reader = spark.read.schema(ddl(RAW_PAIR | {"_misfit": "string"}))
+    scan = reader.csv(path, header=True, quote="", columnNameOfCorruptRecord="_misfit")
+    misfit = F.col("_misfit")
+    no_comma = F.raise_error(F.concat(F.lit(f"A line of {path} has no business id: "), misfit))
+    return _with_empty_ids(number_in_file_order(scan, "line_no")).select(
+        "line_no",
+        "user_id",
+        F.when(~misfit.contains(","), no_comma).otherwise(F.col("business_id")).alias("business_id"),
+        F.when(misfit.isNull(), F.col("rating")).alias("rating"),
+    )
+
+
+def read_features(spark: SparkSession, path: str) -> DataFrame:
+    _require_complete(spark, path)
+    return _read_quoted(spark, path, FEATURES, _header(spark, path))
+
+
+def read_predictions(spark: SparkSession, path: str) -> DataFrame:
+    _require_complete(spark, path)
+    return _read_quoted(spark, path, PREDICTION, _header(spark, path))
+
+
+def write_features(features: DataFrame, folder: str, pair_sets: Sequence[str]) -> list[str]:
+    """Write one feature file for each value of ``pair_set``, replacing earlier ones. Returns their paths.
+
+    One write makes them all, and none is marked complete before all are, so a stopped run cannot leave a
+    new training file beside an old scoring file.
+    """
+    spark = features.sparkSession
+    stored = features.select(*FEATURES, *LINE, "pair_set")
+    _replacing_writer(stored, folder).partitionBy("pair_set").csv(folder)
+    paths = [f"{folder}/pair_set={pair_set}" for pair_set in pair_sets]
+    for path in paths:
+        if folders.exists(spark, path):
+            folders.create_small_file(spark, f"{path}/{COMPLETE_MARKER}")
+        else:
+            csv_writer(stored.drop("pair_set").limit(0)).csv(path)
+    return paths
+
+
+def write_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> None:
+    """Write ``user_id,business_id,prediction`` in ascending ``line_no``, replacing earlier output.
+
+    ``path`` becomes a folder of parts, written in parallel. With ``single_file`` it becomes one plain file,
+    which one task has to write.
+    """
+    spark = predictions.sparkSession
+    ordered = predictions.orderBy("line_no").select(*PREDICTION)
+    if not single_file:
+        _replacing_writer(ordered, path).csv(path)
+        return
+    draft = folders.draft_folder_beside(spark, path)
+    csv_writer(ordered.coalesce(1)).mode("append").csv(draft)
+    (part,) = [name for name in folders.names_in(spark, draft) if name.startswith("part-")]
+    folders.publish_file(spark, f"{draft}/{part}", path)
+
+
+def write_predictions_by_folder(predictions: DataFrame, path: str) -> None:
+    """Write each delivered folder's predictions to ``<path>/folder=<name>``, replacing only these folders."""
+    spark = predictions.sparkSession
+    ordered = predictions.orderBy("folder", "line_no").select(*PREDICTION, "folder")
+    _replacing_writer(ordered, path).option("partitionOverwriteMode", "dynamic").partitionBy("folder").csv(path)
+    for name in folders.names_in(spark, path):
+        if name.startswith("folder=") and not folders.exists(spark, f"{path}/{name}/{COMPLETE_MARKER}"):
+            folders.create_small_file(spark, f"{path}/{name}/{COMPLETE_MARKER}")
+
+
+def csv_writer(rows: DataFrame) -> DataFrameWriter:
+    # The writer quotes an id that starts with the comment character. A line break needs quotes anyway.
+    return rows.write.options(**_DIALECT, lineSep="\n", comment="\r")
+
+
+def _replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer in overwrite mode, but only for a path that holds nothing besides earlier output."""
+    spark = rows.sparkSession
+    if folders.exists(spark, path) and not folders.is_folder(spark, path):
+        raise FileExistsError(f"{path} is a file, not a folder of earlier output.")
+    foreign = [
+        name
+        for name in folders.names_in(spark, path)
+        if not name.startswith(_OUTPUT_PREFIXES) or (name.startswith("part-") and ".csv" not in name)
+    ]
+    if foreign:
+        raise FileExistsError(f"{path} holds {foreign[0]}, which is not earlier output.")
+    return csv_writer(rows).mode("overwrite")
+
+
+def _require_complete(spark: SparkSession, path: str) -> None:
+    if folders.is_folder(spark, path) and not folders.exists(spark, f"{path}/{COMPLETE_MARKER}"):
+        raise IncompleteOutput(f"{path} has no {COMPLETE_MARKER} marker: the run that wrote it stopped early.")
+
+
+def _header(spark: SparkSession, path: str) -> list[str]:
+    first_lines = spark.read.text(path).where(F.col("_metadata.file_block_start") == 0)
+    line = first_lines.first()
+    return line.value.split(",") if line else []
+
+
+def _is_numbered(header: Sequence[str]) -> bool:
+    return list(header[-1:]) == list(LINE)
+
+
+def _read_quoted(spark: SparkSession, path: str, schema: Schema, header: Sequence[str]) -> DataFrame:
+    reader = spark.read.options(**_DIALECT, mode="FAILFAST", multiLine=_read_files_whole(spark, path))
+    if not _is_numbered(header):
+        return _with_empty_ids(number_in_file_order(reader.schema(ddl(schema)).csv(path), "line_no"))
+    present = dict(list(schema.items())[: len(header) - 1])
+    absent = {name: F.lit(None).cast(schema[name]) for name in schema if name not in present}
+    rows = reader.schema(ddl(present | LINE)).csv(path).withColumns(absent)
+    return _with_empty_ids(rows.select(*LINE, *schema))
+
+
+def _read_files_whole(spark: SparkSession, path: str) -> bool:
+    """A quoted id may span lines, so large files are split among tasks only if they hold no quote."""
+    if folders.mean_file_bytes(spark, path) <= MAX_UNSPLIT_FILE_BYTES:
+        return True
+    return not spark.read.text(path).where(F.col("value").contains('"')).isEmpty()
+
+
+def _with_empty_ids(rows: DataFrame) -> DataFrame:
+    """Ids are never null, but the CSV reader takes an empty one for null."""
+    return rows.fillna("", subset=list(PAIR_KEY))

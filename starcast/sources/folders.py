@@ -1,0 +1,131 @@
+"""Folders and small files on whichever file system the session reaches, and the shared work folder."""
+
+import tempfile
+import uuid
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def _locate(spark: SparkSession, path: str):
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.exists(hadoop_path)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    file_system, hadoop_path = _locate(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
+
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names of a folder's entries; none if there is no such folder."""
+    file_system, hadoop_path = _locate(spark, folder)
+    if not file_system.isDirectory(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
+
+
+def mean_file_bytes(spark: SparkSession, path: str) -> float:
+    """The size of a file, or the mean size of a folder's files."""
+    file_system, hadoop_path = _locate(spark, path)
+    summary = file_system.getContentSummary(hadoop_path)
+    return summary.getLength() / max(summary.getFileCount(), 1)
+
+
+def read_small_file(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    stream = file_system.open(hadoop_path)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:
+    """Create a file that appears whole or not at all. An existing file is an error."""
+    file_system, target = _locate(spark, path)
+    draft = _hidden_sibling(spark, target)
+    stream = file_system.create(draft, False)
+    try:
+        stream.write(bytearray(text.encode()))
+    finally:
+        stream.close()
+    if file_system.exists(target) or not file_system.rename(draft, target):
+        raise FileExistsError(path)
+
+
+def publish_file(spark: SparkSession, source: str, path: str) -> None:
+    """Move a finished file to ``path`` in one step, in the place of any earlier version."""
+    if is_folder(spark, path):
+        raise IsADirectoryError(path)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+    options[0] = hadoop.Options.Rename.OVERWRITE
+    file_system, target = _locate(spark, path)
+    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+    context.rename(hadoop.Path(source), target, options)
+
+
+def _hidden_sibling(spark: SparkSession, hadoop_path):
+    return spark._jvm.org.apache.hadoop.fs.Path(hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+
+
+def draft_folder_beside(spark: SparkSession, path: str) -> str:
+    """A new folder on the file system of ``path``. It goes when the application ends."""
+    return _temporary(spark, _hidden_sibling(spark, _locate(spark, path)[1]).toString())
+
+
+def _temporary(spark: SparkSession, new_folder: str) -> str:
+    file_system, hadoop_path = _locate(spark, new_folder)
+    file_system.mkdirs(hadoop_path)
+    file_system.deleteOnExit(hadoop_path)
+    return new_folder
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the cluster names for intermediate data. Only a local session may go without one."""
+    context = spark.sparkContext
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if folder is None:
+        if context.master.split("[")[0] != "local":
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
+        folder = tempfile.mkdtemp(prefix="starcast-")
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return folder
+
+
+def new_work_folder(spark: SparkSession, purpose: str) -> str:
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/starcast-{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, keeping their partitions and order."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once into the shared folder, where they stay until the application ends.
+
+    Unlike a cache, the copy survives lost executors and cuts the lineage. It also tells Spark the true size,
+    so a join broadcasts it only if it is small.
+    """
+    spark = rows.sparkSession
+    folder = _temporary(spark, new_work_folder(spark, "rows"))
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+    """``materialize``, plus aggregates over all rows that are taken during the same pass."""
+    observation = Observation()
+    measured = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+    return materialize(measured), observation.get

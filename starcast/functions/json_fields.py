@@ -1,5 +1,7 @@
 """Strict decoding of JSON lines, in which a field of the wrong type costs only that field."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -19,20 +21,25 @@ def decode(line: Column, schema: Schema) -> Column:
     return F.from_json(line, ddl(schema), _STRICT_SYNTAX)
 
 
-def decode_whole_line(line: Column, schema: Schema) -> Column:
-    """Like ``decode``, but null unless the line is exactly one valid JSON object.
+def is_object_with(line: Column, text_fields: Sequence[str] = ()) -> Column:
+    """Whether the line is exactly one valid JSON object, in which the named fields are non-empty strings.
 
     ``from_json`` stops after the first value and would pass ``{} junk``. So the line is read as the first
     element of an array whose second element, the line's hash, is reached only if nothing else follows.
     """
     mark = F.xxhash64(line)
     wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    values = F.from_json(wrapped, f"array<struct<{ddl(schema | {_END_MARK: 'bigint'})}>>", _STRICT_SYNTAX)
+    element = dict.fromkeys(text_fields, "variant") | {_END_MARK: "bigint"}
 
-    def first_if_alone(found: Column) -> Column:
-        return F.when((F.array_size(found) == 2) & (F.get(found, 1)[_END_MARK] == mark), F.get(found, 0))
+    def passes(values: Column) -> Column:
+        record = F.get(values, 0)
+        verdict = (F.array_size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark) & record.isNotNull()
+        for name in text_fields:
+            verdict &= json_text(record[name]) != ""
+        return F.coalesce(verdict, F.lit(False))
 
-    return F.get(F.transform(F.array(values), first_if_alone), 0)
+    # The one-element array binds the parsed value to a name, so that the line is parsed only once.
+    return F.exists(F.array(F.from_json(wrapped, f"array<struct<{ddl(element)}>>", _STRICT_SYNTAX)), passes)
 
 
 def json_text(value: Column) -> Column:

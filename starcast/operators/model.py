@@ -4,6 +4,7 @@ import logging
 import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import zip_longest
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressionModel
@@ -55,12 +56,13 @@ class RatingModel:
     def rmse_by_tree_count(self, features: DataFrame) -> list[float | None]:
         """The error over the rated rows of the first tree, the first two and so on, from one pass."""
         rows = _labelled_vectors(rated(features), self.scaler, self.mean_rating)
-        squared = self.trees.evaluateEachIteration(rows, "squared")
-        return [None if math.isnan(error) else math.sqrt(error) for error in squared]
+        if rows.isEmpty():
+            return [None] * self.trees.getNumTrees
+        return [math.sqrt(error) for error in self.trees.evaluateEachIteration(rows, "squared")]
 
     def importances(self) -> dict[str, float]:
         """Each input's share of the squared error that the splits of all trees remove."""
-        return dict(zip(self.scaler.inputs, self.trees.featureImportances.toArray().tolist()))
+        return dict(zip_longest(self.scaler.inputs, self.trees.featureImportances.toArray().tolist(), fillvalue=0.0))
 
     def save(self, version: Version) -> None:
         """Store the trees, the bounds and the input order, to be published together with ``version``."""

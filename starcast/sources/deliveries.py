@@ -5,14 +5,12 @@ Every function takes lines with the columns of ``schemas.DELIVERY_LINE``, from a
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import schemas
-from starcast.functions.json_fields import decode, decode_whole_line, json_number, json_text
+from starcast.functions.json_fields import decode, is_object_with, json_number, json_text
 from starcast.functions.profile_fields import attribute_keys
 from starcast.functions.values import is_blank, readable_date, readable_number
 from starcast.schemas import BUSINESS_KEY, DELIVERY_LINE, LINE, PAIR, PAIR_KEY, USER_KEY, Schema
@@ -65,13 +63,6 @@ _JSON_FIELDS = {
     TIP_FILE: _fields(schemas.TIP),
     PHOTO_FILE: _fields(schemas.PHOTO),
 }
-_NEEDED_IDS = {
-    USER_FILE: USER_KEY,
-    BUSINESS_FILE: BUSINESS_KEY,
-    REVIEW_FILE: PAIR_KEY,
-    TIP_FILE: PAIR_KEY,
-    PHOTO_FILE: BUSINESS_KEY,
-}
 
 JSON_FILES = tuple(_JSON_FIELDS)
 CSV_FILES = (TRAIN_FILE, SCORE_FILE)
@@ -84,8 +75,8 @@ def read_delivered_folders(spark: SparkSession, paths: Sequence[str], after_line
     Later records win by their number, so pass the greatest number of earlier deliveries.
     """
     scan = spark.read.option("pathGlobFilter", "{" + ",".join(ALL_FILES) + "}").text(list(paths))
-    folder = F.url_decode(F.replace(F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2)), F.lit("+"), F.lit("%2B")))
-    lines = scan.select(folder.alias("folder"), "_metadata.file_name", F.col("value").alias("raw_line"))
+    folder = "url_decode(replace(split_part(_metadata.file_path, '/', -2), '+', '%2B'))"
+    lines = scan.selectExpr(f"{folder} AS folder", "_metadata.file_name", "value AS raw_line")
     return number_in_file_order(lines, "line_no").withColumn("line_no", F.col("line_no") + after_line_no)
 
 
@@ -99,8 +90,7 @@ def judge(lines: DataFrame, file_names: Sequence[str] = ALL_FILES) -> DataFrame:
     if any(name in CSV_FILES for name in file_names):
         headers = lines.where(is_csv).groupBy("folder", "file_name").agg(F.min("line_no").alias("line_no"))
         lines = lines.join(materialize(headers.select("line_no")), "line_no", "left_anti")
-    lines = _with_column_once(lines, "_ids", F.when(~is_csv, decode_whole_line(line, dict.fromkeys(PAIR, "variant"))))
-    reason = F.when(is_blank(line), "blank").when(is_csv, _csv_reason(line)).otherwise(_json_reason(F.col("_ids")))
+    reason = F.when(is_blank(line), "blank").when(is_csv, _csv_reason(line)).otherwise(_json_reason(line))
     return lines.select(*DELIVERY_LINE, reason.alias("reason"))
 
 
@@ -115,7 +105,8 @@ def records(judged: DataFrame, file_name: str) -> DataFrame:
     fields = _JSON_FIELDS[file_name]
     accepted = judged.where((F.col("file_name") == file_name) & F.col("reason").isNull())
     declared = {field.source: field.decoded_as for field in fields.values()}
-    decoded = _with_column_once(accepted, "_json", decode(F.col("raw_line"), declared))
+    # Behind a generator, Catalyst cannot copy the decoding into every filter that a caller adds.
+    decoded = accepted.select(*ORIGIN, F.explode(F.array(decode(F.col("raw_line"), declared))).alias("_json"))
     typed = [field.convert(F.col(f"_json.{field.source}")).alias(name) for name, field in fields.items()]
     return decoded.select(*ORIGIN, *typed)
 
@@ -139,13 +130,13 @@ def record_schema(file_name: str) -> Schema:
     return ORIGIN | {name: field.sql_type for name, field in _JSON_FIELDS[file_name].items()}
 
 
-def _json_reason(ids: Column) -> Column:
-    lacks_id = [
-        F.col("file_name").isin([file_name for file_name, needed in _NEEDED_IDS.items() if name in needed])
-        & (F.coalesce(json_text(ids[name]), F.lit("")) == "")
-        for name in PAIR
-    ]
-    return F.when(ids.isNull(), "malformed").when(reduce(or_, lacks_id), "missing_id")
+def _json_reason(line: Column) -> Column:
+    has_ids = (
+        F.when(F.col("file_name") == USER_FILE, is_object_with(line, USER_KEY))
+        .when(F.col("file_name").isin(BUSINESS_FILE, PHOTO_FILE), is_object_with(line, BUSINESS_KEY))
+        .otherwise(is_object_with(line, PAIR_KEY))
+    )
+    return F.when(has_ids, None).when(is_object_with(line), "missing_id").otherwise("malformed")
 
 
 def _csv_reason(line: Column) -> Column:
@@ -160,8 +151,3 @@ def _csv_reason(line: Column) -> Column:
 
 def _rating_text(fields: Column) -> Column:
     return F.when(F.array_size(fields) == 3, F.get(fields, 2))
-
-
-def _with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a generator, which keeps Catalyst from copying it into every filter on it."""
-    return rows.select("*", F.explode(F.array(costly)).alias(name))

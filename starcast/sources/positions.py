@@ -9,28 +9,32 @@ from starcast.sources.folders import materialize
 
 
 def file_position() -> Column:
-    """A value that sorts the rows of a file scan by file name, then by their place in the file."""
-    return F.struct(_file_block().alias("block"), F.monotonically_increasing_id().alias("sequence"))
-
-
-def _file_block() -> Column:
-    # Spark pads part numbers to five digits only, so beyond that they must compare as numbers.
-    name = F.col("_metadata.file_name")
-    part_number = F.when(name.startswith("part-"), F.split_part(name, F.lit("-"), F.lit(2)).try_cast("int"))
-    return F.struct(part_number.alias("part"), name, F.col("_metadata.file_block_start"))
+    """A value that sorts the rows of one folder's files by file name, then by their place in the file."""
+    place = [F.col("_metadata.file_block_start"), F.monotonically_increasing_id()]
+    return F.struct(*_name_order(F.col("_metadata.file_name")), *place)
 
 
 def number_in_file_order(scan: DataFrame, column: str) -> DataFrame:
-    """Number the rows of a file scan from 1 without gaps, in file order."""
-    return _number_blocks(scan, _file_block(), column, first=1)
+    """Number the rows of a file scan from 1 without gaps: by folder, file name and place in the file."""
+    path = F.col("_block.file_path")
+    order = [F.regexp_replace(path, "/[^/]*$", ""), *_name_order(F.substring_index(path, "/", -1)), "_block"]
+    return _number_blocks(scan, F.struct("_metadata.file_path", "_metadata.file_block_start"), order, column, first=1)
 
 
 def number_in_sorted_order(rows: DataFrame, order: Sequence[str], column: str, first: int) -> DataFrame:
     """Number rows without gaps, ascending by ``order``, through a parallel sort."""
-    return _number_blocks(rows.orderBy(*order), F.spark_partition_id(), column, first)
+    return _number_blocks(rows.orderBy(*order), F.spark_partition_id(), ["_block"], column, first)
+
+
+def _name_order(name: Column) -> list[Column]:
+    # Spark pads part numbers to five digits only, so beyond that they must compare as numbers.
+    part_number = F.when(name.startswith("part-"), F.split_part(name, F.lit("-"), F.lit(2)).try_cast("int"))
+    return [part_number, name]
 
 
-def _number_blocks(rows: DataFrame, block: Column, column: str, first: int) -> DataFrame:
+def _number_blocks(
+    rows: DataFrame, block: Column, block_order: Sequence[Column | str], column: str, first: int
+) -> DataFrame:
     """Count within each block, then shift every block by the rows before it.
 
     The places are stored before they are counted, so a retried task cannot disagree with the count. The
@@ -38,7 +42,7 @@ def _number_blocks(rows: DataFrame, block: Column, column: str, first: int) -> D
     """
     placed = materialize(rows.withColumns({"_block": block, "_place": F.monotonically_increasing_id()}))
     blocks = placed.groupBy("_block").agg(F.count("*").alias("_rows"), F.max("_place").alias("_last"))
-    rows_so_far = F.sum("_rows").over(Window.orderBy("_block"))
+    rows_so_far = F.sum("_rows").over(Window.orderBy(*block_order))
     shifts = blocks.select("_block", (rows_so_far - F.col("_last") + (first - 1)).alias("_shift"))
     number = (F.col("_place") + F.col("_shift")).alias(column)
     return placed.join(F.broadcast(shifts), "_block").select(number, *rows.columns)

@@ -16,7 +16,7 @@ from starcast.operators.profiles import DEFAULT_AS_OF
 from starcast.plans import files
 from starcast.plans.experiments import best_settings
 from starcast.session import build_session
-from starcast.sources.csv_files import write_predictions
+from starcast.sources.csv_output import write_predictions
 from starcast.sources.dataset import DatasetLayout
 from starcast.sources.folders import materialize
 

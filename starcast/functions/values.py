@@ -1,5 +1,7 @@
 """Reading numbers, dates and lists out of dirty text. Whatever is unreadable becomes null, never an error."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -8,6 +10,13 @@ NUMBER_PATTERN = r"\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 DATE_PATTERN = r"\A[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 
+def sql_number(value: float) -> str:
+    """A number as an exact SQL literal. Without the suffix, Spark would take ``3.5`` for a decimal."""
+    if isinstance(value, int):
+        return str(value)
+    return f"{value!r}D" if math.isfinite(value) else f"double('{value}')"
+
+
 def is_finite(number: Column) -> Column:
     """False for the infinities, and for NaN, which Spark orders above them."""
     return F.abs(number) < float("inf")

@@ -8,9 +8,11 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.folders import shared_folder
+from starcast.sources.folders import checkpoint, shared_folder
 
 STEPS_PER_CHECKPOINT = 5
+# In deeper trees it pays to remember each row's node, and not to send it down from the root in every pass.
+MAX_UNCACHED_DEPTH = 6
 
 
 @dataclass(frozen=True)
@@ -46,6 +48,20 @@ class TreeSettings:
         }
 
 
+class _Forest(RandomForestRegressionModel):
+    # PySpark wraps every tree of a new model at once, which takes as long as growing a small forest.
+    trees = property(RandomForestRegressionModel.trees.func)
+
+
+class _Ensemble(GBTRegressionModel):
+    trees = property(GBTRegressionModel.trees.func)
+
+
+class _ForestGrower(RandomForestRegressor):
+    def _create_model(self, java_model) -> _Forest:
+        return _Forest(java_model)
+
+
 def boost_in_steps(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
     """Boost from zero on the columns ``features`` and ``label``, shrinking every tree by the learning rate.
 
@@ -54,26 +70,24 @@ def boost_in_steps(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionMo
     own sample of rows and inputs. Under a small learning rate the residuals barely move from tree to tree,
     and accuracy is the same. With one tree per step this is stochastic gradient boosting (Friedman, 2002).
     """
-    spark = matrix.sparkSession
-    shared_folder(spark)
-    grower = RandomForestRegressor(bootstrap=False, **settings.tree_params())
+    is_deep = settings.max_depth > MAX_UNCACHED_DEPTH
+    grower = _ForestGrower(bootstrap=False, cacheNodeIds=is_deep, checkpointInterval=-1, **settings.tree_params())
     seeds = random.Random(settings.seed)
-    forests = []
-    residuals, cached = matrix, []
+    forests, cached = [], [matrix.persist()]
     try:
-        for step, grown in enumerate(range(0, settings.n_trees, settings.trees_per_step)):
-            if step:
-                residuals = _residuals_after(forests[-1], residuals, settings.learning_rate)
-                residuals = residuals.persist() if step % STEPS_PER_CHECKPOINT else residuals.checkpoint()
-                cached.append(residuals)
-            n_trees = min(settings.trees_per_step, settings.n_trees - grown)
-            forests.append(grower.setNumTrees(n_trees).setSeed(seeds.getrandbits(31)).fit(residuals))
-            if len(cached) > 1:
+        for step, n_grown in enumerate(range(0, settings.n_trees, settings.trees_per_step)):
+            if step > 0:
+                residuals = _residuals_after(forests[-1], cached[-1], settings.learning_rate)
+                cached.append(residuals.persist() if step % STEPS_PER_CHECKPOINT else checkpoint(residuals))
+            n_trees = min(settings.trees_per_step, settings.n_trees - n_grown)
+            forests.append(grower.setNumTrees(n_trees).setSeed(seeds.getrandbits(31)).fit(cached[-1]))
+            # The earlier residuals are needed until the fit has filled the cache of the new ones.
+            if step > 0:
                 cached.pop(0).unpersist()
     finally:
         for rows in cached:
             rows.unpersist()
-    return _as_one_ensemble(spark, forests, settings.learning_rate)
+    return _as_one_ensemble(matrix.sparkSession, forests, settings.learning_rate)
 
 
 def boost_plainly(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
@@ -101,4 +115,4 @@ def _as_one_ensemble(
     weights = new_array(spark._jvm.double, len(grown))
     for place, tree in enumerate(grown):
         trees[place], weights[place] = tree, float(weight)
-    return GBTRegressionModel(regression.GBTRegressionModel(f"boosted_{forests[0].uid}", trees, weights))
+    return _Ensemble(regression.GBTRegressionModel(f"boosted_{forests[0].uid}", trees, weights))

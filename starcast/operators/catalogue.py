@@ -6,7 +6,7 @@ branch and bound: a group is opened only if its best possible score reaches a sc
 already known to have. What is left is a shortlist that is certain to hold the winners.
 """
 
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,58 +55,61 @@ def shortlist(model: RatingModel, users: DataFrame, businesses: DataFrame) -> Da
     members = _with_masks(businesses, model, masks).select("business_id", "masks")
     members = number_in_sorted_order(members, ["masks", "business_id"], "member_no", first=0)
     classes = members.groupBy("masks").agg(F.count("*").alias("n_members"), F.min("member_no").alias("first_no"))
-    found = _search(users.select("user_masks", "depth").distinct(), materialize(classes), masks)
-    return (
+    found = materialize(_search(users.select("user_masks", "depth").distinct(), classes, masks))
+    ranges = (
         users.join(found, ["user_masks", "depth"])
         .where("n_better < n_wanted")
         .selectExpr("user_id", "first_no", "first_no + least(n_members, n_wanted - n_better) - 1 AS last_no")
-        .selectExpr("user_id", "last_no", f"explode(sequence(first_no, last_no, {_RUN_LENGTH})) AS run_start")
-        .selectExpr("user_id", f"explode(sequence(run_start, least(run_start + {_RUN_LENGTH - 1}, last_no))) AS member_no")
-        .join(members, "member_no")
-        .select(*PAIR_KEY)
     )
+    # A range is unrolled in two steps, so that no array grows with the catalogue.
+    runs = ranges.selectExpr("user_id", "last_no", f"explode(sequence(first_no, last_no, {_RUN_LENGTH})) AS start")
+    member_no = f"explode(sequence(start, least(start + {_RUN_LENGTH - 1}, last_no))) AS member_no"
+    return runs.selectExpr("user_id", member_no).join(members, "member_no").select(*PAIR_KEY)
 
 
 def _search(searches: DataFrame, classes: DataFrame, masks: LeafMasks) -> DataFrame:
     """For each search, the classes that hold its ``depth`` best businesses, and how many are strictly better."""
+    lengths = [*[2**power for power in range((len(masks) - 1).bit_length())], len(masks)]
+    groups = materialize(_groups(classes, lengths))
     same_search = Window.partitionBy("user_masks", "depth")
-    best_first = same_search.orderBy(F.desc("score"))
-
-    def descend(frontier: DataFrame, lengths: tuple[int, int]) -> DataFrame:
-        n_at_least_as_good = F.sum("n_members").over(best_first)
-        return (
+    n_as_good = F.sum("n_members").over(same_search.orderBy(F.desc("score")))
+    scores = {"bound": masks.best_score("user_masks", "all_masks"), "score": masks.best_score("user_masks", "masks")}
+    spread = searches.repartition(shuffle_partitions(searches.sparkSession), "user_masks", "depth")
+    frontier = spread.withColumn("prefix", F.slice("user_masks", 1, 0))
+    for length in lengths:
+        frontier = (
             frontier.selectExpr("user_masks", "depth", "prefix AS parent")
-            .join(_groups(classes, *lengths, len(masks)), "parent")
-            .withColumns({"bound": masks.best_score("user_masks", "union"), "score": masks.best_score("user_masks", "masks")})
-            .withColumn("assured", F.when(n_at_least_as_good >= F.col("depth"), F.col("score")))
+            .join(groups.where(F.size("prefix") == length), "parent", "left")
+            .withColumns(scores)
+            .withColumn("assured", F.when(n_as_good >= F.col("depth"), F.col("score")))
             .withColumn("bar", F.max("assured").over(same_search))
             .where("bar IS NULL OR bound >= bar")
         )
-
-    lengths = [0, *[2**power for power in range((len(masks) - 1).bit_length())], len(masks)]
-    spread = searches.repartition(shuffle_partitions(searches.sparkSession), "user_masks", "depth")
-    found = reduce(descend, zip(lengths, lengths[1:]), spread.withColumn("prefix", F.slice("user_masks", 1, 0)))
-    n_no_better = F.sum("n_members").over(same_search.orderBy("score"))
-    n_better = F.sum("n_members").over(same_search) - n_no_better
-    return found.select("user_masks", "depth", "first_no", "n_members", n_better.alias("n_better"))
+    n_better = F.sum("n_members").over(same_search) - F.sum("n_members").over(same_search.orderBy("score"))
+    return frontier.select("user_masks", "depth", "first_no", "n_members", n_better.alias("n_better"))
 
 
-def _groups(classes: DataFrame, parent_length: int, length: int, n_trees: int) -> DataFrame:
-    """The classes that agree in their first ``length`` masks: the union of their masks, and the largest class."""
-    union = F.array(*[F.expr(f"bit_or(masks[{tree}])") for tree in range(n_trees)])
+def _groups(classes: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """For each prefix of the given lengths, the union of its classes' masks and the largest of these classes."""
+    levels = [
+        F.struct(F.slice("masks", 1, shorter).alias("parent"), F.slice("masks", 1, length).alias("prefix"))
+        for shorter, length in zip([0, *lengths], lengths)
+    ]
+    all_masks = F.array(*[F.expr(f"bit_or(masks[{tree}])") for tree in range(lengths[-1])])
     return (
-        classes.groupBy(F.slice("masks", 1, length).alias("prefix"))
-        .agg(union.alias("union"), F.max(F.struct("n_members", "first_no", "masks")).alias("largest"))
-        .select(F.slice("prefix", 1, parent_length).alias("parent"), "prefix", "union", "largest.*")
+        classes.select("*", F.inline(F.array(*levels)))
+        .groupBy("parent", "prefix")
+        .agg(all_masks.alias("all_masks"), F.max(F.struct("n_members", "first_no", "masks")).alias("largest"))
+        .select("parent", "prefix", "all_masks", "largest.*")
     )
 
 
 def _with_masks(rows: DataFrame, model: RatingModel, masks: LeafMasks) -> DataFrame:
-    own = {name: value for name, value in filled_inputs(model.scaler).items() if name in rows.columns}
+    own = {name: F.expr(value) for name, value in filled_inputs(model.scaler).items() if name in rows.columns}
     return rows.withColumns(own).withColumn("masks", masks.of(own))
 
 
 def _inputs_without_tips(model: RatingModel, users: DataFrame) -> dict[str, float]:
     defaults = literal_table(users.sparkSession, [[TIP_DEFAULTS[name] for name in TIP_FEATURES]], TIP_FEATURES)
-    filled = {name: value for name, value in filled_inputs(model.scaler).items() if name in TIP_FEATURES}
+    filled = {name: F.expr(value) for name, value in filled_inputs(model.scaler).items() if name in TIP_FEATURES}
     return defaults.withColumns(filled).first().asDict()

@@ -97,35 +97,37 @@ def coverage(raw: RawRecords) -> DataFrame:
 
 def range_drift(features: DataFrame, scaler: Scaler) -> DataFrame:
     """Per input, the nulls and mean of each ``pair_set``, and the scoring values outside the scaler's bounds."""
-    lines = []
-    for name, (low, high) in scaler.bounds.items():
-        train, score = [F.expr(f"if(pair_set = '{pair_set}', {name}, NULL)") for pair_set in (TRAIN, SCORE)]
-        lines.append(
-            {
-                "feature": name,
-                "train_nulls": F.expr(f"count_if(pair_set = '{TRAIN}' AND {name} IS NULL)"),
-                "score_nulls": F.expr(f"count_if(pair_set = '{SCORE}' AND {name} IS NULL)"),
-                "train_mean": F.avg(train),
-                "score_mean": F.avg(score),
-                "n_below": F.count_if(score < low),
-                "n_above": F.count_if(score > high),
-            }
+    low, high = [F.lit(list(side)).cast("array<double>")[F.col("place")] for side in zip(*scaler.bounds.values())]
+    value, is_train = F.col("value"), F.col("pair_set") == TRAIN
+    measured = (
+        features.selectExpr("pair_set", f"posexplode({_numbers(scaler.inputs)}) AS (place, value)")
+        .groupBy("place")
+        .agg(
+            F.count_if(is_train & value.isNull()).alias("train_nulls"),
+            F.count_if(~is_train & value.isNull()).alias("score_nulls"),
+            F.avg(F.when(is_train, value)).alias("train_mean"),
+            F.avg(F.when(~is_train, value)).alias("score_mean"),
+            F.count_if(~is_train & (value < low)).alias("n_below"),
+            F.count_if(~is_train & (value > high)).alias("n_above"),
         )
-    return fixed_report(features, lines)
+    )
+    return _named_by_place(measured, {"feature": scaler.inputs})
 
 
 def correlations(rows: DataFrame, column_pairs: Sequence[tuple[str, str]]) -> DataFrame:
     """The Pearson correlation of each pair of columns, over the rows in which both have a value."""
-    values = ", ".join(f"{place}, CAST({a} AS DOUBLE), CAST({b} AS DOUBLE)" for place, (a, b) in enumerate(column_pairs))
+    firsts, seconds = zip(*column_pairs)
+    names = sorted({*firsts, *seconds})
+    indexes = ", ".join(f"struct({names.index(a)} AS a, {names.index(b)} AS b)" for a, b in column_pairs)
     measured = (
-        rows.selectExpr(f"stack({len(column_pairs)}, {values}) AS (place, x, y)")
+        rows.selectExpr(f"{_numbers(names)} AS numbers")
+        .selectExpr("numbers", f"posexplode(array({indexes})) AS (place, pair)")
+        .selectExpr("place", "numbers[pair.a] AS x", "numbers[pair.b] AS y")
         .where("x IS NOT NULL AND y IS NOT NULL")
         .groupBy("place")
         .agg(F.count("*").alias("n_rows"), pearson(F.col("x"), F.col("y")).alias("correlation"))
     )
-    names = ", ".join(f"({place}, '{a}', '{b}')" for place, (a, b) in enumerate(column_pairs))
-    wanted = rows.sparkSession.sql(f"VALUES {names} AS wanted(place, feature_a, feature_b)")
-    return wanted.join(F.broadcast(measured), "place", "left").fillna(0, ["n_rows"]).drop("place")
+    return _named_by_place(measured, {"feature_a": firsts, "feature_b": seconds})
 
 
 def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
@@ -154,6 +156,20 @@ def distinct_users_per_business(reviews: DataFrame) -> DataFrame:
     )
 
 
+def _numbers(names: Sequence[str]) -> str:
+    """SQL for the columns as one array. Grouping by a place in it beats hundreds of aggregates side by side."""
+    return f"array({', '.join(f'double({name})' for name in names)})"
+
+
+def _named_by_place(measured: DataFrame, labels: Mapping[str, Sequence[str]]) -> DataFrame:
+    """One row for each place in ``labels``, with what was measured there, or else counts of 0."""
+    lists = [F.split(F.lit(",".join(names)), ",").alias(column) for column, names in labels.items()]
+    wanted = measured.sparkSession.range(1, numPartitions=1).select(F.posexplode(F.arrays_zip(*lists)))
+    counts = [name for name, kind in measured.dtypes if kind == "bigint"]
+    report = wanted.selectExpr("pos AS place", "col.*").join(F.broadcast(measured), "place", "left")
+    return report.fillna(0, counts).drop("place")
+
+
 def _quantiles(name: str, percents: Sequence[int]) -> Column:
     shares = ", ".join(f"{percent / 100}D" for percent in percents)
     return F.expr(f"percentile_approx(CAST({name} AS DOUBLE), array({shares}), {QUANTILE_ACCURACY})")

@@ -134,8 +134,8 @@ def attach_features(pairs: DataFrame, lookups: Lookups, cold_start: ColdStart =
     business_defaults = {**cold_start.business_defaults, **PHOTO_DEFAULTS}
     rows = attach(rows, business_side(lookups, cold_start), BUSINESS_KEY, business_defaults)
     rows = attach(rows, lookups.users, USER_KEY, cold_start.user_defaults)
-    present = rows.columns
-    return rows.select(*[name for name in present if name not in FEATURES], *[name for name in FEATURES if name in present])
+    others = [name for name in rows.columns if name not in FEATURES]
+    return rows.selectExpr(*others, *[name for name in FEATURES if name in rows.columns])
 
 
 def business_side(lookups: Lookups, cold_start: ColdStart = ColdStart()) -> DataFrame:
@@ -145,10 +145,10 @@ def business_side(lookups: Lookups, cold_start: ColdStart = ColdStart()) -> Data
     the busiest business in two joins that follow each other on the same key.
     """
     joined = lookups.businesses.withColumn("_profiled", F.lit(True)).join(lookups.photos, "business_id", "full")
-    return joined.select(
+    return joined.selectExpr(
         "business_id",
-        *with_defaults(list(BUSINESS_FEATURES), F.col("_profiled"), cold_start.business_defaults),
-        *with_defaults(list(PHOTO_FEATURES), F.col("num_img").isNotNull(), PHOTO_DEFAULTS),
+        *with_defaults(BUSINESS_FEATURES, "_profiled", cold_start.business_defaults),
+        *with_defaults(PHOTO_FEATURES, "num_img", PHOTO_DEFAULTS),
     )
 
 
@@ -165,13 +165,3 @@ def flag_known(pairs: DataFrame, raw: RawRecords) -> DataFrame:
     rows = attach(pairs, raw["user_records"].select("user_id").distinct(), USER_KEY, found="user_known")
     businesses = raw["business_records"].select("business_id").distinct()
     return attach(rows, businesses, BUSINESS_KEY, found="business_known")
-
-
-def with_cold_start(flagged: DataFrame, cold_start: ColdStart) -> DataFrame:
-    """Exchange the default stars of rows that carry ``user_known`` and ``business_known``."""
-    return flagged.withColumns(
-        {
-            "usr_avg_stars": F.when(F.col("user_known"), F.col("usr_avg_stars")).otherwise(cold_start.user_stars),
-            "bus_avg_stars": F.when(F.col("business_known"), F.col("bus_avg_stars")).otherwise(cold_start.business_stars),
-        }
-    )

@@ -1,11 +1,13 @@
 """Keyed building blocks that stay parallel when one key holds a large share of the rows."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-Defaults = Mapping[str, Column | float | int | bool]
+from starcast.functions.values import sql_number
+
+Defaults = Mapping[str, float]
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no", **extras: Column) -> DataFrame:
@@ -14,10 +16,10 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no",
     As an aggregate, not a window, it sends at most one row per key and task through the shuffle, and it
     works on streams.
     """
-    others = [name for name in rows.columns if name not in key]
+    others = ", ".join(name for name in rows.columns if name not in key)
     aggregates = [value.alias(name) for name, value in extras.items()]
-    latest = rows.groupBy(*key).agg(F.max_by(F.struct(*others), order).alias("_latest"), *aggregates)
-    return latest.select(*key, "_latest.*", *extras)
+    latest = rows.groupBy(*key).agg(F.expr(f"max_by(struct({others}), {order}) AS _latest"), *aggregates)
+    return latest.selectExpr(*key, "_latest.*", *extras)
 
 
 def top_per_group(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], k: int) -> DataFrame:
@@ -42,16 +44,15 @@ def attach(
     names a further column that tells whether there was a match.
     """
     values = [name for name in lookup.columns if name not in key]
-    matched = F.col("_matched").isNotNull()
     joined = _join_splittably(rows, lookup, key, [*values, "true AS _matched"], "left")
-    flag = [matched.alias(found)] if found else []
-    return joined.select(*rows.columns, *flag, *with_defaults(values, matched, defaults or {}))
+    flag = [f"_matched IS NOT NULL AS {found}"] if found else []
+    return joined.selectExpr(*rows.columns, *flag, *with_defaults(values, "_matched", defaults or {}))
 
 
-def with_defaults(names: Sequence[str], matched: Column, defaults: Defaults) -> list[Column | str]:
-    """The named columns, with their defaults wherever ``matched`` does not hold."""
+def with_defaults(names: Iterable[str], marker: str, defaults: Defaults) -> list[str]:
+    """SQL for the named columns, with their defaults wherever the column ``marker`` is null."""
     return [
-        F.when(matched, F.col(name)).otherwise(defaults[name]).alias(name) if name in defaults else name
+        f"nvl2({marker}, {name}, {sql_number(defaults[name])}) AS {name}" if name in defaults else name
         for name in names
     ]
 

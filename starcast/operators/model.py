@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import absolute_error, root_mean_square
+from starcast.functions.values import sql_number
 from starcast.operators.boosting import TreeSettings, boost_in_steps
 from starcast.operators.features import rated
 from starcast.operators.scaling import Scaler
@@ -28,7 +29,7 @@ QUICK = TreeSettings(n_trees=16, max_depth=4, min_leaf_rows=30, learning_rate=0.
 # MLlib's trees take no nulls. Scaled training values start at 0, so a split can tell this value from them.
 MISSING_INPUT = -1.0
 
-MIN_ROWS_PER_TASK = 10_000
+MIN_ROWS_PER_TASK = 5_000
 MAX_ROWS_PER_TASK = 2_000_000
 
 Learner = Callable[[DataFrame, TreeSettings], GBTRegressionModel]
@@ -100,10 +101,9 @@ class TrainingSet:
         Rows are spread and sorted by ``line_no``. That evens out hot ids, and makes the learner's samples
         the same in a rerun and after a lost executor.
         """
-        extremes = [F.array(F.min(name), F.max(name)).cast("array<double>") for name in inputs]
-        n_rows, n_rated, mean_rating, *bounds = features.agg(
-            F.count("*"), F.count("rating"), F.avg("rating"), *extremes
-        ).first()
+        extremes = [f"array(double(min({name})), double(max({name})))" for name in inputs]
+        summary = features.selectExpr("count(*)", "count(rating)", "avg(rating)", *extremes)
+        [(n_rows, n_rated, mean_rating, *bounds)] = summary.collect()
         log.info("Training on %d rated rows; %d rows without a rating are set aside.", n_rated, n_rows - n_rated)
         if n_rated == 0:
             raise NoTrainingRows(f"None of the {n_rows} training rows has a rating.")
@@ -127,13 +127,13 @@ def train(features: DataFrame, settings: TreeSettings = TUNED, inputs: Sequence[
     return TrainingSet.prepare(features, inputs).fit(settings)
 
 
-def filled_inputs(scaler: Scaler) -> dict[str, Column]:
-    """The inputs as the trees see them: scaled, and with a stand-in for null."""
-    return {name: F.coalesce(scaler.scaled(name), F.lit(MISSING_INPUT)) for name in scaler.inputs}
+def filled_inputs(scaler: Scaler) -> dict[str, str]:
+    """SQL for each input as the trees see it: scaled, and with a stand-in for null."""
+    return {name: f"coalesce({scaler.scaled(name)}, {sql_number(MISSING_INPUT)})" for name in scaler.inputs}
 
 
 def _vector(scaler: Scaler) -> Column:
-    return array_to_vector(F.array(*filled_inputs(scaler).values())).alias("features")
+    return array_to_vector(F.expr(f"array({', '.join(filled_inputs(scaler).values())})")).alias("features")
 
 
 def _labelled_vectors(rows: DataFrame, scaler: Scaler, mean_rating: float) -> DataFrame:

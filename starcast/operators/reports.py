@@ -1,19 +1,19 @@
 """Reports with a fixed set of rows."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def fixed_report(rows: DataFrame, lines: Iterable[Mapping[str, Column | str | int]]) -> DataFrame:
+def fixed_report(rows: DataFrame, lines: Sequence[Mapping[str, Column | str | int]]) -> DataFrame:
     """One row per entry of ``lines``, whose values are constants or aggregates over all of ``rows``.
 
     All lines come from one pass, only partial results are shuffled, and empty input still gives every line.
     """
-    structs = [F.struct(*[F.lit(value).alias(name) for name, value in line.items()]) for line in lines]
-    return rows.groupBy().agg(F.array(*structs).alias("_lines")).select(F.inline("_lines"))
+    structs = [F.struct(*map(F.lit, line.values())) for line in lines]
+    return rows.groupBy().agg(F.array(*structs).alias("_lines")).select(F.inline("_lines")).toDF(*lines[0])
 
 
 def mark_best(report: DataFrame, error: Column, tie_break: str) -> DataFrame:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starcast.operators.reports import fixed_report
+from starcast.functions.values import sql_number
 from starcast.schemas import MODEL_INPUTS
 
 BOUNDS = {"feature": "string", "n_values": "bigint", "min_value": "double", "max_value": "double"}
@@ -17,16 +17,8 @@ BOUNDS = {"feature": "string", "n_values": "bigint", "min_value": "double", "max
 
 def input_bounds(features: DataFrame, inputs: Sequence[str] = MODEL_INPUTS) -> DataFrame:
     """Per input, the count, the least and the greatest of its non-null values."""
-    lines = [
-        {
-            "feature": name,
-            "n_values": F.count(name),
-            "min_value": F.min(name).cast("double"),
-            "max_value": F.max(name).cast("double"),
-        }
-        for name in inputs
-    ]
-    return fixed_report(features, lines)
+    lines = [f"struct('{name}', count({name}), double(min({name})), double(max({name})))" for name in inputs]
+    return features.selectExpr(f"inline(array({', '.join(lines)}))").toDF(*BOUNDS)
 
 
 @dataclass(frozen=True)
@@ -52,16 +44,16 @@ class Scaler:
     def restricted_to(self, inputs: Sequence[str]) -> "Scaler":
         return Scaler({name: self.bounds[name] for name in inputs})
 
-    def scaled(self, name: str) -> Column:
-        """The input on a scale where the training values span 0 to 1. Nothing is clipped."""
+    def scaled(self, name: str) -> str:
+        """SQL for the input on a scale where the training values span 0 to 1. Nothing is clipped."""
         low, high = self.bounds[name]
         if low is None:
-            return F.lit(None).cast("double")
-        return (F.col(name) - low) / (high - low or 1.0)
+            return "double(NULL)"
+        return f"({name} - {sql_number(low)}) / {sql_number(high - low or 1.0)}"
 
     def transform(self, features: DataFrame) -> DataFrame:
-        return features.withColumns({name: self.scaled(name) for name in self.inputs})
+        return features.withColumns({name: F.expr(self.scaled(name)) for name in self.inputs})
 
     def packed(self) -> Column:
         """All scaled inputs as one array, in input order."""
-        return F.array(*[self.scaled(name) for name in self.inputs])
+        return F.expr(f"array({', '.join(map(self.scaled, self.inputs))})")

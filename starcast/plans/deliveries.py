@@ -53,10 +53,9 @@ def scan_user_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scan_business_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The delivered business records as typed columns, with the keys of their attributes."""
+    fields = ("name", "city", "state", "stars", "review_count", "is_open", "attribute_keys", "categories")
     businesses = deliveries.scan(Tables(spark, tables_dir)["delivery_lines"], BUSINESS_FILE)
-    return businesses.select(
-        "line_no", "business_id", "name", "city", "state", "stars", "review_count", "is_open", "attribute_keys", "categories"
-    )
+    return businesses.select("line_no", "business_id", *fields)
 
 
 def scan_activity_json(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,7 +79,7 @@ def scan_pairs_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the delivered lines that cannot be loaded, unchanged and each with its reason."""
     rejected = deliveries.rejected(deliveries.judge(Tables(spark, tables_dir)["delivery_lines"]))
-    return Store.at(spark, output_dir, "quarantine").replace(QUARANTINE, rejected)
+    return Store.at(spark, output_dir, "quarantine").upsert(QUARANTINE, rejected)
 
 
 def load_dataset_folders(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -93,7 +92,8 @@ def load_dataset_folders(spark: SparkSession, tables_dir: str, output_dir: str |
 def load_folders(store: Store, lines: DataFrame) -> None:
     """Load whole folders. One that was loaded before is replaced, and the others are not touched."""
     per_file = [F.count_if(F.col("file_name") == file_name) for file_name in ALL_FILES]
-    line_counts = lines.groupBy("folder").agg(F.map_from_arrays(F.lit(list(ALL_FILES)), F.array(*per_file)).alias("counts"))
+    counts = F.map_from_arrays(F.lit(list(ALL_FILES)), F.array(*per_file))
+    line_counts = lines.groupBy("folder").agg(counts.alias("counts"))
     with store.update() as version:
         files = line_counts.select("folder", F.explode("counts").alias("file_name", "n_lines"))
         record_files = partial(version.upsert, LOADED_FILES, files.withColumn("load_no", F.lit(version.number)))
@@ -101,17 +101,14 @@ def load_folders(store: Store, lines: DataFrame) -> None:
 
 
 def append_lines(version: Version, lines: DataFrame, file_names: Sequence[str]) -> None:
-    """Judge the lines of the named files once, and append each to its typed table or to the rejects."""
-    judged = deliveries.judge(lines, file_names).persist()
-    outputs = [(TYPED_TABLES[name], deliveries.records(judged, name)) for name in file_names]
-    outputs.append((REJECTS, deliveries.rejected(judged)))
-    load_no = F.lit(version.number)
-    try:
-        concurrently(
-            version.spark, [partial(version.append, table, rows.withColumn("load_no", load_no)) for table, rows in outputs]
-        )
-    finally:
-        judged.unpersist()
+    """Append each line of the named files to its typed table or to the rejects."""
+    judged = deliveries.judge(lines, file_names)
+
+    def append(table: StoredTable, rows: DataFrame) -> None:
+        version.append(table, rows.withColumn("load_no", F.lit(version.number)))
+
+    typed = [partial(append, TYPED_TABLES[name], deliveries.records(judged, name)) for name in file_names]
+    concurrently(version.spark, [partial(append, REJECTS, deliveries.rejected(judged)), *typed])
 
 
 def loaded_rows(version: Version, table: StoredTable) -> DataFrame:
@@ -121,7 +118,7 @@ def loaded_rows(version: Version, table: StoredTable) -> DataFrame:
 
 def line_accounts(version: Version) -> DataFrame:
     """Per folder and expected file, the lines that came, and how many of them the stored tables hold."""
-    typed = stack("file_name", {name: version.read(table).select("folder", "load_no") for name, table in TYPED_TABLES.items()})
+    typed = stack("file_name", {name: version.read(TYPED_TABLES[name]).select("folder", *_LOAD) for name in ALL_FILES})
     stored = stack("outcome", {"loaded": typed, "rejected": version.read(REJECTS)})
     key = ["folder", "file_name", "load_no"]
     counts = stored.groupBy(*key).agg(

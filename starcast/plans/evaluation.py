@@ -7,7 +7,7 @@ from starcast.operators import evaluation
 from starcast.operators.diagnostics import group_quantiles
 from starcast.operators.features import flag_known, typed_pairs
 from starcast.operators.profiles import current_business_fields
-from starcast.sources import csv_files
+from starcast.sources import csv_input, csv_output
 from starcast.sources.folders import new_work_folder
 from starcast.sources.tables import Tables
 
@@ -20,8 +20,8 @@ def write_prediction_file(
     """Deliver the predictions as CSV in line order, and return the output as read back, with ``row_no``."""
     folder = output_dir or new_work_folder(spark, "predictions")
     path = f"{folder}/predictions.csv" if single_file else f"{folder}/predictions"
-    csv_files.write_predictions(Tables(spark, tables_dir)["outside_scores"], path, single_file)
-    return csv_files.read_predictions(spark, path).withColumnRenamed("line_no", "row_no")
+    csv_output.write_predictions(Tables(spark, tables_dir)["outside_scores"], path, single_file)
+    return csv_input.read_predictions(spark, path).withColumnRenamed("line_no", "row_no")
 
 
 def align_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -24,7 +24,8 @@ from starcast.sources.tables import Tables
 def attribute_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The distinct attribute keys of every business record, and their number."""
     keys = fields.attribute_keys(F.col("attributes"))
-    return _of_businesses(spark, tables_dir, keys.alias("attribute_keys"), fields.attribute_count(keys).alias("num_attrs"))
+    count = fields.attribute_count(keys)
+    return _of_businesses(spark, tables_dir, keys.alias("attribute_keys"), count.alias("num_attrs"))
 
 
 def category_count(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -35,7 +36,10 @@ def category_count(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stars_or_zero(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The star text of every user and business record, and the stars that a profile takes from it."""
-    texts = {"user": _of_users(spark, tables_dir, "average_stars"), "business": _of_businesses(spark, tables_dir, "stars")}
+    texts = {
+        "user": _of_users(spark, tables_dir, "average_stars"),
+        "business": _of_businesses(spark, tables_dir, "stars"),
+    }
     rows = stack("entity", {entity: rows.toDF("line_no", "entity_id", "stars_text") for entity, rows in texts.items()})
     return rows.withColumn("stars", fields.stars_or_zero(readable_number(F.col("stars_text"))))
 
@@ -73,7 +77,8 @@ def normalize_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def join_review_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training pairs with the means of their own reviews."""
-    return _training_pairs_with(records.review_pair_means(spark, tables_dir), tables_dir, PAIR_KEY, features.REVIEW_DEFAULTS)
+    means = records.review_pair_means(spark, tables_dir)
+    return _training_pairs_with(means, tables_dir, PAIR_KEY, features.REVIEW_DEFAULTS)
 
 
 def join_user_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -17,7 +17,16 @@ from starcast.operators.features import Lookups
 from starcast.operators.incremental import PROFILE_HISTORY, as_undelivered
 from starcast.operators.keyed import without_keys
 from starcast.plans.deliveries import QUARANTINE
-from starcast.schemas import BUSINESS_FEATURES, BUSINESS_KEY, FEATURES, LINE, LINE_KEY, PAIR_KEY, USER_FEATURES, USER_KEY
+from starcast.schemas import (
+    BUSINESS_FEATURES,
+    BUSINESS_KEY,
+    FEATURES,
+    LINE,
+    LINE_KEY,
+    PAIR_KEY,
+    USER_FEATURES,
+    USER_KEY,
+)
 from starcast.session import concurrently
 from starcast.sources import deliveries
 from starcast.sources.dataset import BUSINESS_FILE, PHOTO_FILE, REVIEW_FILE, TIP_FILE, USER_FILE
@@ -91,7 +100,8 @@ def _create_feature_table(store: Store, raw: Tables, as_of: datetime.date) -> No
         (PAIR_TOTALS, activity.pair_totals(raw["reviews"], raw["tips"])),
     ]
     with store.update() as version:
-        users, businesses, labels, pairs = concurrently(store.spark, [partial(version.replace, *side) for side in sides])
+        writes = [partial(version.replace, table, rows) for table, rows in sides]
+        users, businesses, labels, pairs = concurrently(store.spark, writes)
         lookups = Lookups(
             users=users.drop(*PROFILE_HISTORY),
             businesses=businesses.drop(*PROFILE_HISTORY),
@@ -104,12 +114,9 @@ def _create_feature_table(store: Store, raw: Tables, as_of: datetime.date) -> No
 
 def _merge(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Sequence) -> list[DataFrame]:
     """Quarantine the rejected lines and apply the merges to the rest. Returns the rows that each changed."""
-    judged = deliveries.judge(lines, file_names).persist()
+    judged = deliveries.judge(lines, file_names)
     quarantine = partial(version.upsert, QUARANTINE, deliveries.rejected(judged))
-    try:
-        return concurrently(version.spark, [quarantine, *[partial(merge, version, judged) for merge in merges]])[1:]
-    finally:
-        judged.unpersist()
+    return concurrently(version.spark, [quarantine, *[partial(merge, version, judged) for merge in merges]])[1:]
 
 
 def _merge_once(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Sequence) -> list[DataFrame]:

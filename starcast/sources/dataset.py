@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import schemas
-from starcast.sources.csv_files import read_pairs
+from starcast.sources.csv_input import read_pairs
 from starcast.sources.positions import file_position
 
 # The files of a dataset folder.

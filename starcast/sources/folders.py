@@ -31,11 +31,11 @@ def names_in(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
 
-def mean_file_bytes(spark: SparkSession, path: str) -> float:
-    """The size of a file, or the mean size of a folder's files."""
+def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The total size and the number of the files at or below a path."""
     file_system, hadoop_path = _locate(spark, path)
     summary = file_system.getContentSummary(hadoop_path)
-    return summary.getLength() / max(summary.getFileCount(), 1)
+    return summary.getLength(), summary.getFileCount()
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
@@ -47,41 +47,46 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_small_file(spark: SparkSession, path: str, text: str = "") -> None:
-    """Create a file that appears whole or not at all. An existing file is an error."""
-    file_system, target = _locate(spark, path)
-    draft = _hidden_sibling(spark, target)
-    stream = file_system.create(draft, False)
+def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Give a file new content, which appears whole or not at all."""
+    draft = _hidden_sibling(spark, path)
+    file_system, hadoop_path = _locate(spark, draft)
+    stream = file_system.create(hadoop_path, False)
     try:
         stream.write(bytearray(text.encode()))
     finally:
         stream.close()
-    if file_system.exists(target) or not file_system.rename(draft, target):
+    publish_file(spark, draft, path)
+
+
+def create_small_file(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_small_file``, but an existing file is an error."""
+    if exists(spark, path):
         raise FileExistsError(path)
+    write_small_file(spark, path, text)
 
 
-def publish_file(spark: SparkSession, source: str, path: str) -> None:
-    """Move a finished file to ``path`` in one step, in the place of any earlier version."""
-    if is_folder(spark, path):
-        raise IsADirectoryError(path)
+def publish_file(spark: SparkSession, draft: str, path: str) -> None:
+    """Make a finished draft the content of the file ``path``, in one step."""
     hadoop = spark._jvm.org.apache.hadoop.fs
     options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
     options[0] = hadoop.Options.Rename.OVERWRITE
     file_system, target = _locate(spark, path)
     context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(hadoop.Path(source), target, options)
-
-
-def _hidden_sibling(spark: SparkSession, hadoop_path):
-    return spark._jvm.org.apache.hadoop.fs.Path(hadoop_path.getParent(), f"_draft-{uuid.uuid4().hex}")
+    context.rename(hadoop.Path(draft), target, options)
 
 
 def draft_folder_beside(spark: SparkSession, path: str) -> str:
     """A new folder on the file system of ``path``. It goes when the application ends."""
-    return _temporary(spark, _hidden_sibling(spark, _locate(spark, path)[1]).toString())
+    return _make_temporary(spark, _hidden_sibling(spark, path))
+
+
+def _hidden_sibling(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = _locate(spark, path)
+    return f"{file_system.makeQualified(hadoop_path).getParent().toString()}/_draft-{uuid.uuid4().hex}"
 
 
-def _temporary(spark: SparkSession, new_folder: str) -> str:
+def _make_temporary(spark: SparkSession, new_folder: str) -> str:
     file_system, hadoop_path = _locate(spark, new_folder)
     file_system.mkdirs(hadoop_path)
     file_system.deleteOnExit(hadoop_path)
@@ -119,7 +124,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     so a join broadcasts it only if it is small.
     """
     spark = rows.sparkSession
-    folder = _temporary(spark, new_work_folder(spark, "rows"))
+    folder = _make_temporary(spark, new_work_folder(spark, "rows"))
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

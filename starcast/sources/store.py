@@ -20,8 +20,10 @@ from starcast.schemas import Schema, ddl
 from starcast.session import empty_table
 from starcast.sources import folders
 
-# A keyed table is rewritten in one piece once this many upserts lie on top of it.
+# Once this many upserts lie on a table they are merged into one. The table itself is rewritten only when
+# they have grown to this share of its size.
 MAX_UPSERTS = 8
+MAX_UPSERT_SHARE = 0.25
 
 
 @dataclass(frozen=True)
@@ -53,12 +55,8 @@ class Version:
             return empty_table(self.spark, table.schema)
         if not table.key or len(parts) == 1:
             return self._scan(table, *parts)
-        base, *upserts = [self._scan(table, part) for part in parts]
-        changed = upserts[0]
-        if len(upserts) > 1:
-            ranked = [rows.withColumn("_upsert_no", F.lit(number)) for number, rows in enumerate(upserts)]
-            changed = latest_per_key(reduce(DataFrame.union, ranked), table.key, "_upsert_no")
-        return without_keys(base, changed, table.key).union(changed.select(*table.schema))
+        changed = self._latest(table, parts[1:])
+        return without_keys(self._scan(table, parts[0]), changed, table.key).union(changed)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like ``append`` and ``upsert``, returns them as stored."""
@@ -75,13 +73,27 @@ class Version:
         """Put ``rows``, one per key, in the place of the stored rows with their keys."""
         written = self.append(table, rows)
         if len(self.parts[table.name]) > MAX_UPSERTS:
-            self.replace(table, self.read(table))
+            self._compact(table)
         return written
 
     def new_part(self, name: str) -> str:
         """An unused folder for this version to write to, relative to ``root``."""
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
 
+    def _latest(self, table: StoredTable, upserts: list[str]) -> DataFrame:
+        if len(upserts) == 1:
+            return self._scan(table, *upserts)
+        ranked = [self._scan(table, part).withColumn("_rank", F.lit(number)) for number, part in enumerate(upserts)]
+        return latest_per_key(reduce(DataFrame.union, ranked), table.key, "_rank").select(*table.schema)
+
+    def _compact(self, table: StoredTable) -> None:
+        base, *upserts = parts = self.parts[table.name]
+        base_bytes, *upsert_bytes = [folders.bytes_and_files(self.spark, f"{self.root}/{part}")[0] for part in parts]
+        if sum(upsert_bytes) > MAX_UPSERT_SHARE * base_bytes:
+            self.replace(table, self.read(table))
+        else:
+            self.parts[table.name] = [base, self._write(table, self._latest(table, upserts))]
+
     def _write(self, table: StoredTable, rows: DataFrame) -> str:
         part = self.new_part(table.name)
         typed = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items()])
@@ -116,6 +128,10 @@ class Store:
         with self.update() as version:
             return version.replace(table, rows)
 
+    def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        with self.update() as version:
+            return version.upsert(table, rows)
+
     @contextmanager
     def update(self) -> Iterator[Version]:
         """The next version, to be changed inside the block. It is published if the block ends well."""

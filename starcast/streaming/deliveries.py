@@ -9,13 +9,17 @@ from starcast.plans.deliveries import REJECTS, TYPED_TABLES, append_lines
 from starcast.sources.deliveries import JSON_FILES, ORIGIN
 from starcast.sources.store import Store, Version
 from starcast.sources.tables import Tables
-from starcast.streaming.sink import start_updating
+from starcast.streaming.sink import read_once, start_updating
 
 
 def start_ingest(lines: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """A batch's five typed tables and its rejects are published together, so each line is stored once."""
-    handled = lines.where(F.col("file_name").isin(*JSON_FILES))
-    return start_updating(store, handled, lambda version, batch: append_lines(version, batch, JSON_FILES), interval)
+
+    def apply(version: Version, batch: DataFrame) -> None:
+        with read_once(batch):
+            append_lines(version, batch, JSON_FILES)
+
+    return start_updating(store, lines.where(F.col("file_name").isin(*JSON_FILES)), apply, interval)
 
 
 def stream_ingest_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -31,5 +35,9 @@ def stored_outcomes(version: Version) -> DataFrame:
     return (
         loaded.unionByName(version.read(REJECTS), allowMissingColumns=True)
         .groupBy("folder", "file_name", F.coalesce("reason", F.lit("loaded")).alias("outcome"))
-        .agg(F.count("*").alias("n_lines"), F.min("line_no").alias("first_line_no"), F.max("line_no").alias("last_line_no"))
+        .agg(
+            F.count("*").alias("n_lines"),
+            F.min("line_no").alias("first_line_no"),
+            F.max("line_no").alias("last_line_no"),
+        )
     )

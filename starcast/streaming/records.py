@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from starcast.functions.values import finite, readable_date
 from starcast.operators import activity, profiles
 from starcast.operators.incremental import grown_totals, recounted_photo_features
-from starcast.operators.keyed import without_keys
 from starcast.schemas import (
     BUSINESS_KEY,
     LINE,
@@ -24,7 +23,7 @@ from starcast.schemas import (
 )
 from starcast.sources.store import Store, StoredTable, Version
 from starcast.sources.tables import Tables
-from starcast.streaming.sink import start_updating
+from starcast.streaming.sink import read_once, start_updating
 
 _MONTH = {"business_id": "string", "month_start": "date"}
 
@@ -32,8 +31,8 @@ USER_PROFILES = StoredTable("user_profiles", {"user_id": "string"} | LINE | USER
 PAIR_ACTIVITY = StoredTable("pair_activity", PAIR | {"n_reviews": "bigint"} | REVIEW_FEATURES | TIP_FEATURES, PAIR_KEY)
 LABEL_TOTALS = StoredTable("label_totals", activity.LABEL_TOTALS, activity.LABEL_KEY)
 PHOTO_STATS = StoredTable("photo_stats", {"business_id": "string"} | PHOTO_FEATURES, BUSINESS_KEY)
-COUNTED_REVIEWS = StoredTable("counted_reviews", {"review_id": "string"} | _MONTH | {"stars": "double"})
-UNDATED_REVIEWS = StoredTable("undated_reviews", REVIEW, ("review_id",))
+# The text is most of a review and is never read, not even for the quarantine.
+UNDATED_REVIEWS = StoredTable("undated_reviews", {name: kind for name, kind in REVIEW.items() if name != "text"})
 MONTH_TOTALS = StoredTable(
     "month_totals", _MONTH | {"n_reviews": "bigint", "sum_stars": "double", "n_stars": "bigint"}, tuple(_MONTH)
 )
@@ -47,7 +46,9 @@ def start_user_profiles(
     return start_updating(store, changes, lambda version, rows: version.upsert(USER_PROFILES, rows), interval)
 
 
-def start_pair_activity(reviews: DataFrame, tips: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_pair_activity(
+    reviews: DataFrame, tips: DataFrame, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """Both streams add to one row of totals per pair, so neither has to wait for the other."""
     changes = activity.pair_features(activity.pair_totals(reviews, tips))
     return start_updating(store, changes, lambda version, rows: version.upsert(PAIR_ACTIVITY, rows), interval)
@@ -64,24 +65,20 @@ def start_photo_stats(photos: DataFrame, store: Store, interval: str | None = No
 
 
 def start_monthly_stars(reviews: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Count every review once in the month of its date, however late or often it comes.
-
-    A watermark would lose the late ones. Copies are merged within each task first, so that a flood of one
-    review stays parallel, and then checked against a table of the reviews already counted.
-    """
+    """Count every review once in the month of its date, however late or often it comes."""
 
     def apply(version: Version, batch: DataFrame) -> None:
-        batch = batch.withColumn("month_start", F.trunc(readable_date(F.col("date")), "month"))
-        version.upsert(UNDATED_REVIEWS, batch.where(F.isnull("month_start")).distinct())
-        dated = batch.where(F.isnotnull("month_start")).select(*COUNTED_REVIEWS.schema).distinct()
-        new = version.append(COUNTED_REVIEWS, without_keys(dated, version.read(COUNTED_REVIEWS), ["review_id"]))
-        stars = finite(F.col("stars"))
-        totals = new.groupBy(*_MONTH).agg(
-            F.count("*").alias("n_reviews"), F.sum(stars).alias("sum_stars"), F.count(stars).alias("n_stars")
-        )
-        version.upsert(MONTH_TOTALS, grown_totals(version.read(MONTH_TOTALS), totals, MONTH_TOTALS.key))
+        month_start, stars = F.trunc(readable_date(F.col("date")), "month"), finite(F.col("stars"))
+        with read_once(batch.withColumn("month_start", month_start)) as new:
+            version.append(UNDATED_REVIEWS, new.where(F.isnull("month_start")))
+            totals = (
+                new.where(F.isnotnull("month_start"))
+                .groupBy(*_MONTH)
+                .agg(F.count("*").alias("n_reviews"), F.sum(stars).alias("sum_stars"), F.count(stars).alias("n_stars"))
+            )
+            version.upsert(MONTH_TOTALS, grown_totals(version.read(MONTH_TOTALS), totals, MONTH_TOTALS.key))
 
-    return start_updating(store, reviews, apply, interval)
+    return start_updating(store, _first_arrivals(reviews.select(*UNDATED_REVIEWS.schema)), apply, interval)
 
 
 def stream_user_profiles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -110,3 +107,18 @@ def stream_business_monthly_stars(spark: SparkSession, tables_dir: str, output_d
     store = Store.at(spark, output_dir, "monthly-stream")
     start_monthly_stars(Tables(spark, tables_dir).stream("reviews"), store).awaitTermination()
     return store.read(MONTH_TOTALS).selectExpr(*_MONTH, "n_reviews", "try_divide(sum_stars, n_stars) AS mean_stars")
+
+
+def _first_arrivals(stream: DataFrame) -> DataFrame:
+    """Each distinct row once, in the batch in which it first comes. There is no watermark to lose late ones.
+
+    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them in every task
+    first. On a stream, ``current_timestamp`` is the batch's time, which Spark keeps when it replays the batch.
+    """
+    return (
+        stream.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*stream.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .drop("_is_new")
+    )

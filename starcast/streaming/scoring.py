@@ -29,7 +29,9 @@ ERROR_REPORT = StoredTable(
 )
 
 
-def start_pair_features(pairs: DataFrame, lookups: Lookups, store: Store, interval: str | None = None) -> StreamingQuery:
+def start_pair_features(
+    pairs: DataFrame, lookups: Lookups, store: Store, interval: str | None = None
+) -> StreamingQuery:
     """The joins run as a batch job on each micro-batch, where Spark can split a hot business."""
 
     def apply(version: Version, batch: DataFrame) -> None:
@@ -59,11 +61,8 @@ def start_error_report(
     """
 
     def apply(version: Version, batch: DataFrame) -> None:
-        lines = (
-            batch.unionByName(version.read(WAITING_LINES))
-            .groupBy("line_no")
-            .agg(F.count("*").alias("n_halves"), F.max("rating").alias("rating"), F.max("prediction").alias("prediction"))
-        )
+        both_halves = [F.count("*").alias("n_halves"), *[F.max(name).alias(name) for name in ("rating", "prediction")]]
+        lines = batch.unionByName(version.read(WAITING_LINES)).groupBy("line_no").agg(*both_halves)
         report = _report_with(version.read(ERROR_REPORT), counted(with_errors(lines)))
         writes = [(WAITING_LINES, lines.where("n_halves = 1")), (ERROR_REPORT, report)]
         concurrently(version.spark, [partial(version.replace, *write) for write in writes])
@@ -85,7 +84,8 @@ def stream_score_pairs(
 ) -> DataFrame:
     """Predict scoring pairs as they arrive. The model is saved first, and a resumed stream loads the same."""
     raw, store = Tables(spark, tables_dir), Store.at(spark, output_dir, "scoring-stream")
-    model, lookups = concurrently(spark, [partial(saved_model, store, raw, settings), Lookups.derive(raw).materialized])
+    lookups = Lookups.derive(raw).materialized()
+    model = saved_model(store, raw, lookups, settings)
     start_scoring(raw.stream("score_pairs"), lookups, model, store).awaitTermination()
     return store.read(PREDICTIONS)
 

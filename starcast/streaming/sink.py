@@ -1,6 +1,7 @@
 """The sink of all streaming jobs: each micro-batch becomes exactly one version of a store."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
@@ -17,6 +18,16 @@ _STATE_SETTINGS = {
 }
 
 
+@contextmanager
+def read_once(batch: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch that feeds several writes, each of which would otherwise compute all of it again."""
+    try:
+        batch.persist().count()
+        yield batch
+    finally:
+        batch.unpersist()
+
+
 def start_updating(
     store: Store, changes: DataFrame, apply: Callable[[Version, DataFrame], object], interval: str | None = None
 ) -> StreamingQuery:

@@ -133,9 +133,9 @@ def awkward_rows(seed: int = 7) -> dict[str, list[dict]]:
     delivered += lines("only_notes", "User.json", "{}") + lines("drop_1", "score.csv", "u1,b1")
 
     scoring = numbered([{**pair(), "rating": stars_text()} for _ in range(400)])
+    scores = [None, NAN, INF, -INF, 3.0, 4.25, -7.5]
     predictions = [
-        {**row, **(pair() if source.random() < 0.1 else {}), "prediction": pick([None, NAN, INF, -INF, 3.0, 4.25, -7.5])}
-        for row in scoring[20:]
+        {**row, **(pair() if source.random() < 0.1 else {}), "prediction": pick(scores)} for row in scoring[20:]
     ]
     return {
         "user_records": numbered([user(users[:-8]) for _ in range(90)]),

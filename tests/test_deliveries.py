@@ -117,7 +117,12 @@ def test_loading_a_folder_again_replaces_it_alone(spark, tmp_path, delivered):
 
 
 def test_folders_on_disk_become_numbered_lines(spark, tmp_path):
-    content = {"drop 1+/user.json": "a\n\nb", "drop 1+/notes.txt": "x", "drop_2/tip.json": "c\n", "drop_2/user.json": "d"}
+    content = {
+        "drop 1+/user.json": "a\n\nb",
+        "drop 1+/notes.txt": "x",
+        "drop_2/tip.json": "c\n",
+        "drop_2/user.json": "d",
+    }
     for name, text in content.items():
         (tmp_path / name).parent.mkdir(exist_ok=True)
         (tmp_path / name).write_text(text)

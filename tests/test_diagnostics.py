@@ -49,8 +49,8 @@ def test_error_quantiles_are_within_a_thousandth_of_their_rank(spark, request, t
 
 def test_quantiles_hold_when_many_summaries_are_merged(spark):
     rows = spark.range(1_000_000, numPartitions=200).selectExpr("id * 7919 % 1000000 AS shuffled", "id AS ascending")
-    percents = (1, 50, 99)
-    assert_quantiles(column_quantiles(rows, rows.columns, percents), dict.fromkeys(rows.columns, range(10**6)), percents)
+    percents, values = (1, 50, 99), dict.fromkeys(rows.columns, range(1_000_000))
+    assert_quantiles(column_quantiles(rows, rows.columns, percents), values, percents)
 
 
 @pytest.mark.parametrize("tables", ALL_TABLES)

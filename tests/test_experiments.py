@@ -65,7 +65,9 @@ def test_a_folds_own_ratings_do_not_reach_its_predictions(spark, tmp_path, awkwa
     before = experiments.cross_validate_model(spark, awkward_tables).drop("rating")
     fold_0 = {row.line_no for row in before.where("fold = 0").collect()}
     changed = awkward_rows()
-    changed["train_pairs"] = [row | {"rating": "1"} if row["line_no"] in fold_0 else row for row in changed["train_pairs"]]
+    for row in changed["train_pairs"]:
+        if row["line_no"] in fold_0:
+            row["rating"] = "1"
     after = experiments.cross_validate_model(spark, write_tables(tmp_path, **changed)).drop("rating")
     assert_same_rows(after.where("fold = 0"), before.where("fold = 0"))
     assert {row.prediction for row in after.where("fold = 1").collect()} == {1.0}

@@ -18,7 +18,7 @@ from starcast.plans.deliveries_sql import SCAN_PAIRS_CSV
 from starcast.plans.features import inputs_of_both_sets
 from starcast.plans.features_sql import SCORE_PAIRS, TRAIN_PAIRS
 from starcast.plans.neighbours_sql import ITEM_CF_PREDICT
-from starcast.sources.csv_files import read_predictions
+from starcast.sources.csv_input import read_predictions
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, rmse, run_sql, tuples
@@ -117,6 +117,14 @@ def test_a_loaded_model_predicts_as_before_saving(spark, tmp_path, sample_sets):
     assert sorted(tuples(loaded.predict(scoring))) == sorted(tuples(model.predict(scoring)))
 
 
+def test_retraining_replaces_the_saved_model(spark, tmp_path):
+    store = Store(spark, str(tmp_path / "store"))
+    for rating in (2, 5):
+        tables_dir = write_tables(tmp_path / str(rating), train_pairs=pairs(("u", "b", str(rating)), ("u", "b", "")))
+        assert tuples(models.train_boosted_trees(spark, tables_dir, store.root)) == [(1, 1, 16, 16, 0.0)]
+        assert RatingModel.load(store.current()).mean_rating == rating
+
+
 def test_delivered_files_are_scored_without_retraining(spark, tmp_path, sample_tables):
     store_dir = str(tmp_path / "store")
     scored = models.score_with_saved_model(spark, sample_tables, store_dir)
@@ -161,11 +169,12 @@ def test_the_catalogue_search_finds_what_scoring_every_pair_finds(spark, request
 
 
 def test_recommendations_leave_out_rated_and_unlisted_businesses(spark, tmp_path):
+    rated_everything = [("sated", name, "4") for name in "abc"]
     tables_dir = write_tables(
         tmp_path,
         user_records=[{"user_id": "newcomer"}],
         business_records=[{"business_id": name} for name in "cab"],
-        train_pairs=pairs(("regular", "a", "4"), ("regular", "unlisted", "4"), *[("sated", name, "4") for name in "abc"]),
+        train_pairs=pairs(("regular", "a", "4"), ("regular", "unlisted", "4"), *rated_everything),
     )
     assert_same_rows(
         models.recommend_from_all_businesses(spark, tables_dir, k=2),

@@ -17,9 +17,11 @@ def store(spark, tmp_path):
     return Store(spark, str(tmp_path))
 
 
-def test_upserts_replace_whole_rows_and_are_compacted(spark, store):
-    expected = {"untouched": 1}
-    store.replace(KEYED, literal_table(spark, expected.items(), SCHEMA))
+@pytest.mark.parametrize(("n_rows", "is_rewritten"), [(2, True), (20_000, False)])
+def test_upserts_replace_whole_rows_and_rewrite_only_a_small_table(spark, store, n_rows, is_rewritten):
+    expected = {f"k{number}": -1 for number in range(n_rows)}
+    store.replace(KEYED, spark.range(n_rows).selectExpr("concat('k', id) AS name", "-1 AS value"))
+    [first_part] = store.current().parts["keyed"]
     for number in range(MAX_UPSERTS + 2):
         changes = {None: number, f"k{number % 3}": None if number % 2 else number}
         expected |= changes
@@ -27,6 +29,7 @@ def test_upserts_replace_whole_rows_and_are_compacted(spark, store):
             version.upsert(KEYED, literal_table(spark, changes.items(), SCHEMA))
         assert_same_rows(store.read(KEYED), expected.items())
         assert len(store.current().parts["keyed"]) <= MAX_UPSERTS
+    assert (first_part not in store.current().parts["keyed"]) == is_rewritten
 
 
 def test_a_stopped_update_changes_nothing(spark, store):

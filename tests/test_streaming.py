@@ -89,7 +89,8 @@ def test_a_running_stream_corrects_months_and_quarantines_undated_reviews(spark,
 
 
 def test_only_unmatched_lines_stay_in_waiting(spark, tmp_path):
-    tables_dir = write_tables(tmp_path / "tables", score_pairs=pairs(("u", "b", "5"), ("u", "b", None), ("u", "b", "1")))
+    labels = pairs(("u", "b", "5"), ("u", "b", None), ("u", "b", "1"))
+    tables_dir = write_tables(tmp_path / "tables", score_pairs=labels)
     store = Store(spark, str(tmp_path / "store"))
     assert_same_rows(scoring.stream_error_report(spark, tables_dir, store.root), [(n, 0, None) for n in range(5)])
     late = [{"line_no": number, "user_id": "x", "business_id": "y", "prediction": 3.0} for number in (1, 2, 9)]

@@ -14,11 +14,12 @@ from starcast.operators.features import NEUTRAL_STARS, ColdStart
 from starcast.operators.model import QUICK, TUNED
 from starcast.operators.profiles import DEFAULT_AS_OF
 from starcast.plans import files
-from starcast.plans.experiments import best_settings
+from starcast.scratch import materialize
 from starcast.session import build_session
 from starcast.sources.csv_output import write_predictions
 from starcast.sources.dataset import DatasetLayout
-from starcast.sources.folders import materialize
+from starcast.sources.saved_models import load_settings
+from starcast.sources.store import Store
 
 PRESETS = {"tuned": TUNED, "quick": QUICK}
 
@@ -88,7 +89,7 @@ def _feature_options(args: argparse.Namespace) -> files.FeatureOptions:
 
 
 def _tree_settings(spark: SparkSession, args: argparse.Namespace) -> TreeSettings:
-    return PRESETS.get(args.settings) or best_settings(spark, args.settings)
+    return PRESETS.get(args.settings) or load_settings(Store(spark, args.settings))
 
 
 def _parser() -> argparse.ArgumentParser:

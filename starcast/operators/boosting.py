@@ -8,7 +8,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.sources.folders import checkpoint, shared_folder
+from starcast.scratch import checkpoint, shared_folder
 
 STEPS_PER_CHECKPOINT = 5
 # In deeper trees it pays to remember each row's node, and not to send it down from the root in every pass.

@@ -15,10 +15,10 @@ from starcast.functions.leaf_masks import LeafMasks
 from starcast.operators.features import TIP_DEFAULTS, ColdStart, Lookups, attach_features, business_side
 from starcast.operators.keyed import attach, top_per_group, with_keys, without_keys
 from starcast.operators.model import RatingModel, filled_inputs
+from starcast.operators.numbering import number_in_sorted_order
 from starcast.schemas import BUSINESS_KEY, PAIR_KEY, TIP_FEATURES, USER_KEY
+from starcast.scratch import materialize
 from starcast.session import literal_table, shuffle_partitions
-from starcast.sources.folders import materialize
-from starcast.sources.positions import number_in_sorted_order
 
 _RUN_LENGTH = 1024
 

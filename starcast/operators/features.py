@@ -13,8 +13,8 @@ from starcast.operators import activity, profiles
 from starcast.operators.keyed import Defaults, attach, with_defaults
 from starcast.operators.reports import stack
 from starcast.schemas import BUSINESS_FEATURES, BUSINESS_KEY, FEATURES, PAIR_KEY, PHOTO_FEATURES, USER_KEY
+from starcast.scratch import materialize
 from starcast.session import concurrently
-from starcast.sources.folders import materialize
 
 TRAIN, SCORE = "train", "score"
 

@@ -17,8 +17,7 @@ from starcast.operators.boosting import TreeSettings, boost_in_steps
 from starcast.operators.features import rated
 from starcast.operators.scaling import Scaler
 from starcast.schemas import MODEL_INPUTS
-from starcast.sources.folders import checkpoint
-from starcast.sources.store import Version
+from starcast.scratch import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -65,24 +64,6 @@ class RatingModel:
         """Each input's share of the squared error that the splits of all trees remove."""
         return dict(zip_longest(self.scaler.inputs, self.trees.featureImportances.toArray().tolist(), fillvalue=0.0))
 
-    def save(self, version: Version) -> None:
-        """Store the trees, the bounds and the input order, to be published together with ``version``."""
-        part = version.new_part("trees")
-        self.trees.write().save(f"{version.root}/{part}")
-        version.notes["model"] = {"trees": part, "mean_rating": self.mean_rating, "bounds": self.scaler.bounds}
-
-    @staticmethod
-    def is_saved(version: Version) -> bool:
-        return "model" in version.notes
-
-    @classmethod
-    def load(cls, version: Version) -> "RatingModel":
-        if not cls.is_saved(version):
-            raise FileNotFoundError(f"No model is saved in {version.root}.")
-        saved = version.notes["model"]
-        scaler = Scaler({name: tuple(bounds) for name, bounds in saved["bounds"].items()})
-        return cls(scaler, saved["mean_rating"], GBTRegressionModel.load(f"{version.root}/{saved['trees']}"))
-
 
 @dataclass(frozen=True)
 class TrainingSet:

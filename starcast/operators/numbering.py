@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.sources.folders import materialize
+from starcast.scratch import materialize
 
 
 def file_position() -> Column:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from starcast.operators.features import NEUTRAL_STARS, rated
 from starcast.operators.keyed import attach
 from starcast.schemas import BUSINESS_KEY, PAIR_KEY, USER_KEY
-from starcast.sources.folders import materialize_and_measure
+from starcast.scratch import materialize_and_measure
 
 PENALTY = 5.0
 TOLERANCE = 1e-8

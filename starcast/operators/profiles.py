@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starcast.functions import profile_fields as fields
 from starcast.functions.values import readable_date, readable_number
 from starcast.operators.keyed import attach, latest_per_key
+from starcast.operators.numbering import number_in_sorted_order
 from starcast.schemas import BUSINESS_KEY, USER_KEY
-from starcast.sources.positions import number_in_sorted_order
 
 # The day up to which account ages are measured. A fixed day keeps features repeatable.
 DEFAULT_AS_OF = datetime.date(2020, 1, 1)

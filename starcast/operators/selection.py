@@ -15,8 +15,8 @@ from starcast.operators.boosting import TreeSettings
 from starcast.operators.features import rated
 from starcast.operators.model import QUICK, RatingModel, TrainingSet
 from starcast.schemas import MODEL_INPUTS, PAIR_KEY
+from starcast.scratch import materialize
 from starcast.session import concurrently
-from starcast.sources.folders import materialize
 
 log = logging.getLogger(__name__)
 

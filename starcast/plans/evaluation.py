@@ -7,8 +7,8 @@ from starcast.operators import evaluation
 from starcast.operators.diagnostics import group_quantiles
 from starcast.operators.features import flag_known, typed_pairs
 from starcast.operators.profiles import current_business_fields
+from starcast.scratch import new_work_folder
 from starcast.sources import csv_input, csv_output
-from starcast.sources.folders import new_work_folder
 from starcast.sources.tables import Tables
 
 ERROR_PERCENTS = (50, 90, 95, 99)

@@ -10,7 +10,7 @@ from starcast.operators import features, profiles, scaling
 from starcast.operators.features import ColdStart, Lookups, attach_features, typed_pairs
 from starcast.operators.scaling import Scaler
 from starcast.schemas import PAIR_KEY
-from starcast.sources.folders import materialize, materialize_and_measure
+from starcast.scratch import materialize, materialize_and_measure
 from starcast.sources.store import Store, StoredTable
 from starcast.sources.tables import Tables
 

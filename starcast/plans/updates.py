@@ -27,10 +27,10 @@ from starcast.schemas import (
     USER_FEATURES,
     USER_KEY,
 )
+from starcast.scratch import materialize
 from starcast.session import concurrently
 from starcast.sources import deliveries
 from starcast.sources.dataset import BUSINESS_FILE, PHOTO_FILE, REVIEW_FILE, TIP_FILE, USER_FILE
-from starcast.sources.folders import materialize
 from starcast.sources.store import Store, StoredTable, Version
 from starcast.sources.tables import Tables
 

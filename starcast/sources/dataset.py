@@ -5,8 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import schemas
+from starcast.operators.numbering import file_position
 from starcast.sources.csv_input import read_pairs
-from starcast.sources.positions import file_position
 
 # The files of a dataset folder.
 USER_FILE = "user.json"
@@ -62,5 +62,5 @@ class DatasetFolder:
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """One record per line. Unknown fields are ignored, and a malformed line fails the job."""
+    """One record per line. A line that does not begin with valid JSON fails the job, unless it is blank."""
     return spark.read.schema(schemas.ddl(schema)).json(path, mode="FAILFAST", allowSingleQuotes=False)

@@ -13,7 +13,9 @@ from starcast import schemas
 from starcast.functions.json_fields import decode, is_object_with, json_number, json_text
 from starcast.functions.profile_fields import attribute_keys
 from starcast.functions.values import is_blank, readable_date, readable_number
+from starcast.operators.numbering import number_in_file_order
 from starcast.schemas import BUSINESS_KEY, DELIVERY_LINE, LINE, PAIR, PAIR_KEY, USER_KEY, Schema
+from starcast.scratch import materialize
 from starcast.sources.dataset import (
     BUSINESS_FILE,
     PHOTO_FILE,
@@ -23,8 +25,6 @@ from starcast.sources.dataset import (
     TRAIN_FILE,
     USER_FILE,
 )
-from starcast.sources.folders import materialize
-from starcast.sources.positions import number_in_file_order
 
 ORIGIN = LINE | {"folder": "string"}
 REJECTED_LINE = DELIVERY_LINE | {"reason": "string"}

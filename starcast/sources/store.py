@@ -15,10 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starcast import filesystem
 from starcast.operators.keyed import latest_per_key, without_keys
 from starcast.schemas import Schema, ddl
 from starcast.session import empty_table
-from starcast.sources import folders
 
 # Once this many upserts lie on a table they are merged into one. The table itself is rewritten only when
 # they have grown to this share of its size.
@@ -88,7 +88,7 @@ class Version:
 
     def _compact(self, table: StoredTable) -> None:
         base, *upserts = parts = self.parts[table.name]
-        base_bytes, *upsert_bytes = [folders.bytes_and_files(self.spark, f"{self.root}/{part}")[0] for part in parts]
+        base_bytes, *upsert_bytes = [filesystem.bytes_and_files(self.spark, f"{self.root}/{part}")[0] for part in parts]
         if sum(upsert_bytes) > MAX_UPSERT_SHARE * base_bytes:
             self.replace(table, self.read(table))
         else:
@@ -112,13 +112,13 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None, purpose: str) -> "Store":
         """The store in ``output_dir``, or without one a new store in the shared work folder."""
-        return cls(spark, output_dir or folders.new_work_folder(spark, purpose))
+        return cls(spark, output_dir or filesystem.new_work_folder(spark, purpose))
 
     def current(self) -> Version:
         number = self._latest_number()
         if number == 0:
             return Version(self.spark, self.root)
-        manifest = json.loads(folders.read_small_file(self.spark, self._manifest(number)))
+        manifest = json.loads(filesystem.read_small_file(self.spark, self._manifest(number)))
         return Version(self.spark, self.root, number, manifest["parts"], manifest["notes"])
 
     def read(self, table: StoredTable) -> DataFrame:
@@ -139,7 +139,7 @@ class Store:
         version.number += 1
         yield version
         manifest = json.dumps({"parts": version.parts, "notes": version.notes}, indent=1)
-        folders.create_small_file(self.spark, self._manifest(version.number), manifest)
+        filesystem.create_small_file(self.spark, self._manifest(version.number), manifest)
 
     def _manifest(self, number: int) -> str:
         return f"{self.root}/_versions/{number:08d}.json"
@@ -147,11 +147,11 @@ class Store:
     def _latest_number(self) -> int:
         """Versions count from 1 without gaps, so the last is found by bisection, however many there are."""
         present, absent = 0, 1
-        while folders.exists(self.spark, self._manifest(absent)):
+        while filesystem.exists(self.spark, self._manifest(absent)):
             present, absent = absent, absent * 2
         while absent - present > 1:
             middle = (present + absent) // 2
-            if folders.exists(self.spark, self._manifest(middle)):
+            if filesystem.exists(self.spark, self._manifest(middle)):
                 present = middle
             else:
                 absent = middle

@@ -4,8 +4,8 @@ from pathlib import Path
 
 import pytest
 
+from starcast import filesystem
 from starcast.session import build_session
-from starcast.sources import folders
 from tests import made_up
 
 
@@ -44,7 +44,7 @@ def empty_tables(tmp_path_factory) -> str:
 @pytest.fixture
 def stop_at_publishing(monkeypatch):
     """A block in which the job stops just before, or just after, it publishes a version of a store."""
-    publish = folders.create_small_file
+    publish = filesystem.create_small_file
 
     @contextmanager
     def stopping(published: bool):
@@ -54,7 +54,7 @@ def stop_at_publishing(monkeypatch):
             raise InterruptedError("stopped by the test")
 
         with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
-            patch.setattr(folders, "create_small_file", stop)
+            patch.setattr(filesystem, "create_small_file", stop)
             yield
 
     return stopping

@@ -14,6 +14,8 @@ from starcast.plans import experiments
 from starcast.plans.experiments_sql import BASELINE_RMSE
 from starcast.plans.features_sql import TRAIN_PAIRS
 from starcast.schemas import MODEL_INPUTS
+from starcast.sources.saved_models import load_settings
+from starcast.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, rmse, run_sql, tuples
 from tests.made_up import awkward_rows, pairs, write_tables
 
@@ -79,7 +81,7 @@ def test_tuning_stores_the_best_trial(spark, tmp_path, sample_tables, rating_spr
     assert all(trial.mean_rmse == pytest.approx(fmean([trial.rmse_fold_0, trial.rmse_fold_1])) for trial in trials)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.mean_rmse == min(trial.mean_rmse for trial in trials) <= 0.9 * rating_spread
-    stored = experiments.best_settings(spark, str(tmp_path))
+    stored = load_settings(Store(spark, str(tmp_path)))
     assert all(getattr(stored, name) == best[name] for name in best.__fields__[1:7])
 
 

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from starcast.operators.boosting import TreeSettings, boost_plainly
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
-from starcast.operators.model import QUICK, TUNED, NoTrainingRows, RatingModel, TrainingSet, train
+from starcast.operators.model import QUICK, TUNED, NoTrainingRows, TrainingSet, train
 from starcast.plans import models
 from starcast.plans.deliveries_sql import SCAN_PAIRS_CSV
 from starcast.plans.features import inputs_of_both_sets
 from starcast.plans.features_sql import SCORE_PAIRS, TRAIN_PAIRS
 from starcast.plans.neighbours_sql import ITEM_CF_PREDICT
 from starcast.sources.csv_input import read_predictions
+from starcast.sources.saved_models import load_model, save_model
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, rmse, run_sql, tuples
@@ -109,10 +110,9 @@ def test_a_loaded_model_predicts_as_before_saving(spark, tmp_path, sample_sets):
     model = train(training.withColumn("likes", F.lit(None).cast("bigint")), QUICK)
     store = Store(spark, str(tmp_path))
     with pytest.raises(FileNotFoundError):
-        RatingModel.load(store.current())
-    with store.update() as version:
-        model.save(version)
-    loaded = RatingModel.load(store.current())
+        load_model(store)
+    save_model(store, model)
+    loaded = load_model(store)
     assert loaded.scaler == model.scaler and loaded.scaler.inputs == model.scaler.inputs
     assert sorted(tuples(loaded.predict(scoring))) == sorted(tuples(model.predict(scoring)))
 
@@ -122,7 +122,7 @@ def test_retraining_replaces_the_saved_model(spark, tmp_path):
     for rating in (2, 5):
         tables_dir = write_tables(tmp_path / str(rating), train_pairs=pairs(("u", "b", str(rating)), ("u", "b", "")))
         assert tuples(models.train_boosted_trees(spark, tables_dir, store.root)) == [(1, 1, 16, 16, 0.0)]
-        assert RatingModel.load(store.current()).mean_rating == rating
+        assert load_model(store).mean_rating == rating
 
 
 def test_delivered_files_are_scored_without_retraining(spark, tmp_path, sample_tables):

@@ -2,8 +2,8 @@ from types import SimpleNamespace
 
 import pytest
 
+from starcast import scratch
 from starcast.session import literal_table
-from starcast.sources import folders
 from starcast.sources.store import MAX_UPSERTS, Store, StoredTable
 from tests.compare import assert_same_rows
 
@@ -59,11 +59,11 @@ def test_the_slower_of_two_writers_fails(store):
 
 
 def test_intermediate_rows_go_to_the_shared_folder(spark):
-    stored = folders.materialize(spark.range(3))
+    stored = scratch.materialize(spark.range(3))
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in stored.inputFiles())
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        folders.shared_folder(cluster)
+        scratch.shared_folder(cluster)

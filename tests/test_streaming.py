@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starcast.jobs import table_jobs
 from starcast.operators.features import Lookups, attach_features
-from starcast.operators.model import RatingModel
+from starcast.sources.saved_models import load_model
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from starcast.streaming import records, scoring
@@ -64,7 +64,7 @@ def test_a_resumed_scoring_stream_keeps_its_model(spark, awkward_tables, run_wit
     result, store = run_with_stops(scoring.stream_score_pairs, ["score_pairs"])
     assert store.current().notes["model"]["trees"].startswith("trees/00000001")
     raw = Tables(spark, awkward_tables)
-    in_one_go = RatingModel.load(store.current()).predict(attach_features(raw["score_pairs"], Lookups.derive(raw)))
+    in_one_go = load_model(store).predict(attach_features(raw["score_pairs"], Lookups.derive(raw)))
     assert_same_rows(result, in_one_go.select(result.columns))
 
 

@@ -18,6 +18,8 @@ from starcast.session import concurrently
 
 TRAIN, SCORE = "train", "score"
 
+MAX_BROADCAST_ID_BYTES = 64 * 1024**2
+
 # What a pair gets from a source that has no row for it. Features that are not listed get null.
 NEUTRAL_STARS = 3.5
 REVIEW_DEFAULTS = {"useful": 0, "funny": 0, "cool": 0}
@@ -88,6 +90,19 @@ class Lookups:
         sides = (self.users, self.businesses, self.photos, self.pairs)
         return Lookups(*concurrently(self.users.sparkSession, [partial(materialize, side) for side in sides]))
 
+    def narrowed_to(self, pairs: DataFrame) -> "Lookups":
+        """For a small batch of pairs, only the rows that it needs, so that the side tables are not shuffled.
+
+        The batch's ids are measured before they are broadcast. A large batch gets the side tables whole.
+        """
+        ids = pairs.select(*PAIR_KEY)
+        [n_bytes] = ids.selectExpr("sum(octet_length(user_id) + octet_length(business_id) + 64)").first()
+        if (n_bytes or 0) > MAX_BROADCAST_ID_BYTES:
+            return self
+        sides = [self.users, self.businesses, self.photos, self.pairs]
+        keys = [[name for name in PAIR_KEY if name in side.columns] for side in sides]
+        return Lookups(*[side.join(F.broadcast(ids), key, "left_semi") for side, key in zip(sides, keys)])
+
 
 def user_lookup(raw: RawRecords, as_of: datetime.date = profiles.DEFAULT_AS_OF) -> DataFrame:
     users = profiles.typed_users(raw["user_records"])

@@ -6,7 +6,7 @@ step, so it may be stopped, repeated, or given the folders in any order.
 """
 
 import datetime
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +43,9 @@ LABEL_TOTALS = StoredTable("label_totals", activity.LABEL_TOTALS, activity.LABEL
 FEATURE_TABLE = StoredTable("features", LINE | FEATURES | {"touched": "boolean"}, LINE_KEY)
 MERGED_FILES = StoredTable("merged_files", {"folder": "string", "file_name": "string"}, ("folder", "file_name"))
 
+# A merge folds judged lines into one table of a version, and returns the side-table rows that this changes.
+Merges = Sequence[Callable[[Version, DataFrame], DataFrame]]
+
 
 def upsert_user_profiles(
     spark: SparkSession, tables_dir: str, output_dir: str | None = None, as_of: datetime.date = profiles.DEFAULT_AS_OF
@@ -50,7 +53,9 @@ def upsert_user_profiles(
     """Merge delivered user records into the stored profiles. ``outcome`` tells what happened to each user."""
     raw, store = Tables(spark, tables_dir), Store.at(spark, output_dir, "user-profiles")
     if not store.current().has(USER_PROFILES):
-        store.replace(USER_PROFILES, as_undelivered(features.user_lookup(raw, as_of)))
+        with store.update() as version:
+            _pin_as_of(version, as_of)
+            version.replace(USER_PROFILES, as_undelivered(features.user_lookup(raw, as_of)))
     with store.update() as version:
         _merge(version, raw["delivery_lines"], [USER_FILE], [partial(_merge_users, as_of=as_of)])
     return version.read(USER_PROFILES).drop("line_no")
@@ -100,6 +105,7 @@ def _create_feature_table(store: Store, raw: Tables, as_of: datetime.date) -> No
         (PAIR_TOTALS, activity.pair_totals(raw["reviews"], raw["tips"])),
     ]
     with store.update() as version:
+        _pin_as_of(version, as_of)
         writes = [partial(version.replace, table, rows) for table, rows in sides]
         users, businesses, labels, pairs = concurrently(store.spark, writes)
         lookups = Lookups(
@@ -112,14 +118,21 @@ def _create_feature_table(store: Store, raw: Tables, as_of: datetime.date) -> No
         version.replace(FEATURE_TABLE, rows.withColumn("touched", F.lit(False)))
 
 
-def _merge(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Sequence) -> list[DataFrame]:
+def _pin_as_of(version: Version, as_of: datetime.date) -> None:
+    """Old and new profiles must measure account ages up to the same day."""
+    pinned = version.notes.setdefault("as_of", as_of.isoformat())
+    if pinned != as_of.isoformat():
+        raise ValueError(f"The profiles in {version.root} are as of {pinned}, not {as_of}.")
+
+
+def _merge(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
     """Quarantine the rejected lines and apply the merges to the rest. Returns the rows that each changed."""
     judged = deliveries.judge(lines, file_names)
     quarantine = partial(version.upsert, QUARANTINE, deliveries.rejected(judged))
     return concurrently(version.spark, [quarantine, *[partial(merge, version, judged) for merge in merges]])[1:]
 
 
-def _merge_once(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Sequence) -> list[DataFrame]:
+def _merge_once(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
     """``_merge`` for totals, which must not count a file twice. The merged files are listed with the totals."""
     lines = lines.where(F.col("file_name").isin(*file_names))
     pending = without_keys(lines, version.read(MERGED_FILES), MERGED_FILES.key)
@@ -129,6 +142,7 @@ def _merge_once(version: Version, lines: DataFrame, file_names: Sequence[str], m
 
 
 def _merge_users(version: Version, judged: DataFrame, as_of: datetime.date) -> DataFrame:
+    _pin_as_of(version, as_of)
     return _upsert_newer(version, USER_PROFILES, profiles.user_profiles(deliveries.records(judged, USER_FILE), as_of))
 
 

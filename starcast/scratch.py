@@ -24,10 +24,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_work_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder."""
+    """An unused path in the shared folder, for results that were given no place of their own."""
     return f"{shared_folder(spark)}/starcast-{purpose}-{uuid.uuid4().hex}"
 
 
+def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new folder in the shared folder, which goes when the application ends."""
+    return new_temporary_folder(spark, shared_folder(spark), f"starcast-{purpose}")
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, keeping their partitions and order."""
     shared_folder(rows.sparkSession)
@@ -41,7 +46,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     so a join broadcasts it only if it is small.
     """
     spark = rows.sparkSession
-    folder = new_temporary_folder(spark, shared_folder(spark), "starcast-rows")
+    folder = new_scratch_folder(spark, "rows")
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

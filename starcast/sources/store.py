@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starcast import filesystem
 from starcast.operators.keyed import latest_per_key, without_keys
 from starcast.schemas import Schema, ddl
+from starcast.scratch import new_work_folder
 from starcast.session import empty_table
 
 # Once this many upserts lie on a table they are merged into one. The table itself is rewritten only when
@@ -112,7 +113,7 @@ class Store:
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None, purpose: str) -> "Store":
         """The store in ``output_dir``, or without one a new store in the shared work folder."""
-        return cls(spark, output_dir or filesystem.new_work_folder(spark, purpose))
+        return cls(spark, output_dir or new_work_folder(spark, purpose))
 
     def current(self) -> Version:
         number = self._latest_number()

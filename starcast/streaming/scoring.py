@@ -35,7 +35,7 @@ def start_pair_features(
     """The joins run as a batch job on each micro-batch, where Spark can split a hot business."""
 
     def apply(version: Version, batch: DataFrame) -> None:
-        version.append(PAIR_FEATURES, attach_features(typed_pairs(batch), lookups))
+        version.append(PAIR_FEATURES, attach_features(typed_pairs(batch), lookups.narrowed_to(batch)))
 
     return start_updating(store, pairs, apply, interval)
 
@@ -46,7 +46,7 @@ def start_scoring(
     """Append each batch's predictions. Any ratings that the pairs carry are dropped unread."""
 
     def apply(version: Version, batch: DataFrame) -> None:
-        version.append(PREDICTIONS, model.predict(attach_features(batch, lookups)))
+        version.append(PREDICTIONS, model.predict(attach_features(batch, lookups.narrowed_to(batch))))
 
     return start_updating(store, pairs.drop("rating"), apply, interval)
 

@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starcast.operators import boosting
 from starcast.operators.boosting import TreeSettings, boost_plainly
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
@@ -91,6 +92,19 @@ def test_trees_grown_together_are_as_accurate_as_trees_grown_singly(sample_sets)
     assert training.fit(settings).rmse(scoring) == pytest.approx(singly.rmse(scoring), rel=0.01)
 
 
+def test_losing_every_cached_block_between_steps_changes_no_tree(spark, sample_sets, monkeypatch):
+    training, settings = TrainingSet.prepare(sample_sets[0]), replace(QUICK, n_trees=6, trees_per_step=2)
+    undisturbed = training.fit(settings)
+    next_residuals = boosting._residuals_after
+
+    def after_a_loss(*args):
+        spark.catalog.clearCache()
+        return next_residuals(*args)
+
+    monkeypatch.setattr(boosting, "_residuals_after", after_a_loss)
+    assert_same_rows(training.fit(settings).predict(sample_sets[1]), undisturbed.predict(sample_sets[1]))
+
+
 def test_plain_boosting_takes_the_stated_learning_rate(spark):
     """The first stump fits the effect of ``a`` in full, and the second a quarter of the effect of ``b``."""
     rows = spark.range(40).selectExpr("id AS line_no", "id % 2 AS a", "id DIV 20 AS b", "4D * a + b AS rating")

@@ -12,6 +12,7 @@ from starcast.sources.saved_models import load_model
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
 from starcast.streaming import records, scoring
+from starcast.streaming.scoring_sql import STREAM_PAIR_FEATURES
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.made_up import awkward_rows, pairs, write_part, write_tables
 
@@ -60,6 +61,11 @@ def test_batches_order_and_stops_change_nothing(awkward_tables, run_with_stops,
     assert_matches_sql(result, getattr(importlib.import_module(f"{job.__module__}_sql"), name.upper()), awkward_tables)
 
 
+def test_a_batch_too_large_to_broadcast_gets_the_same_features(spark, awkward_tables, monkeypatch):
+    monkeypatch.setattr("starcast.operators.features.MAX_BROADCAST_ID_BYTES", 0)
+    assert_matches_sql(scoring.stream_pair_features(spark, awkward_tables), STREAM_PAIR_FEATURES, awkward_tables)
+
+
 def test_a_resumed_scoring_stream_keeps_its_model(spark, awkward_tables, run_with_stops):
     result, store = run_with_stops(scoring.stream_score_pairs, ["score_pairs"])
     assert store.current().notes["model"]["trees"].startswith("trees/00000001")

@@ -1,5 +1,7 @@
 """Stored tables end up the same however the deliveries are split, ordered, repeated or interrupted."""
 
+import datetime
+
 import pytest
 
 from starcast.plans import updates, updates_sql
@@ -54,3 +56,9 @@ def test_a_refresh_writes_only_the_touched_rows(spark, tmp_path):
         [(1, 2.0, None, 0, True), (2, 3.5, 0, 4, True), (3, 3.5, 0, 0, False)],
     )
     assert spark.read.parquet(f"{store.root}/{store.current().parts['features'][-1]}").count() == 2
+
+
+def test_a_store_keeps_one_day_for_account_ages(spark, tmp_path, empty_tables):
+    updates.upsert_user_profiles(spark, empty_tables, str(tmp_path))
+    with pytest.raises(ValueError, match="as of 2020-01-01, not 2021-01-01"):
+        updates.upsert_user_profiles(spark, empty_tables, str(tmp_path), datetime.date(2021, 1, 1))

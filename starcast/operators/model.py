@@ -18,6 +18,7 @@ from starcast.operators.features import rated
 from starcast.operators.scaling import Scaler
 from starcast.schemas import MODEL_INPUTS
 from starcast.scratch import checkpoint
+from starcast.session import task_count
 
 log = logging.getLogger(__name__)
 
@@ -28,8 +29,7 @@ QUICK = TreeSettings(n_trees=16, max_depth=4, min_leaf_rows=30, learning_rate=0.
 # MLlib's trees take no nulls. Scaled training values start at 0, so a split can tell this value from them.
 MISSING_INPUT = -1.0
 
-MIN_ROWS_PER_TASK = 5_000
-MAX_ROWS_PER_TASK = 2_000_000
+ROWS_PER_TASK = (5_000, 2_000_000)
 
 Learner = Callable[[DataFrame, TreeSettings], GBTRegressionModel]
 
@@ -88,8 +88,7 @@ class TrainingSet:
         log.info("Training on %d rated rows; %d rows without a rating are set aside.", n_rated, n_rows - n_rated)
         if n_rated == 0:
             raise NoTrainingRows(f"None of the {n_rows} training rows has a rating.")
-        cores = features.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(math.ceil(n_rated / MIN_ROWS_PER_TASK), cores), math.ceil(n_rated / MAX_ROWS_PER_TASK))
+        n_tasks = task_count(features.sparkSession, n_rated, *ROWS_PER_TASK)
         spread = rated(features).repartition(n_tasks, "line_no").sortWithinPartitions("line_no")
         scaler = Scaler({name: tuple(pair) for name, pair in zip(inputs, bounds)})
         return cls(checkpoint(spread.select(*inputs, "rating")), scaler, mean_rating, n_rated, n_rows - n_rated)
@@ -109,8 +108,9 @@ def train(features: DataFrame, settings: TreeSettings = TUNED, inputs: Sequence[
 
 
 def filled_inputs(scaler: Scaler) -> dict[str, str]:
-    """SQL for each input as the trees see it: scaled, and with a stand-in for null."""
-    return {name: f"coalesce({scaler.scaled(name)}, {sql_number(MISSING_INPUT)})" for name in scaler.inputs}
+    """SQL for each input as the trees see it: scaled, and with a stand-in for null and NaN."""
+    missing = sql_number(MISSING_INPUT)
+    return {name: f"coalesce(nanvl({scaler.scaled(name)}, {missing}), {missing})" for name in scaler.inputs}
 
 
 def _vector(scaler: Scaler) -> Column:

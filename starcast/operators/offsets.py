@@ -2,24 +2,31 @@
 
 The offsets minimise the squared error plus ``penalty`` times their own squares. Given the business offsets,
 each user's follows directly, which leaves a sparse, positive definite system in the businesses alone. It is
-solved by conjugate gradients, which need about ten passes over the ratings where alternating updates can need
-hundreds. Every vector is a table, and only three sums per pass leave the cluster.
+solved by conjugate gradients, which need about a dozen passes over the ratings where alternating updates can
+need hundreds. Every vector is a table, and only three numbers per pass leave the executors.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starcast.functions.values import sql_number
 from starcast.operators.features import NEUTRAL_STARS, rated
 from starcast.operators.keyed import attach
 from starcast.schemas import BUSINESS_KEY, PAIR_KEY, USER_KEY
-from starcast.scratch import materialize_and_measure
+from starcast.scratch import materialize, materialize_and_measure
+from starcast.session import task_count
 
 PENALTY = 5.0
 TOLERANCE = 1e-8
 MAX_PASSES = 500
 
+CELLS_PER_TASK = (25_000, 4_000_000)
+RATINGS_PER_SALT = 100_000
+
 
 class NotConverged(RuntimeError):
     """The offsets did not settle within the allowed passes."""
@@ -44,17 +51,13 @@ def fit_offsets(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
     if penalty <= 0:
         raise ValueError("The minimum is unique only under a positive penalty.")
     per_pair = rated(pairs).groupBy(*PAIR_KEY).agg(F.count("*").alias("n"), F.sum("rating").alias("total"))
-    per_user = per_pair.groupBy("user_id").agg(F.sum("n").alias("user_n"), F.sum("total").alias("user_total"))
-    cells, sums = materialize_and_measure(attach(per_pair, per_user, USER_KEY), n=F.sum("n"), total=F.sum("total"))
+    cells, sums = materialize_and_measure(per_pair, n=F.sum("n"), total=F.sum("total"), n_cells=F.count("*"))
     mean = sums["total"] / sums["n"] if sums["n"] else NEUTRAL_STARS
-    cells = cells.withColumns(
-        {
-            "excess": F.col("total") - F.col("n") * mean,
-            "user_excess": F.col("user_total") - F.col("user_n") * mean,
-            "share": F.col("n") / (F.col("user_n") + penalty),
-        }
-    )
-    businesses = _solve_for_businesses(cells, penalty, tolerance)
+    cells = cells.withColumn("excess", F.col("total") - F.col("n") * mean)
+    weighted = materialize(_with_margins(cells, penalty))
+    n_tasks = task_count(pairs.sparkSession, sums["n_cells"], *CELLS_PER_TASK)
+    with _laid_out(weighted, "user", n_tasks) as by_user, _laid_out(weighted, "business", n_tasks) as by_business:
+        businesses = _solve_for_businesses(by_user, by_business, penalty, tolerance)
     users = (
         attach(cells, businesses, BUSINESS_KEY)
         .groupBy("user_id")
@@ -63,13 +66,42 @@ def fit_offsets(pairs: DataFrame, penalty: float = PENALTY, tolerance: float = T
     return Offsets(mean, users, businesses)
 
 
-def _solve_for_businesses(cells: DataFrame, penalty: float, tolerance: float) -> DataFrame:
+def _with_margins(cells: DataFrame, penalty: float) -> DataFrame:
+    """Give each cell its ``share`` of its user's weight, and the number of salts of both its ids."""
+    n_salts = F.ceil(F.sum("n") / RATINGS_PER_SALT)
+    users = cells.groupBy("user_id").agg(
+        (F.sum("n") + penalty).alias("user_weight"), F.sum("excess").alias("user_excess"), n_salts.alias("user_salts")
+    )
+    businesses = cells.groupBy("business_id").agg(n_salts.alias("business_salts"))
+    rows = attach(attach(cells, businesses, BUSINESS_KEY), users, USER_KEY)
+    return rows.withColumn("share", F.expr("n / user_weight"))
+
+
+@contextmanager
+def _laid_out(cells: DataFrame, side: str, n_tasks: int) -> Iterator[DataFrame]:
+    """The cells cached by one side's id, so that no pass shuffles them. A hot id is spread by a salt."""
+    key = [f"{side}_id", "salt"]
+    salted = cells.withColumn("salt", F.pmod(F.xxhash64(*PAIR_KEY), f"{side}_salts"))
+    cached = salted.repartition(n_tasks, *key).sortWithinPartitions(*key).persist()
+    try:
+        yield cached
+    finally:
+        cached.unpersist()
+
+
+def _meet(laid_out: DataFrame, side: str, vector: DataFrame, value: str) -> DataFrame:
+    """Bring each id's value to all of its cells."""
+    copies = vector.selectExpr(f"{side}_id", value, f"explode(sequence(0, {side}_salts - 1)) AS salt")
+    return laid_out.join(copies, [f"{side}_id", "salt"], "left")
+
+
+def _solve_for_businesses(by_user: DataFrame, by_business: DataFrame, penalty: float, tolerance: float) -> DataFrame:
     """Conjugate gradients with a diagonal preconditioner and one reduction per pass (Chronopoulos and Gear, 1989).
 
     Each row's diagonal exceeds the rest of the row by at least ``penalty``, so no offset is further from the
     solution than the largest residual divided by ``penalty``.
     """
-    state = cells.groupBy("business_id").agg(
+    state = by_business.groupBy("business_id", "business_salts").agg(
         (F.sum("n") + penalty).alias("weight"),
         (F.expr("sum(n * (1 - share))") + penalty).alias("diagonal"),
         F.expr("sum(excess - share * user_excess) AS residual"),
@@ -78,7 +110,7 @@ def _solve_for_businesses(cells: DataFrame, penalty: float, tolerance: float) ->
     last_norm, step = float("inf"), 1.0
     for _ in range(MAX_PASSES):
         state, sums = materialize_and_measure(
-            _with_image(state.withColumn("guess", F.expr("residual / diagonal")), cells),
+            _with_image(state.withColumn("guess", F.expr("residual / diagonal")), by_user, by_business),
             norm=F.expr("sum(residual * guess)"),
             curvature=F.expr("sum(image * guess)"),
             worst=F.expr("coalesce(max(abs(residual)), 0)"),
@@ -88,26 +120,21 @@ def _solve_for_businesses(cells: DataFrame, penalty: float, tolerance: float) ->
         carry = sums["norm"] / last_norm
         step = sums["norm"] / (sums["curvature"] - carry * sums["norm"] / step)
         last_norm = sums["norm"]
-        direction = F.col("guess") + carry * F.col("direction")
-        direction_image = F.col("image") + carry * F.col("direction_image")
-        state = state.select(
-            "business_id",
-            "weight",
-            "diagonal",
-            (F.col("residual") - step * direction_image).alias("residual"),
-            (F.col("business_offset") + step * direction).alias("business_offset"),
-            direction.alias("direction"),
-            direction_image.alias("direction_image"),
-        )
+        turned = {
+            "direction": F.expr(f"guess + {sql_number(carry)} * direction"),
+            "direction_image": F.expr(f"image + {sql_number(carry)} * direction_image"),
+        }
+        moved = {
+            "business_offset": F.expr(f"business_offset + {sql_number(step)} * direction"),
+            "residual": F.expr(f"residual - {sql_number(step)} * direction_image"),
+        }
+        state = state.withColumns(turned).withColumns(moved).drop("image")
     raise NotConverged(f"The largest residual is still {sums['worst']} after {MAX_PASSES} passes.")
 
 
-def _with_image(state: DataFrame, cells: DataFrame) -> DataFrame:
+def _with_image(state: DataFrame, by_user: DataFrame, by_business: DataFrame) -> DataFrame:
     """Add ``image``, the system's matrix times ``guess``: out to the users and back to the businesses."""
-    at_users = (
-        attach(cells, state.select("business_id", "guess"), BUSINESS_KEY)
-        .groupBy("user_id")
-        .agg(F.expr("sum(n * guess) AS pull"))
-    )
-    returned = attach(cells, at_users, USER_KEY).groupBy("business_id").agg(F.expr("sum(share * pull) AS returned"))
-    return state.join(returned, "business_id").selectExpr(*state.columns, "weight * guess - returned AS image")
+    outward = _meet(by_business, "business", state, "guess")
+    at_users = outward.groupBy("user_id", "user_salts").agg(F.expr("sum(n * guess) AS pull"))
+    returned = _meet(by_user, "user", at_users, "pull").groupBy("business_id").agg(F.expr("sum(share * pull) AS back"))
+    return state.join(returned, "business_id").selectExpr(*state.columns, "weight * guess - back AS image")

@@ -1,5 +1,6 @@
 """Session helpers: start one, run independent actions side by side, and make small literal tables."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -56,6 +57,12 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest_per_task: int, most_per_task: int) -> int:
+    """The partitions for rows that are passed over many times: one per core, within limits on their size."""
+    worthwhile = min(math.ceil(n_rows / fewest_per_task), spark.sparkContext.defaultParallelism)
+    return max(worthwhile, math.ceil(n_rows / most_per_task), 1)
+
+
 def literal_table(spark: SparkSession, rows: Iterable[Sequence], schema: Schema) -> DataFrame:
     """A few rows, such as a report, as a DataFrame whose evaluation starts no Python worker."""
     records = F.array(*[F.struct(*[F.lit(value) for value in row]) for row in rows])

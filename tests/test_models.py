@@ -14,6 +14,7 @@ from starcast.operators.boosting import TreeSettings, boost_plainly
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
 from starcast.operators.model import QUICK, TUNED, NoTrainingRows, TrainingSet, train
+from starcast.operators.offsets import RATINGS_PER_SALT
 from starcast.plans import models
 from starcast.plans.deliveries_sql import SCAN_PAIRS_CSV
 from starcast.plans.features import inputs_of_both_sets
@@ -196,8 +197,12 @@ def test_recommendations_leave_out_rated_and_unlisted_businesses(spark, tmp_path
     )
 
 
-@pytest.mark.parametrize("tables", ["sample_tables", "awkward_tables", "empty_tables"])
-def test_offsets_reach_the_exact_minimum(spark, request, tmp_path, tables):
+@pytest.mark.parametrize(
+    ("tables", "ratings_per_salt"),
+    [("sample_tables", RATINGS_PER_SALT), ("awkward_tables", 20), ("empty_tables", RATINGS_PER_SALT)],
+)
+def test_offsets_reach_the_exact_minimum(spark, request, tmp_path, monkeypatch, tables, ratings_per_salt):
+    monkeypatch.setattr("starcast.operators.offsets.RATINGS_PER_SALT", ratings_per_salt)
     tables_dir = request.getfixturevalue(tables)
     ratings = [row[1:] for row in tuples(run_sql(TRAIN_PAIRS, tables_dir)) if row[3] is not None]
     mean = fmean(rating for *_, rating in ratings) if ratings else 3.5

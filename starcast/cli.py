@@ -13,13 +13,14 @@ from starcast.operators.boosting import TreeSettings
 from starcast.operators.features import NEUTRAL_STARS, ColdStart
 from starcast.operators.model import QUICK, TUNED
 from starcast.operators.profiles import DEFAULT_AS_OF
-from starcast.plans import files
+from starcast.plans import files, intake
 from starcast.scratch import materialize
 from starcast.session import build_session
 from starcast.sources.csv_output import write_predictions
 from starcast.sources.dataset import DatasetLayout
 from starcast.sources.saved_models import load_settings
 from starcast.sources.store import Store
+from starcast.sources.tables import Tables
 
 PRESETS = {"tuned": TUNED, "quick": QUICK}
 
@@ -65,6 +66,20 @@ def evaluate(args: argparse.Namespace) -> None:
     files.evaluate_prediction_file(build_session(), args.label_file, args.prediction_file).show(truncate=False)
 
 
+def convert(args: argparse.Namespace) -> None:
+    """Turn a dataset folder and a scoring file into the Parquet tables that run takes."""
+    spark, layout = build_session(), DatasetLayout(args.train_file, args.signup_field)
+    intake.convert_dataset(spark, args.dataset_dir, args.scoring_file, args.tables_dir, layout)
+    if args.predictions:
+        intake.convert_predictions(spark, args.predictions, args.tables_dir)
+    intake.row_counts(Tables(spark, args.tables_dir)).show()
+
+
+def receive(args: argparse.Namespace) -> None:
+    """Add newly delivered folders to the tables, for the loading and merging jobs to take up."""
+    intake.receive_folders(build_session(), args.folders, args.tables_dir)
+
+
 def run(args: argparse.Namespace) -> None:
     """Run one of the jobs on a folder of Parquet tables."""
     job = table_jobs()[args.job]
@@ -93,9 +108,10 @@ def _tree_settings(spark: SparkSession, args: argparse.Namespace) -> TreeSetting
 
 
 def _parser() -> argparse.ArgumentParser:
-    reading = argparse.ArgumentParser(add_help=False)
-    reading.add_argument("--train-file", default=DatasetLayout.train_file, help="name of the training CSV")
-    reading.add_argument("--signup-field", default=DatasetLayout.signup_field, help="user field with the sign-up date")
+    naming = argparse.ArgumentParser(add_help=False)
+    naming.add_argument("--train-file", default=DatasetLayout.train_file, help="name of the training CSV")
+    naming.add_argument("--signup-field", default=DatasetLayout.signup_field, help="user field with the sign-up date")
+    reading = argparse.ArgumentParser(add_help=False, parents=[naming])
     reading.add_argument(
         "--as-of", type=datetime.date.fromisoformat, default=DEFAULT_AS_OF, help="day on which account ages are taken"
     )
@@ -131,6 +147,9 @@ def _parser() -> argparse.ArgumentParser:
     add(features, "dataset_dir", "scoring_file", "output_dir", parents=[reading])
     add(train, "train_features", "score_features", "output_path", parents=[training])
     add(evaluate, "label_file", "prediction_file")
+    converting = add(convert, "dataset_dir", "scoring_file", "tables_dir", parents=[naming])
+    converting.add_argument("--predictions", help="a prediction file for the evaluation and blending jobs")
+    add(receive, "tables_dir").add_argument("folders", nargs="+")
     add(jobs)
     running = add(run)
     running.add_argument("job", choices=table_jobs(), metavar="job")

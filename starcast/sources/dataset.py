@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from starcast import schemas
-from starcast.operators.numbering import file_position
+from starcast.operators.numbering import file_position, number_in_file_order
 from starcast.sources.csv_input import read_pairs
 
 # The files of a dataset folder.
@@ -54,11 +54,20 @@ class DatasetFolder:
             return read_pairs(self.spark, f"{self.folder}/{self.layout.train_file}")
         if name == "score_pairs":
             return read_pairs(self.spark, self.scoring_file)
+        return self._records(name).withColumn(self.record_order, file_position())
+
+    def as_table(self, name: str) -> DataFrame:
+        """A file's rows with exactly the columns of the Parquet table, which for profiles costs a numbering."""
+        if name not in JSON_TABLES:
+            return self[name]
+        records = self._records(name)
+        return number_in_file_order(records, "line_no") if "line_no" in schemas.TABLES[name] else records
+
+    def _records(self, name: str) -> DataFrame:
         file_name, schema = JSON_TABLES[name]
         field_names = {"member_since": self.layout.signup_field}
         fields = {field_names.get(column, column): sql_type for column, sql_type in schema.items()}
-        records = read_json_lines(self.spark, f"{self.folder}/{file_name}", fields)
-        return records.select("*", file_position()).toDF(*schema, self.record_order)
+        return read_json_lines(self.spark, f"{self.folder}/{file_name}", fields).toDF(*schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starcast import filesystem
 from starcast.schemas import TABLES, ddl
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
@@ -31,6 +32,16 @@ class Tables:
         reader = self.spark.readStream.schema(ddl(TABLES[name]))
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
 
+    def __contains__(self, name: str) -> bool:
+        return filesystem.exists(self.spark, self._path(name))
+
+    def create(self, name: str, rows: DataFrame) -> None:
+        """Write a new table. An existing one is an error."""
+        rows.select(*TABLES[name]).write.parquet(self._path(name))
+
+    def append(self, name: str, rows: DataFrame) -> None:
+        rows.select(*TABLES[name]).write.mode("append").parquet(self._path(name))
+
     def check_schema(self, name: str) -> None:
         """Fail unless the files hold the declared columns. A plain read takes a lacking one for nulls."""
         found = dict(self.spark.read.parquet(self._path(name)).dtypes)

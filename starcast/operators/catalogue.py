@@ -68,7 +68,11 @@ def shortlist(model: RatingModel, users: DataFrame, businesses: DataFrame) -> Da
 
 
 def _search(searches: DataFrame, classes: DataFrame, masks: LeafMasks) -> DataFrame:
-    """For each search, the classes that hold its ``depth`` best businesses, and how many are strictly better."""
+    """For each search, the classes that hold its ``depth`` best businesses, and how many are strictly better.
+
+    A group's ``score`` is that of its largest class. The ``bar`` is the best score that ``depth`` members of such
+    classes reach, so a group whose ``bound`` lies below it holds no winner.
+    """
     lengths = [*[2**power for power in range((len(masks) - 1).bit_length())], len(masks)]
     groups = materialize(_groups(classes, lengths))
     same_search = Window.partitionBy("user_masks", "depth")

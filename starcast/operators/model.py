@@ -29,6 +29,7 @@ QUICK = TreeSettings(n_trees=16, max_depth=4, min_leaf_rows=30, learning_rate=0.
 # MLlib's trees take no nulls. Scaled training values start at 0, so a split can tell this value from them.
 MISSING_INPUT = -1.0
 
+# The fewest and the most training rows that one task should hold.
 ROWS_PER_TASK = (5_000, 2_000_000)
 
 Learner = Callable[[DataFrame, TreeSettings], GBTRegressionModel]

@@ -24,6 +24,7 @@ PENALTY = 5.0
 TOLERANCE = 1e-8
 MAX_PASSES = 500
 
+# A cell sums one pair's ratings. These are the fewest and the most cells that one task should hold.
 CELLS_PER_TASK = (25_000, 4_000_000)
 RATINGS_PER_SALT = 100_000
 

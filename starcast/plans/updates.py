@@ -57,7 +57,7 @@ def upsert_user_profiles(
             _pin_as_of(version, as_of)
             version.replace(USER_PROFILES, as_undelivered(features.user_lookup(raw, as_of)))
     with store.update() as version:
-        _merge(version, raw["delivery_lines"], [USER_FILE], [partial(_merge_users, as_of=as_of)])
+        _merge_new_files(version, raw, [USER_FILE], [partial(_merge_users, as_of=as_of)])
     return version.read(USER_PROFILES).drop("line_no")
 
 
@@ -67,7 +67,7 @@ def upsert_business_profiles(spark: SparkSession, tables_dir: str, output_dir: s
     if not store.current().has(BUSINESS_PROFILES):
         store.replace(BUSINESS_PROFILES, as_undelivered(features.business_lookup(raw)))
     with store.update() as version:
-        _merge(version, raw["delivery_lines"], [BUSINESS_FILE], [_merge_businesses])
+        _merge_new_files(version, raw, [BUSINESS_FILE], [_merge_businesses])
     return version.read(BUSINESS_PROFILES).drop("line_no")
 
 
@@ -77,7 +77,7 @@ def merge_pair_activity(spark: SparkSession, tables_dir: str, output_dir: str |
     if not store.current().has(PAIR_TOTALS):
         store.replace(PAIR_TOTALS, activity.pair_totals(raw["reviews"], raw["tips"]))
     with store.update() as version:
-        _merge_once(version, raw["delivery_lines"], [REVIEW_FILE, TIP_FILE], [_merge_pairs])
+        _merge_new_files(version, raw, [REVIEW_FILE, TIP_FILE], [_merge_pairs])
     return activity.pair_features(version.read(PAIR_TOTALS))
 
 
@@ -90,7 +90,7 @@ def refresh_feature_table(
         _create_feature_table(store, raw, as_of)
     with store.update() as version:
         merges = [partial(_merge_users, as_of=as_of), _merge_businesses, _merge_photos, _merge_pairs]
-        changed = Lookups(*_merge_once(version, raw["delivery_lines"], deliveries.JSON_FILES, merges))
+        changed = Lookups(*_merge_new_files(version, raw, deliveries.JSON_FILES, merges))
         touched = incremental.touched_features(version.read(FEATURE_TABLE), changed)
         version.upsert(FEATURE_TABLE, touched.withColumn("touched", F.lit(True)))
     return version.read(FEATURE_TABLE)
@@ -125,20 +125,20 @@ def _pin_as_of(version: Version, as_of: datetime.date) -> None:
         raise ValueError(f"The profiles in {version.root} are as of {pinned}, not {as_of}.")
 
 
-def _merge(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
-    """Quarantine the rejected lines and apply the merges to the rest. Returns the rows that each changed."""
-    judged = deliveries.judge(lines, file_names)
-    quarantine = partial(version.upsert, QUARANTINE, deliveries.rejected(judged))
-    return concurrently(version.spark, [quarantine, *[partial(merge, version, judged) for merge in merges]])[1:]
+def _merge_new_files(version: Version, raw: Tables, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
+    """Apply the merges to the files that the store has not seen. Returns the rows that each merge changed.
 
-
-def _merge_once(version: Version, lines: DataFrame, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
-    """``_merge`` for totals, which must not count a file twice. The merged files are listed with the totals."""
-    lines = lines.where(F.col("file_name").isin(*file_names))
+    The list of merged files is published with the tables, so no file is counted twice or parsed again.
+    """
+    lines = raw["delivery_lines"].where(F.col("file_name").isin(*file_names))
     pending = without_keys(lines, version.read(MERGED_FILES), MERGED_FILES.key)
-    list_files = partial(version.upsert, MERGED_FILES, pending.select(*MERGED_FILES.key).distinct())
-    changed, _ = concurrently(version.spark, [partial(_merge, version, pending, file_names, merges), list_files])
-    return changed
+    judged = deliveries.judge(pending, file_names)
+    bookkeeping = [
+        partial(version.upsert, QUARANTINE, deliveries.rejected(judged)),
+        partial(version.upsert, MERGED_FILES, pending.select(*MERGED_FILES.key).distinct()),
+    ]
+    written = concurrently(version.spark, [*[partial(merge, version, judged) for merge in merges], *bookkeeping])
+    return written[: len(merges)]
 
 
 def _merge_users(version: Version, judged: DataFrame, as_of: datetime.date) -> DataFrame:

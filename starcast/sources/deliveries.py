@@ -91,7 +91,7 @@ def judge(lines: DataFrame, file_names: Sequence[str] = ALL_FILES) -> DataFrame:
         headers = lines.where(is_csv).groupBy("folder", "file_name").agg(F.min("line_no").alias("line_no"))
         lines = lines.join(materialize(headers.select("line_no")), "line_no", "left_anti")
     reason = F.when(is_blank(line), "blank").when(is_csv, _csv_reason(line)).otherwise(_json_reason(line))
-    return lines.select(*DELIVERY_LINE, reason.alias("reason"))
+    return lines.select(*DELIVERY_LINE, _evaluated_once(reason).alias("reason"))
 
 
 def rejected(judged: DataFrame) -> DataFrame:
@@ -105,8 +105,7 @@ def records(judged: DataFrame, file_name: str) -> DataFrame:
     fields = _JSON_FIELDS[file_name]
     accepted = judged.where((F.col("file_name") == file_name) & F.col("reason").isNull())
     declared = {field.source: field.decoded_as for field in fields.values()}
-    # Behind a generator, Catalyst cannot copy the decoding into every filter that a caller adds.
-    decoded = accepted.select(*ORIGIN, F.explode(F.array(decode(F.col("raw_line"), declared))).alias("_json"))
+    decoded = accepted.select(*ORIGIN, _evaluated_once(decode(F.col("raw_line"), declared)).alias("_json"))
     typed = [field.convert(F.col(f"_json.{field.source}")).alias(name) for name, field in fields.items()]
     return decoded.select(*ORIGIN, *typed)
 
@@ -151,3 +150,8 @@ def _csv_reason(line: Column) -> Column:
 
 def _rating_text(fields: Column) -> Column:
     return F.when(F.array_size(fields) == 3, F.get(fields, 2))
+
+
+def _evaluated_once(costly: Column) -> Column:
+    """The same value behind a generator, so that Catalyst cannot copy it into the filters on it."""
+    return F.explode(F.array(costly))

@@ -107,13 +107,16 @@ class Version:
 
 @dataclass(frozen=True)
 class Store:
+    """The store in the folder ``root``. With a ``purpose``, it refuses to update one made for another."""
+
     spark: SparkSession
     root: str
+    purpose: str | None = None
 
     @classmethod
     def at(cls, spark: SparkSession, output_dir: str | None, purpose: str) -> "Store":
         """The store in ``output_dir``, or without one a new store in the shared work folder."""
-        return cls(spark, output_dir or new_work_folder(spark, purpose))
+        return cls(spark, output_dir or new_work_folder(spark, purpose), purpose)
 
     def current(self) -> Version:
         number = self._latest_number()
@@ -137,6 +140,8 @@ class Store:
     def update(self) -> Iterator[Version]:
         """The next version, to be changed inside the block. It is published if the block ends well."""
         version = self.current()
+        if self.purpose and version.notes.setdefault("purpose", self.purpose) != self.purpose:
+            raise ValueError(f"{self.root} is a store for {version.notes['purpose']}, not for {self.purpose}.")
         version.number += 1
         yield version
         manifest = json.dumps({"parts": version.parts, "notes": version.notes}, indent=1)

@@ -62,3 +62,9 @@ def test_a_store_keeps_one_day_for_account_ages(spark, tmp_path, empty_tables):
     updates.upsert_user_profiles(spark, empty_tables, str(tmp_path))
     with pytest.raises(ValueError, match="as of 2020-01-01, not 2021-01-01"):
         updates.upsert_user_profiles(spark, empty_tables, str(tmp_path), datetime.date(2021, 1, 1))
+
+
+def test_one_job_cannot_advance_the_store_of_another(spark, tmp_path, empty_tables):
+    updates.merge_pair_activity(spark, empty_tables, str(tmp_path))
+    with pytest.raises(ValueError, match="store for pair-activity"):
+        updates.refresh_feature_table(spark, empty_tables, str(tmp_path))

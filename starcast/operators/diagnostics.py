@@ -4,18 +4,20 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.functions.metrics import clamp, pearson
-from starcast.functions.values import readable_date, readable_number
+from starcast.functions.values import readable_date, readable_number, sql_number
 from starcast.operators.features import SCORE, TRAIN, RawRecords
 from starcast.operators.reports import fixed_report, stack
 from starcast.operators.scaling import Scaler
 from starcast.schemas import BUSINESS_KEY, COMPLIMENTS, PAIR_KEY, PHOTO_LABELS, USER_KEY
 
-# An estimated quantile lies within one part in this many of its true rank.
+# An estimated quantile misses its rank by at most 1 / ACCURACY + 1 / (2 * POINTS) of the rows, which is 0.06%.
 QUANTILE_ACCURACY = 5_000
+QUANTILE_POINTS = 1_250
+QUANTILE_SALTS = 256
 # A sketch of 2 ** 13 registers has a standard error of about 1.1%.
 SKETCH_LOG_SIZE = 13
 
@@ -135,15 +137,15 @@ def pairwise_correlations(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def column_quantiles(rows: DataFrame, names: Sequence[str], percents: Sequence[int]) -> DataFrame:
-    """Estimated quantiles of each named column, from mergeable summaries of bounded size."""
-    lines = [{"feature": name, "n_values": F.count(name), "estimates": _quantiles(name, percents)} for name in names]
-    return _one_row_per_percent(fixed_report(rows, lines), percents)
+    """Estimated quantiles of each named column, from summaries of bounded size."""
+    values = rows.selectExpr(f"posexplode({_numbers(names)}) AS (place, value)")
+    estimates = _quantile_estimates(values, "place", "value", percents).withColumnRenamed("n_rows", "n_values")
+    return _one_row_per_percent(_named_by_place(estimates, {"feature": names}), percents)
 
 
 def group_quantiles(rows: DataFrame, group: str, name: str, percents: Sequence[int]) -> DataFrame:
     """Estimated quantiles of one column in each group."""
-    summaries = rows.groupBy(group).agg(F.count(name).alias("n_rows"), _quantiles(name, percents).alias("estimates"))
-    return _one_row_per_percent(summaries, percents)
+    return _one_row_per_percent(_quantile_estimates(rows, group, name, percents), percents)
 
 
 def distinct_users_per_business(reviews: DataFrame) -> DataFrame:
@@ -170,9 +172,26 @@ def _named_by_place(measured: DataFrame, labels: Mapping[str, Sequence[str]]) ->
     return report.fillna(0, counts).drop("place")
 
 
-def _quantiles(name: str, percents: Sequence[int]) -> Column:
-    shares = ", ".join(f"{percent / 100}D" for percent in percents)
-    return F.expr(f"percentile_approx(CAST({name} AS DOUBLE), array({shares}), {QUANTILE_ACCURACY})")
+def _quantile_estimates(rows: DataFrame, group: str, name: str, percents: Sequence[int]) -> DataFrame:
+    """Each group's ``n_rows`` and ``estimates``, merged in two steps.
+
+    On its own, ``percentile_approx`` would merge the summaries of all tasks in one task per group. Here each salt
+    merges its share and boils it down to evenly spaced points, which are then ranked by the rows they stand for.
+    """
+    shares = ", ".join(sql_number((point + 0.5) / QUANTILE_POINTS) for point in range(QUANTILE_POINTS))
+    summary = F.expr(f"percentile_approx({name}, array({shares}), {QUANTILE_ACCURACY}) AS points")
+    points = (
+        rows.where(F.isnotnull(name))
+        .withColumn("salt", F.spark_partition_id() % QUANTILE_SALTS)
+        .groupBy(group, "salt")
+        .agg(F.count("*").alias("weight"), summary)
+        .selectExpr(group, "weight", "explode(points) AS point")
+    )
+    same_group = Window.partitionBy(group)
+    rank = F.sum("weight").over(same_group.orderBy("point")) * 100 / F.sum("weight").over(same_group)
+    estimates = F.array(*[F.expr(f"min(point) FILTER (WHERE rank >= {percent})") for percent in percents])
+    n_rows = F.expr(f"sum(weight) DIV {QUANTILE_POINTS} AS n_rows")
+    return points.withColumn("rank", rank).groupBy(group).agg(n_rows, estimates.alias("estimates"))
 
 
 def _one_row_per_percent(summaries: DataFrame, percents: Sequence[int]) -> DataFrame:

@@ -69,25 +69,31 @@ class SearchSpace:
     input_share: tuple[float, float] = (0.4, 0.9)
 
     def draw(self, n_trials: int, start: TreeSettings = QUICK, seed: int = SEED) -> list[TreeSettings]:
-        """``start``, so that the search cannot do worse than it, and then seeded random settings."""
-        source = random.Random(seed)
-
-        def log_uniform(low: float, high: float) -> float:
-            return math.exp(source.uniform(math.log(low), math.log(high)))
-
-        drawn = [
-            replace(
-                start,
-                n_trees=source.randint(*self.n_steps) * start.trees_per_step,
-                max_depth=source.randint(*self.max_depth),
-                min_leaf_rows=round(log_uniform(*self.min_leaf_rows)),
-                learning_rate=round(log_uniform(*self.learning_rate), 4),
-                row_share=round(source.uniform(*self.row_share), 2),
-                input_share=round(source.uniform(*self.input_share), 2),
-            )
-            for _ in range(n_trials - 1)
-        ]
-        return [start, *drawn]
+        """``start``, so that the search cannot do worse than it, and then seeded random settings.
+
+        They form a Latin hypercube: each range is cut into one slice per draw, so even a few draws span it.
+        """
+        source, n_draws = random.Random(seed), n_trials - 1
+
+        def across(low: float, high: float) -> list[float]:
+            slices = source.sample(range(n_draws), n_draws)
+            return [low + (high - low) * (number + source.random()) / n_draws for number in slices]
+
+        def whole(low: int, high: int) -> list[int]:
+            return [math.floor(value) for value in across(low, high + 1)]
+
+        def by_ratio(low: float, high: float) -> list[float]:
+            return [math.exp(value) for value in across(math.log(low), math.log(high))]
+
+        values = {
+            "n_trees": [n_steps * start.trees_per_step for n_steps in whole(*self.n_steps)],
+            "max_depth": whole(*self.max_depth),
+            "min_leaf_rows": [round(rows) for rows in by_ratio(*self.min_leaf_rows)],
+            "learning_rate": [round(rate, 4) for rate in by_ratio(*self.learning_rate)],
+            "row_share": [round(share, 2) for share in across(*self.row_share)],
+            "input_share": [round(share, 2) for share in across(*self.input_share)],
+        }
+        return [start, *[replace(start, **dict(zip(values, drawn))) for drawn in zip(*values.values())]]
 
 
 @dataclass(frozen=True)

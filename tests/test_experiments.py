@@ -77,7 +77,7 @@ def test_a_folds_own_ratings_do_not_reach_its_predictions(spark, tmp_path, awkwa
 
 def test_tuning_stores_the_best_trial(spark, tmp_path, sample_tables, rating_spread):
     trials = experiments.tune_hyperparameters(spark, sample_tables, str(tmp_path)).collect()
-    assert [trial.trial_no for trial in trials] == [1, 2, 3, 4] and len({trial[1:7] for trial in trials}) == 4
+    assert [trial.trial_no for trial in trials] == list(range(1, 7)) and len({trial[1:7] for trial in trials}) == 6
     assert all(trial.mean_rmse == pytest.approx(fmean([trial.rmse_fold_0, trial.rmse_fold_1])) for trial in trials)
     [best] = [trial for trial in trials if trial.is_best]
     assert best.mean_rmse == min(trial.mean_rmse for trial in trials) <= 0.9 * rating_spread
@@ -92,6 +92,10 @@ def test_the_search_is_repeatable_and_stays_in_its_space():
     assert all(trial.max_depth in (2, 3) and 0.01 <= trial.learning_rate <= 0.02 for trial in drawn)
 
 
+def test_a_few_draws_span_a_range():
+    assert sorted(trial.max_depth for trial in SearchSpace(max_depth=(3, 6)).draw(5)[1:]) == [3, 4, 5, 6]
+
+
 def test_every_model_beats_the_mean(spark, sample_tables, mean_rmse):
     rows = {row.variant: row for row in experiments.compare_models(spark, sample_tables, QUICK).collect()}
     assert rows.pop("train_mean").rmse == pytest.approx(mean_rmse)

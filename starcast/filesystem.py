@@ -39,13 +39,13 @@ def read_small_file(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def write_small_file(spark: SparkSession, path: str, text: str) -> None:
+def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Give a file new content, which appears whole or not at all."""
     draft = f"{_parent(spark, path)}/_draft-{uuid.uuid4().hex}"
     file_system, hadoop_path = _locate(spark, draft)
     stream = file_system.create(hadoop_path, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content.encode() if isinstance(content, str) else content))
     finally:
         stream.close()
     publish_file(spark, draft, path)
@@ -70,16 +70,21 @@ def publish_file(spark: SparkSession, draft: str, path: str) -> None:
 
 def draft_folder_beside(spark: SparkSession, path: str) -> str:
     """A temporary folder on the file system of ``path``, under a name that Spark's readers pass over."""
-    return new_temporary_folder(spark, _parent(spark, path), "_draft")
+    return TemporaryFolder(spark, _parent(spark, path), "_draft").path
 
 
-def new_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
-    """Make a folder with a unique name. It goes when the application ends."""
-    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
-    file_system, hadoop_path = _locate(spark, folder)
-    file_system.mkdirs(hadoop_path)
-    file_system.deleteOnExit(hadoop_path)
-    return folder
+class TemporaryFolder:
+    """A new folder with a unique name. It goes when it is released, or else when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.path = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+        self._file_system, self._made = _locate(spark, self.path)
+        self._file_system.mkdirs(self._made)
+        self._file_system.deleteOnExit(self._made)
+
+    def release(self) -> None:
+        self._file_system.delete(self._made, True)
+        self._file_system.cancelDeleteOnExit(self._made)
 
 
 def _parent(spark: SparkSession, path: str) -> str:

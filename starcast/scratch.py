@@ -5,7 +5,7 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starcast.filesystem import new_temporary_folder
+from starcast.filesystem import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -30,7 +30,7 @@ def new_work_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder in the shared folder, which goes when the application ends."""
-    return new_temporary_folder(spark, shared_folder(spark), f"starcast-{purpose}")
+    return TemporaryFolder(spark, shared_folder(spark), f"starcast-{purpose}").path
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -39,20 +39,45 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+class Scratch:
+    """Materializes tables that only one step needs, and frees them when its ``with`` block ends."""
+
+    def __init__(self) -> None:
+        self._folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "Scratch":
+        return self
+
+    def __exit__(self, *error) -> None:
+        self.release()
+
+    def materialize(self, rows: DataFrame) -> DataFrame:
+        spark = rows.sparkSession
+        folder = TemporaryFolder(spark, shared_folder(spark), "starcast-rows")
+        self._folders.append(folder)
+        rows.write.mode("append").parquet(folder.path)
+        return spark.read.schema(rows.schema).parquet(folder.path)
+
+    def materialize_and_measure(self, rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
+        observation = Observation()
+        measured = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
+        return self.materialize(measured), observation.get
+
+    def release(self, keep_latest: int = 0) -> None:
+        """Free the tables written so far, except the latest ``keep_latest``."""
+        while len(self._folders) > keep_latest:
+            self._folders.pop(0).release()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into the shared folder, where they stay until the application ends.
 
     Unlike a cache, the copy survives lost executors and cuts the lineage. It also tells Spark the true size,
     so a join broadcasts it only if it is small.
     """
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch().materialize(rows)
 
 
-def materialize_and_measure(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict]:
+def materialize_and_measure(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict]:
     """``materialize``, plus aggregates over all rows that are taken during the same pass."""
-    observation = Observation()
-    measured = rows.observe(observation, *[value.alias(name) for name, value in aggregates.items()])
-    return materialize(measured), observation.get
+    return Scratch().materialize_and_measure(rows, **aggregates)

@@ -11,16 +11,16 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
 
     This is prefix doubling. A suffix is set aside as soon as it is unique, since no repeat can start there.
     """
-    ranks, suffixes, keys, known = tokens.astype(np.int64), np.arange(len(tokens)), tokens, 1
+    suffixes, keys, known = np.arange(len(tokens)), tokens, 1
     while True:
         order = np.argsort(keys)
         sizes = runs(keys[order])[1]
         repeated = np.repeat(sizes > 1, sizes)
-        ranks[suffixes] = -1
         suffixes, sizes = suffixes[order[repeated]], sizes[sizes > 1]
         intervals = owners_of(sizes)
         if known >= depth:
             return np.sort(intervals << 32 | suffixes) & 0xFFFFFFFF, sizes
+        ranks = np.full(len(tokens), -1)
         ranks[suffixes] = intervals
         step = min(known, depth - known)
         suffixes = np.flatnonzero((ranks[:-step] >= 0) & (ranks[step:] >= 0))

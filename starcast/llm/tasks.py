@@ -1,6 +1,7 @@
 """Running array code in Spark tasks, on a bounded number of bytes at a time."""
 
 import io
+import uuid
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
@@ -16,6 +17,8 @@ from starcast.llm.arrays import MEGABYTE, runs, text_slices, texts_of, whole
 from starcast.scratch import new_scratch_folder
 
 SUM_PARTS = 256
+# What a shuffle can bear. Beyond it, each task takes several groups in turn.
+MAX_TASKS = 200_000
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
@@ -30,7 +33,7 @@ def ship_package(spark: SparkSession) -> None:
         with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as sources:
             for source in sorted(package.rglob("*.py")):
                 sources.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-        path = f"{new_scratch_folder(spark, 'code')}/starcast-sources.zip"
+        path = f"{new_scratch_folder(spark, 'code')}/starcast-{uuid.uuid4().hex}.zip"
         filesystem.write_small_file(spark, path, archive.getvalue())
         context.addPyFile(path)
     _supplied_contexts.add(context)

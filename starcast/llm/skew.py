@@ -5,7 +5,10 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.scratch import Scratch
+
 HOT_KEYS = 4096
+MAX_BROADCAST_IDS = 2_000_000
 
 
 def part_of(n_parts: Column | int, *values: Column | str) -> Column:
@@ -28,6 +31,15 @@ def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> Data
     return rows.join(hottest, key).unionByName(rows.join(hottest, key, "left_anti").join(groups, key))
 
 
+def id_list(ids: DataFrame, scratch: Scratch) -> DataFrame:
+    """A column of integer ids, stored and counted, for picking rows out of a wide table by a semi or anti join.
+
+    Up to ``MAX_BROADCAST_IDS`` they are broadcast, and the wide rows stay where they are. Beyond, both are shuffled.
+    """
+    stored, measured = scratch.materialize_and_measure(ids, n_ids=F.count("*"))
+    return F.broadcast(stored) if measured["n_ids"] <= MAX_BROADCAST_IDS else stored
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], salt: str, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:

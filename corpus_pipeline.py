@@ -13,8 +13,9 @@ from starcast.llm import queries
 from starcast.llm.exact_dedup import exact_duplicates
 from starcast.llm.near_dedup import near_duplicates
 from starcast.llm.packing import pack
+from starcast.llm.skew import id_list
 from starcast.llm.vocabulary import tokenizer_file
-from starcast.scratch import Scratch
+from starcast.scratch import Scratch, materialize
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -69,5 +70,13 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    winners = decisions.where("kept").select(F.col("doc_id").alias("winner"))
-    return docs.join(winners, docs["doc_id"] == winners["winner"], "left_semi").dropDuplicates(["doc_id"])
+    """Only the few ids that lose or repeat are listed, so most texts pass without a shuffle."""
+    per_id = decisions.groupBy(F.col("doc_id").alias("listed")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    exceptions = materialize(per_id.where("NOT kept OR n > 1"))
+
+    def matched(ids: DataFrame, how: str) -> DataFrame:
+        listed = id_list(ids.select("listed"), Scratch())
+        return docs.join(listed, docs["doc_id"] == listed["listed"], how)
+
+    single = matched(exceptions, "left_anti").where(F.col("doc_id").isNotNull())
+    return single.union(matched(exceptions.where("kept"), "left_semi").dropDuplicates(["doc_id"]))

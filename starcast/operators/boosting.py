@@ -1,18 +1,16 @@
 """Gradient boosting under squared error, with every tree grown by MLlib across the cluster."""
 
-import random
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.regression import GBTRegressionModel, GBTRegressor, RandomForestRegressionModel, RandomForestRegressor
+from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from starcast.scratch import checkpoint, shared_folder
+from starcast.scratch import checkpoint
 
-STEPS_PER_CHECKPOINT = 5
-# In deeper trees it pays to remember each row's node, and not to send it down from the root in every pass.
-MAX_UNCACHED_DEPTH = 6
+# Every level of every tree is a job that carries the lineage of the residuals, with all trees since it was last cut.
+TREES_PER_CHECKPOINT = 2
+# A tree's nodes grow with the training rows. No more than this many are sent to the executors at once.
+MAX_SHIPPED_NODES = 2_000_000
 
 
 @dataclass(frozen=True)
@@ -26,93 +24,52 @@ class TreeSettings:
     row_share: float = 0.8
     input_share: float = 0.5
     seed: int = 2020
-    trees_per_step: int = 10
     max_bins: int = 32
 
     def __post_init__(self) -> None:
-        if min(self.n_trees, self.max_depth, self.min_leaf_rows, self.trees_per_step) < 1:
-            raise ValueError("n_trees, max_depth, min_leaf_rows and trees_per_step must be positive.")
+        if min(self.n_trees, self.max_depth, self.min_leaf_rows) < 1:
+            raise ValueError("n_trees, max_depth and min_leaf_rows must be positive.")
         if not all(0 < share <= 1 for share in (self.learning_rate, self.row_share, self.input_share)):
             raise ValueError("learning_rate, row_share and input_share must be above 0 and at most 1.")
-        if self.learning_rate * self.trees_per_step > 1:
-            raise ValueError("A step would overshoot its residuals: lower learning_rate or trees_per_step.")
-
-    def tree_params(self) -> dict:
-        """The settings of a single tree, under MLlib's names."""
-        return {
-            "maxDepth": self.max_depth,
-            "maxBins": self.max_bins,
-            "minInstancesPerNode": self.min_leaf_rows,
-            "subsamplingRate": self.row_share,
-            "featureSubsetStrategy": str(float(self.input_share)),
-        }
-
-
-class _Forest(RandomForestRegressionModel):
-    # PySpark wraps every tree of a new model at once, which takes as long as growing a small forest.
-    trees = property(RandomForestRegressionModel.trees.func)
 
 
 class _Ensemble(GBTRegressionModel):
+    # PySpark wraps every tree of a new model at once, which takes as long as growing a few.
     trees = property(GBTRegressionModel.trees.func)
 
 
-class _ForestGrower(RandomForestRegressor):
-    def _create_model(self, java_model) -> _Forest:
-        return _Forest(java_model)
+class _Booster(GBTRegressor):
+    def _create_model(self, java_model) -> _Ensemble:
+        return _Ensemble(java_model)
 
 
-def boost_in_steps(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
-    """Boost from zero on the columns ``features`` and ``label``, shrinking every tree by the learning rate.
+def boost(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
+    """Stochastic gradient boosting (Friedman, 2002) on the columns ``features`` and ``label``.
 
-    MLlib passes over the rows once per tree level, and deep trees grown one by one need thousands of passes.
-    So each step grows ``trees_per_step`` trees in the same passes, on the same residuals but each with its
-    own sample of rows and inputs. Under a small learning rate the residuals barely move from tree to tree,
-    and accuracy is the same. With one tree per step this is stochastic gradient boosting (Friedman, 2002).
+    The first tree is the starting model and counts in full. Every later one fits the residuals left by all before
+    it, and is shrunk by the learning rate. The rows are binned once for all trees.
     """
-    is_deep = settings.max_depth > MAX_UNCACHED_DEPTH
-    grower = _ForestGrower(bootstrap=False, cacheNodeIds=is_deep, checkpointInterval=-1, **settings.tree_params())
-    seeds = random.Random(settings.seed)
-    forests, cached = [], [matrix.persist()]
-    try:
-        for step, n_grown in enumerate(range(0, settings.n_trees, settings.trees_per_step)):
-            if step > 0:
-                residuals = _residuals_after(forests[-1], cached[-1], settings.learning_rate)
-                cached.append(residuals.persist() if step % STEPS_PER_CHECKPOINT else checkpoint(residuals))
-            n_trees = min(settings.trees_per_step, settings.n_trees - n_grown)
-            forests.append(grower.setNumTrees(n_trees).setSeed(seeds.getrandbits(31)).fit(cached[-1]))
-            # The earlier residuals are needed until the fit has filled the cache of the new ones.
-            if step > 0:
-                cached.pop(0).unpersist()
-    finally:
-        for rows in cached:
-            rows.unpersist()
-    return _as_one_ensemble(matrix.sparkSession, forests, settings.learning_rate)
-
-
-def boost_plainly(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
-    """MLlib's own gradient boosting: one tree at a time, the first of them unshrunk."""
-    shared_folder(matrix.sparkSession)
-    # MLlib fits twice the residual, so half the step size gives the stated learning rate.
-    step_size = settings.learning_rate / 2
-    learner = GBTRegressor(maxIter=settings.n_trees, stepSize=step_size, seed=settings.seed, **settings.tree_params())
-    return learner.fit(matrix)
-
-
-def _residuals_after(forest: RandomForestRegressionModel, rows: DataFrame, learning_rate: float) -> DataFrame:
-    # A forest predicts the mean of its trees, and boosting adds them up.
-    step = learning_rate * forest.getNumTrees * F.col("prediction")
-    return forest.transform(rows).select("features", (F.col("label") - step).alias("label"))
-
-
-def _as_one_ensemble(
-    spark: SparkSession, forests: Sequence[RandomForestRegressionModel], weight: float
-) -> GBTRegressionModel:
-    """All trees as one ordinary MLlib model, whose public constructor PySpark does not wrap."""
-    regression, new_array = spark._jvm.org.apache.spark.ml.regression, spark.sparkContext._gateway.new_array
-    grown = [tree for forest in forests for tree in forest._java_obj.trees()]
-    trees = new_array(regression.DecisionTreeRegressionModel, len(grown))
-    weights = new_array(spark._jvm.double, len(grown))
-    for place, tree in enumerate(grown):
-        trees[place], weights[place] = tree, float(weight)
-    return _Ensemble(regression.GBTRegressionModel(f"boosted_{forests[0].uid}", trees, weights))
+    booster = _Booster(
+        maxIter=settings.n_trees,
+        maxDepth=settings.max_depth,
+        maxBins=settings.max_bins,
+        minInstancesPerNode=settings.min_leaf_rows,
+        # MLlib fits twice the residual, so half the step size gives the stated learning rate.
+        stepSize=settings.learning_rate / 2,
+        subsamplingRate=settings.row_share,
+        featureSubsetStrategy=str(float(settings.input_share)),
+        seed=settings.seed,
+        checkpointInterval=TREES_PER_CHECKPOINT,
+    )
+    return booster.fit(checkpoint(matrix))
+
+
+def shippable_parts(spark: SparkSession, ensemble: GBTRegressionModel) -> list[GBTRegressionModel]:
+    """Ensembles whose predictions add up to this one's, each a single tree or within ``MAX_SHIPPED_NODES``."""
+    if ensemble.totalNumNodes <= MAX_SHIPPED_NODES:
+        return [ensemble]
+    trees, weights = ensemble._java_obj.trees(), ensemble._java_obj.treeWeights()
+    step = max(1, MAX_SHIPPED_NODES // max(tree.numNodes() for tree in trees))
+    build = spark._jvm.org.apache.spark.ml.regression.GBTRegressionModel
+    parts = [slice(first, min(first + step, len(trees))) for first in range(0, len(trees), step)]
+    return [_Ensemble(build(f"{ensemble.uid}_{part.start}", trees[part], weights[part])) for part in parts]

@@ -2,7 +2,7 @@
 
 import logging
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import zip_longest
 
@@ -13,26 +13,24 @@ from pyspark.sql import functions as F
 
 from starcast.functions.metrics import absolute_error, root_mean_square
 from starcast.functions.values import sql_number
-from starcast.operators.boosting import TreeSettings, boost_in_steps
+from starcast.operators.boosting import TreeSettings, boost, shippable_parts
 from starcast.operators.features import rated
 from starcast.operators.scaling import Scaler
 from starcast.schemas import MODEL_INPUTS
-from starcast.scratch import checkpoint
+from starcast.scratch import checkpoint, materialize
 from starcast.session import task_count
 
 log = logging.getLogger(__name__)
 
 TUNED = TreeSettings()
 # A small ensemble for jobs that train many models or need one fast.
-QUICK = TreeSettings(n_trees=16, max_depth=4, min_leaf_rows=30, learning_rate=0.1, input_share=0.7, trees_per_step=8)
+QUICK = TreeSettings(n_trees=16, max_depth=4, min_leaf_rows=30, learning_rate=0.2, input_share=0.7)
 
 # MLlib's trees take no nulls. Scaled training values start at 0, so a split can tell this value from them.
 MISSING_INPUT = -1.0
 
 # The fewest and the most training rows that one task should hold.
-ROWS_PER_TASK = (5_000, 2_000_000)
-
-Learner = Callable[[DataFrame, TreeSettings], GBTRegressionModel]
+ROWS_PER_TASK = (25_000, 2_000_000)
 
 
 class NoTrainingRows(ValueError):
@@ -44,11 +42,17 @@ class RatingModel:
     scaler: Scaler
     mean_rating: float
     trees: GBTRegressionModel
+    settings: TreeSettings
+    n_rated: int
+    n_unrated: int
 
     def predict(self, features: DataFrame, column: str = "prediction") -> DataFrame:
-        """Add each row's predicted rating, neither rounded nor clipped."""
-        scored = self.trees.transform(features.select(F.struct("*").alias("_row"), _vector(self.scaler)))
-        return scored.select("_row.*", (F.col("prediction") + self.mean_rating).alias(column))
+        """Add each row's predicted rating, neither rounded nor clipped. A huge model scores in several passes."""
+        rows = features.select(F.struct("*").alias("_row"), _vector(self.scaler), F.lit(self.mean_rating).alias("_sum"))
+        for number, part in enumerate(shippable_parts(features.sparkSession, self.trees)):
+            scored = part.transform(materialize(rows) if number else rows)
+            rows = scored.selectExpr("_row", "features", "_sum + prediction AS _sum")
+        return rows.select("_row.*", F.col("_sum").alias(column))
 
     def rmse(self, features: DataFrame) -> float | None:
         """The error over the rated rows, or None if there is none."""
@@ -94,13 +98,11 @@ class TrainingSet:
         scaler = Scaler({name: tuple(pair) for name, pair in zip(inputs, bounds)})
         return cls(checkpoint(spread.select(*inputs, "rating")), scaler, mean_rating, n_rated, n_rows - n_rated)
 
-    def fit(
-        self, settings: TreeSettings = TUNED, inputs: Sequence[str] | None = None, learner: Learner = boost_in_steps
-    ) -> RatingModel:
+    def fit(self, settings: TreeSettings = TUNED, inputs: Sequence[str] | None = None) -> RatingModel:
         """Train on all prepared inputs, or on the named ones."""
         scaler = self.scaler if inputs is None else self.scaler.restricted_to(inputs)
-        trees = learner(_labelled_vectors(self.rows, scaler, self.mean_rating), settings)
-        return RatingModel(scaler, self.mean_rating, trees)
+        trees = boost(_labelled_vectors(self.rows, scaler, self.mean_rating), settings)
+        return RatingModel(scaler, self.mean_rating, trees, settings, self.n_rated, self.n_unrated)
 
 
 def train(features: DataFrame, settings: TreeSettings = TUNED, inputs: Sequence[str] = MODEL_INPUTS) -> RatingModel:

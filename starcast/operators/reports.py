@@ -26,3 +26,13 @@ def stack(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
     """All parts in one table, whose first column ``label`` names the part. Columns a part lacks are null."""
     labelled = [rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items()]
     return reduce(lambda above, below: above.unionByName(below, allowMissingColumns=True), labelled)
+
+
+def with_figures(rows: DataFrame, **values: float | None) -> DataFrame:
+    """Attach figures about the run that made the rows to their ``line_no`` column. Parquet keeps them."""
+    return rows.withMetadata("line_no", {"figures": values})
+
+
+def figures(rows: DataFrame) -> dict:
+    """What a job measured on the way to its result, such as the training rows that it set aside."""
+    return {name: value for field in rows.schema for name, value in field.metadata.get("figures", {}).items()}

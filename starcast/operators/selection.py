@@ -61,10 +61,10 @@ def out_of_fold_predictions(features: DataFrame, settings: TreeSettings, n_folds
 class SearchSpace:
     """The least and the greatest value to try for each setting."""
 
-    n_steps: tuple[int, int] = (2, 3)
+    n_trees: tuple[int, int] = (16, 40)
     max_depth: tuple[int, int] = (3, 6)
     min_leaf_rows: tuple[int, int] = (10, 150)
-    learning_rate: tuple[float, float] = (0.05, 0.125)
+    learning_rate: tuple[float, float] = (0.05, 0.3)
     row_share: tuple[float, float] = (0.5, 1.0)
     input_share: tuple[float, float] = (0.4, 0.9)
 
@@ -86,7 +86,7 @@ class SearchSpace:
             return [math.exp(value) for value in across(math.log(low), math.log(high))]
 
         values = {
-            "n_trees": [n_steps * start.trees_per_step for n_steps in whole(*self.n_steps)],
+            "n_trees": whole(*self.n_trees),
             "max_depth": whole(*self.max_depth),
             "min_leaf_rows": [round(rows) for rows in by_ratio(*self.min_leaf_rows)],
             "learning_rate": [round(rate, 4) for rate in by_ratio(*self.learning_rate)],

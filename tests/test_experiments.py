@@ -1,6 +1,5 @@
 """The jobs that judge models, settings and inputs."""
 
-import logging
 import math
 from collections import Counter
 from dataclasses import replace
@@ -9,6 +8,7 @@ from statistics import fmean, pstdev
 import pytest
 
 from starcast.operators.model import QUICK, TUNED
+from starcast.operators.reports import figures
 from starcast.operators.selection import EliminationStep, SearchSpace, smallest_as_good
 from starcast.plans import experiments
 from starcast.plans.experiments_sql import BASELINE_RMSE
@@ -55,12 +55,12 @@ def test_folds_are_balanced_and_keep_pairs_together(spark, request, tables):
     assert folds != {row[1:] for row in tuples(experiments.assign_folds(spark, tables_dir, seed=1))}
 
 
-def test_cross_validation_predicts_every_rated_row(spark, sample_tables, rating_spread, caplog):
-    with caplog.at_level(logging.INFO, "starcast"):
-        result = experiments.cross_validate_model(spark, sample_tables)
+def test_cross_validation_predicts_every_rated_row(spark, sample_tables, rating_spread):
+    result = experiments.cross_validate_model(spark, sample_tables)
     assert_matches_sql(result.drop("fold", "prediction"), RATED_TRAINING, sample_tables)
     assert rmse(row.rating - row.prediction for row in result.collect()) <= 0.9 * rating_spread
-    assert sum(message.startswith("RMSE on fold") for message in caplog.messages) == 2
+    errors = [[row.rating - row.prediction for row in result.collect() if row.fold == fold] for fold in (0, 1)]
+    assert figures(result) == pytest.approx({"rmse_fold_0": rmse(errors[0]), "rmse_fold_1": rmse(errors[1])})
 
 
 def test_a_folds_own_ratings_do_not_reach_its_predictions(spark, tmp_path, awkward_tables):

@@ -1,7 +1,7 @@
 """The feature table: every pair with what is known of its user, its business and the two together."""
 
 import datetime
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from starcast.functions.values import readable_number
 from starcast.operators import activity, profiles
-from starcast.operators.keyed import Defaults, attach, with_defaults
+from starcast.operators.keyed import Defaults, attach, near_keys, with_defaults
 from starcast.operators.reports import stack
-from starcast.schemas import BUSINESS_FEATURES, BUSINESS_KEY, FEATURES, PAIR_KEY, PHOTO_FEATURES, USER_KEY
+from starcast.schemas import BUSINESS_KEY, FEATURES, MODEL_INPUTS, PAIR_KEY, PHOTO_FEATURES, STATE_FEATURE, USER_KEY
 from starcast.scratch import materialize
 from starcast.session import concurrently
 
@@ -24,7 +24,7 @@ MAX_BROADCAST_ID_BYTES = 64 * 1024**2
 NEUTRAL_STARS = 3.5
 REVIEW_DEFAULTS = {"useful": 0, "funny": 0, "cool": 0}
 USER_DEFAULTS = {"usr_review_count": 0, "usr_fans": 0, "num_elite": 0, "num_friends": 0, "usr_avg_comp": 0}
-BUSINESS_DEFAULTS = {"bus_review_count": 0}
+BUSINESS_DEFAULTS = {"bus_review_count": 0, "state_id": profiles.UNKNOWN_STATE_ID}
 TIP_DEFAULTS = {"likes": 0, "upvotes": 0}
 PHOTO_DEFAULTS = {"num_cat": 0, "num_img": 0}
 
@@ -65,12 +65,13 @@ SITE_AVERAGES = ColdStart(user_stars=3.76, business_stars=3.75)
 
 @dataclass(frozen=True)
 class Lookups:
-    """The side tables of the feature table, each with one row per key."""
+    """The side tables of the feature table, each with one row per key, and the stars of ids that they lack."""
 
     users: DataFrame
     businesses: DataFrame
     photos: DataFrame
     pairs: DataFrame
+    cold_start: ColdStart = ColdStart()
 
     @classmethod
     def derive(
@@ -86,12 +87,12 @@ class Lookups:
         )
 
     def materialized(self) -> "Lookups":
-        """The same side tables computed once, for a job that joins them many times."""
-        sides = (self.users, self.businesses, self.photos, self.pairs)
-        return Lookups(*concurrently(self.users.sparkSession, [partial(materialize, side) for side in sides]))
+        """The same side tables computed once and sorted by key, for a job that joins them many times."""
+        writes = [partial(materialize, side.sortWithinPartitions(*key)) for side, key in self._keyed_sides()]
+        return Lookups(*concurrently(self.users.sparkSession, writes), self.cold_start)
 
     def narrowed_to(self, pairs: DataFrame) -> "Lookups":
-        """For a small batch of pairs, only the rows that it needs, so that the side tables are not shuffled.
+        """For a small batch of pairs, only the rows that it needs, so the side tables are not read whole.
 
         The batch's ids are measured before they are broadcast. A large batch gets the side tables whole.
         """
@@ -99,9 +100,50 @@ class Lookups:
         [n_bytes] = ids.selectExpr("sum(octet_length(user_id) + octet_length(business_id) + 64)").first()
         if (n_bytes or 0) > MAX_BROADCAST_ID_BYTES:
             return self
-        sides = [self.users, self.businesses, self.photos, self.pairs]
-        keys = [[name for name in PAIR_KEY if name in side.columns] for side in sides]
-        return Lookups(*[side.join(F.broadcast(ids), key, "left_semi") for side, key in zip(sides, keys)])
+        near = {column: near_keys(ids, column) for column in PAIR_KEY}
+        sides = [side.where(near[key[0]]).join(F.broadcast(ids), [*key], "left_semi") for side, key in self._keyed_sides()]
+        return Lookups(*sides, self.cold_start)
+
+    def _keyed_sides(self) -> list[tuple[DataFrame, tuple[str, ...]]]:
+        sides = (self.users, self.businesses, self.photos, self.pairs)
+        return list(zip(sides, (USER_KEY, BUSINESS_KEY, BUSINESS_KEY, PAIR_KEY)))
+
+
+@dataclass(frozen=True)
+class InputRecipe:
+    """What turns raw records into a model's inputs, and so has to be the same in training and in scoring.
+
+    With ``states``, a numbering of the states, the business's ``state_id`` is a further input. A state that it
+    lacks gets the number of an unknown business.
+    """
+
+    as_of: datetime.date = profiles.DEFAULT_AS_OF
+    cold_start: ColdStart = ColdStart()
+    states: DataFrame | None = None
+
+    @classmethod
+    def fit(
+        cls,
+        raw: RawRecords,
+        as_of: datetime.date = profiles.DEFAULT_AS_OF,
+        cold_start: ColdStart | None = ColdStart(),
+        with_state: bool = False,
+    ) -> "InputRecipe":
+        """Without ``cold_start``, the dataset's own mean stars are taken."""
+        states = profiles.value_index(raw["business_records"], "state") if with_state else None
+        return cls(as_of, cold_start or ColdStart.from_averages(raw), states)
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        return MODEL_INPUTS if self.states is None else (*MODEL_INPUTS, *STATE_FEATURE)
+
+    def lookups(self, raw: RawRecords, with_reviews: bool = False) -> Lookups:
+        lookups = replace(Lookups.derive(raw, self.as_of, with_reviews), cold_start=self.cold_start)
+        if self.states is None:
+            return lookups
+        located = profiles.current_business_fields(raw["business_records"], "state", order=raw.record_order)
+        numbered = attach(located, self.states, ["state"], BUSINESS_DEFAULTS).drop("state")
+        return replace(lookups, businesses=lookups.businesses.join(numbered, "business_id"))
 
 
 def user_lookup(raw: RawRecords, as_of: datetime.date = profiles.DEFAULT_AS_OF) -> DataFrame:
@@ -140,29 +182,30 @@ def split_pair_sets(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, score
 
 
-def attach_features(pairs: DataFrame, lookups: Lookups, cold_start: ColdStart = ColdStart()) -> DataFrame:
+def attach_features(pairs: DataFrame, lookups: Lookups) -> DataFrame:
     """Every row of ``pairs`` with its features, in the feature table's column order after its own columns.
 
     There is one join per kind of key, and the widest side comes last, so rows are shuffled while narrow.
     """
     rows = attach(pairs, lookups.pairs, PAIR_KEY, REVIEW_DEFAULTS | TIP_DEFAULTS)
-    business_defaults = {**cold_start.business_defaults, **PHOTO_DEFAULTS}
-    rows = attach(rows, business_side(lookups, cold_start), BUSINESS_KEY, business_defaults)
-    rows = attach(rows, lookups.users, USER_KEY, cold_start.user_defaults)
+    business_defaults = {**lookups.cold_start.business_defaults, **PHOTO_DEFAULTS}
+    rows = attach(rows, business_side(lookups), BUSINESS_KEY, business_defaults)
+    rows = attach(rows, lookups.users, USER_KEY, lookups.cold_start.user_defaults)
     others = [name for name in rows.columns if name not in FEATURES]
     return rows.selectExpr(*others, *[name for name in FEATURES if name in rows.columns])
 
 
-def business_side(lookups: Lookups, cold_start: ColdStart = ColdStart()) -> DataFrame:
+def business_side(lookups: Lookups) -> DataFrame:
     """Profile and photo features of every business that has either.
 
     Joining them here, where ids are unique, leaves the pairs a single join by business. Spark would not split
     the busiest business in two joins that follow each other on the same key.
     """
     joined = lookups.businesses.withColumn("_profiled", F.lit(True)).join(lookups.photos, "business_id", "full")
+    profile = lookups.businesses.drop("business_id").columns
     return joined.selectExpr(
         "business_id",
-        *with_defaults(BUSINESS_FEATURES, "_profiled", cold_start.business_defaults),
+        *with_defaults(profile, "_profiled", lookups.cold_start.business_defaults),
         *with_defaults(PHOTO_FEATURES, "num_img", PHOTO_DEFAULTS),
     )
 

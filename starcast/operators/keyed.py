@@ -9,6 +9,8 @@ from starcast.functions.values import sql_number
 
 Defaults = Mapping[str, float]
 
+MAX_LISTED_KEYS = 256
+
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], order: str = "line_no", **extras: Column) -> DataFrame:
     """Each key's row with the greatest ``order``, kept whole, plus any named aggregates over all its rows.
@@ -67,6 +69,22 @@ def with_keys(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFra
     return _join_splittably(rows, others, key, [], "left_semi")
 
 
+def near_keys(wanted: DataFrame, column: str) -> Column:
+    """A filter that passes every value of ``column`` in ``wanted``, and by which a scan skips stored rows unread.
+
+    It lists the values if they are few, and otherwise states their range.
+    """
+    values = [value for (value,) in wanted.select(column).distinct().limit(MAX_LISTED_KEYS + 1).collect()]
+    if len(values) > MAX_LISTED_KEYS:
+        return F.col(column).between(*wanted.agg(F.min(column), F.max(column)).first()) | F.isnull(column)
+    return F.col(column).isin([value for value in values if value is not None]) | F.isnull(column)
+
+
+def look_up(stored: DataFrame, wanted: DataFrame, key: Sequence[str]) -> DataFrame:
+    """``with_keys`` for a table whose files are sorted by the key, and keys that are cheap to read again."""
+    return with_keys(stored.where(near_keys(wanted, key[0])), wanted, key)
+
+
 def _join_splittably(
     rows: DataFrame, lookup: DataFrame, key: Sequence[str], values: Sequence[str], how: str
 ) -> DataFrame:

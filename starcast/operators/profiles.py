@@ -61,9 +61,9 @@ def business_profiles(businesses: DataFrame, order: str = "line_no") -> DataFram
     return latest_per_key(derived, BUSINESS_KEY, order)
 
 
-def current_business_fields(businesses: DataFrame, *names: str) -> DataFrame:
+def current_business_fields(businesses: DataFrame, *names: str, order: str = "line_no") -> DataFrame:
     """The named fields of each business's last record."""
-    return latest_per_key(businesses.select("business_id", "line_no", *names), BUSINESS_KEY).drop("line_no")
+    return latest_per_key(businesses.select("business_id", order, *names), BUSINESS_KEY, order).drop(order)
 
 
 def mean_stars(users: DataFrame, businesses: DataFrame, order: str = "line_no") -> DataFrame:

@@ -119,3 +119,5 @@ PHOTO_FEATURES = {"num_cat": "bigint", "num_img": "bigint"}
 INPUT_FEATURES = USER_FEATURES | BUSINESS_FEATURES | TIP_FEATURES | PHOTO_FEATURES
 MODEL_INPUTS = tuple(INPUT_FEATURES)
 FEATURES = PAIR | REVIEW_FEATURES | INPUT_FEATURES | {"rating": "double"}
+# An optional further input, which follows the other columns in a feature file.
+STATE_FEATURE = {"state_id": "bigint"}

@@ -1,25 +1,29 @@
 """Each user's best businesses in the whole catalogue, exactly, without scoring every user with every business.
 
-Businesses that no tree can tell apart form a class, and so do users. The business classes are nested by their
-masks in the first tree, the first two, the first four and so on. Each user class descends this nesting by
-branch and bound: a group is opened only if its best possible score reaches a score that enough businesses are
-already known to have. What is left is a shortlist that is certain to hold the winners.
+Businesses that no tree can tell apart form a class, and so do users. The business classes are sorted by their
+masks and nested into groups of ``FAN_OUT`` neighbours. Each user class descends this nesting by branch and bound:
+a group is opened only if its best possible score reaches a score that enough businesses are already known to
+have. What is left is a shortlist that is certain to hold the winners. The more trees and the deeper they are, the
+looser are the bounds, and the more groups are opened.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starcast.functions.leaf_masks import LeafMasks
-from starcast.operators.features import TIP_DEFAULTS, ColdStart, Lookups, attach_features, business_side
+from starcast.operators.features import TIP_DEFAULTS, Lookups, attach_features, business_side
 from starcast.operators.keyed import attach, top_per_group, with_keys, without_keys
+from starcast.operators.leaf_masks import LeafMasks
 from starcast.operators.model import RatingModel, filled_inputs
 from starcast.operators.numbering import number_in_sorted_order
 from starcast.schemas import BUSINESS_KEY, PAIR_KEY, TIP_FEATURES, USER_KEY
-from starcast.scratch import materialize
+from starcast.scratch import Scratch, materialize
 from starcast.session import literal_table, shuffle_partitions
 
+FAN_OUT = 8
+MAX_BROADCAST_MASK_BYTES = 64 * 1024**2
+# MLlib adds the trees up in another order, so scores this close may be ties, or change places, in its predictions.
+ROUNDING = 1e-9
+
 _RUN_LENGTH = 1024
 
 
@@ -33,7 +37,7 @@ def best_unrated_businesses(model: RatingModel, lookups: Lookups, seen_pairs: Da
     # The search takes every pair to be without tips. It looks one place deeper for each pair that it must
     # pass over, and the pairs with tips are scored besides.
     passed_over = seen.union(tipped).groupBy("user_id").agg((F.count("*") + k).alias("n_wanted"))
-    users = attach(user_ids, lookups.users, USER_KEY, ColdStart().user_defaults)
+    users = attach(user_ids, lookups.users, USER_KEY, lookups.cold_start.user_defaults)
     users = attach(users, passed_over, USER_KEY, {"n_wanted": k})
     catalogue = with_keys(business_side(lookups), lookups.businesses, BUSINESS_KEY)
     tipped = with_keys(with_keys(tipped, lookups.businesses, BUSINESS_KEY), user_ids, USER_KEY)
@@ -45,19 +49,18 @@ def best_unrated_businesses(model: RatingModel, lookups: Lookups, seen_pairs: Da
 
 def shortlist(model: RatingModel, users: DataFrame, businesses: DataFrame) -> DataFrame:
     """Pairs that include each user's ``n_wanted`` best businesses, supposing that no pair has a tip."""
-    masks = LeafMasks(model.trees, model.scaler.inputs, _inputs_without_tips(model, users))
+    masks = LeafMasks(users.sparkSession, model.trees, model.scaler.inputs, _inputs_without_tips(model, users))
     # Users share a search if their masks agree and they want about as many businesses.
-    users = materialize(
-        _with_masks(users, model, masks).selectExpr(
-            "user_id", "n_wanted", "masks AS user_masks", "shiftleft(1L, int(ceil(log2(n_wanted)))) AS depth"
-        )
-    )
+    depth = "shiftleft(1L, int(ceil(log2(n_wanted))))"
+    users = _with_masks(users, model, masks).selectExpr("user_id", "n_wanted", "masks AS user_masks", f"{depth} AS depth")
+    users = materialize(users.withColumn("search", F.expr("unhex(sha2(concat(depth, string(user_masks)), 256))")))
     members = _with_masks(businesses, model, masks).select("business_id", "masks")
     members = number_in_sorted_order(members, ["masks", "business_id"], "member_no", first=0)
     classes = members.groupBy("masks").agg(F.count("*").alias("n_members"), F.min("member_no").alias("first_no"))
-    found = materialize(_search(users.select("user_masks", "depth").distinct(), classes, masks))
+    classes = materialize(number_in_sorted_order(classes, ["first_no"], "group", first=0))
+    found = _search(users.select("search", "user_masks", "depth").distinct(), classes, masks)
     ranges = (
-        users.join(found, ["user_masks", "depth"])
+        users.join(found, "search")
         .where("n_better < n_wanted")
         .selectExpr("user_id", "first_no", "first_no + least(n_members, n_wanted - n_better) - 1 AS last_no")
     )
@@ -68,44 +71,45 @@ def shortlist(model: RatingModel, users: DataFrame, businesses: DataFrame) -> Da
 
 
 def _search(searches: DataFrame, classes: DataFrame, masks: LeafMasks) -> DataFrame:
-    """For each search, the classes that hold its ``depth`` best businesses, and how many are strictly better.
+    """For each search, the classes that hold its ``depth`` best businesses, and how many are clearly better.
 
     A group's ``score`` is that of its largest class. The ``bar`` is the best score that ``depth`` members of such
     classes reach, so a group whose ``bound`` lies below it holds no winner.
     """
-    lengths = [*[2**power for power in range((len(masks) - 1).bit_length())], len(masks)]
-    groups = materialize(_groups(classes, lengths))
-    same_search = Window.partitionBy("user_masks", "depth")
+    levels, sizes = [classes.withColumn("all_masks", F.col("masks"))], [classes.count()]
+    while sizes[-1] > FAN_OUT**2:
+        levels.append(materialize(_parents(levels[-1])))
+        sizes.append(-(-sizes[-1] // FAN_OUT))
+
+    searches = searches.repartition(shuffle_partitions(searches.sparkSession), "search")
+    same_search = Window.partitionBy("search")
     n_as_good = F.sum("n_members").over(same_search.orderBy(F.desc("score")))
     scores = {"bound": masks.best_score("user_masks", "all_masks"), "score": masks.best_score("user_masks", "masks")}
-    spread = searches.repartition(shuffle_partitions(searches.sparkSession), "user_masks", "depth")
-    frontier = spread.withColumn("prefix", F.slice("user_masks", 1, 0))
-    for length in lengths:
-        frontier = (
-            frontier.selectExpr("user_masks", "depth", "prefix AS parent")
-            .join(groups.where(F.size("prefix") == length), "parent", "left")
+    opened, frontiers = searches.withColumn("group", F.expr(f"explode(sequence(0L, {sizes[-1]} - 1))")), Scratch()
+    for groups, size in zip(reversed(levels), reversed(sizes)):
+        # The upper levels have too few groups to shuffle by, and are small enough to go to the searches.
+        is_small = size * (16 * len(masks) + 128) <= MAX_BROADCAST_MASK_BYTES
+        frontier = frontiers.materialize(
+            opened.join(F.broadcast(groups) if is_small else groups, "group")
             .withColumns(scores)
             .withColumn("assured", F.when(n_as_good >= F.col("depth"), F.col("score")))
             .withColumn("bar", F.max("assured").over(same_search))
-            .where("bar IS NULL OR bound >= bar")
+            .where(f"bar IS NULL OR bound >= bar - {ROUNDING}")
+            .select("search", "group", "first_no", "n_members", "score")
         )
-    n_better = F.sum("n_members").over(same_search) - F.sum("n_members").over(same_search.orderBy("score"))
-    return frontier.select("user_masks", "depth", "first_no", "n_members", n_better.alias("n_better"))
-
-
-def _groups(classes: DataFrame, lengths: Sequence[int]) -> DataFrame:
-    """For each prefix of the given lengths, the union of its classes' masks and the largest of these classes."""
-    levels = [
-        F.struct(F.slice("masks", 1, shorter).alias("parent"), F.slice("masks", 1, length).alias("prefix"))
-        for shorter, length in zip([0, *lengths], lengths)
-    ]
-    all_masks = F.array(*[F.expr(f"bit_or(masks[{tree}])") for tree in range(lengths[-1])])
-    return (
-        classes.select("*", F.inline(F.array(*levels)))
-        .groupBy("parent", "prefix")
-        .agg(all_masks.alias("all_masks"), F.max(F.struct("n_members", "first_no", "masks")).alias("largest"))
-        .select("parent", "prefix", "all_masks", "largest.*")
-    )
+        frontiers.release(keep_latest=1)
+        children = f"explode(sequence(group * {FAN_OUT}, group * {FAN_OUT} + {FAN_OUT - 1})) AS group"
+        opened = searches.join(frontier.hint("merge"), "search").selectExpr(*searches.columns, children)
+    better = f"PARTITION BY search ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {ROUNDING} PRECEDING"
+    return frontier.selectExpr("search", "first_no", "n_members", f"coalesce(sum(n_members) OVER ({better}), 0) AS n_better")
+
+
+def _parents(groups: DataFrame) -> DataFrame:
+    """For every ``FAN_OUT`` neighbouring groups, the union of their masks and the largest of their classes."""
+    largest = F.max(F.struct("n_members", "first_no", "masks")).alias("largest")
+    union = "aggregate(children, children[0], (all, one) -> zip_with(all, one, (x, y) -> x | y)) AS all_masks"
+    siblings = groups.groupBy(F.expr(f"group DIV {FAN_OUT}").alias("group"))
+    return siblings.agg(F.collect_list("all_masks").alias("children"), largest).selectExpr("group", union, "largest.*")
 
 
 def _with_masks(rows: DataFrame, model: RatingModel, masks: LeafMasks) -> DataFrame:

@@ -1,6 +1,7 @@
 """Trained models, judged by held-out accuracy and by brute force."""
 
 import math
+import threading
 from collections import defaultdict
 from dataclasses import replace
 from statistics import fmean
@@ -9,12 +10,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators import boosting
-from starcast.operators.boosting import TreeSettings, boost_plainly
+from starcast.operators.boosting import TreeSettings
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
-from starcast.operators.model import QUICK, TUNED, NoTrainingRows, TrainingSet, train
+from starcast.operators.model import QUICK, NoTrainingRows, TrainingSet, train
 from starcast.operators.offsets import RATINGS_PER_SALT
+from starcast.operators.reports import figures
 from starcast.plans import models
 from starcast.plans.deliveries_sql import SCAN_PAIRS_CSV
 from starcast.plans.features import inputs_of_both_sets
@@ -72,49 +73,58 @@ def test_training_needs_a_rated_row(spark, empty_tables):
         models.predict_ratings(spark, empty_tables)
 
 
-@pytest.mark.parametrize("trees_per_step", [1, 2, 4])
-def test_every_tree_moves_the_prediction_by_the_learning_rate(spark, trees_per_step):
-    """A missing input alone separates the two ratings, so each tree fits its residuals exactly."""
-    rows = spark.range(40).selectExpr("id AS line_no", "if(id < 20, NULL, 7) AS x", "if(id < 20, 1D, 5D) AS rating")
-    settings = TreeSettings(7, 1, 1, learning_rate=0.1, row_share=1, input_share=1, trees_per_step=trees_per_step)
-    model = train(rows, settings, ["x"])
-    full_steps, rest = divmod(7, trees_per_step)
-    left = (1 - 0.1 * trees_per_step) ** full_steps * (1 - 0.1 * rest)
-    predicted = model.predict(rows).select("rating", "prediction").distinct()
-    assert_same_rows(predicted, [(1.0, 1 + 2 * left), (5.0, 5 - 2 * left)])
-    curve = model.rmse_by_tree_count(rows)
-    assert len(curve) == 7 and (curve[0], curve[-1]) == pytest.approx((1.8, 2 * left))
+def test_every_tree_fits_the_residuals_of_all_before_it(spark):
+    """Each stump takes the input whose effect is greatest by now, so the trees must take turns as effects shrink."""
+    bits = [f"getbit(id, {place}) AS {name}" for place, name in enumerate("abc")]
+    rows = spark.range(64).selectExpr("id AS line_no", *bits, "8D * a + 3 * b + 2 * c AS rating")
+    model = train(rows, TreeSettings(12, 1, 1, learning_rate=0.3, row_share=1, input_share=1), list("abc"))
+    effects, expected = [0.0, 3.0, 2.0], []
+    for _ in range(12):
+        expected.append(math.hypot(*effects) / 2)
+        effects[effects.index(max(effects))] *= 0.7
+    assert model.rmse_by_tree_count(rows) == pytest.approx(expected)
 
 
-def test_trees_grown_together_are_as_accurate_as_trees_grown_singly(sample_sets):
-    training, scoring = TrainingSet.prepare(sample_sets[0]), sample_sets[1]
-    settings = replace(TUNED, n_trees=20, max_depth=4)
-    singly = training.fit(replace(settings, trees_per_step=1))
-    assert training.fit(settings).rmse(scoring) == pytest.approx(singly.rmse(scoring), rel=0.01)
+def test_losing_every_cached_block_during_the_fit_changes_no_tree(spark, sample_sets):
+    training, settings = TrainingSet.prepare(sample_sets[0]), replace(QUICK, n_trees=6)
+    undisturbed, fitted = training.fit(settings), threading.Event()
+    context = spark.sparkContext._jsc
 
+    def lose_blocks():
+        while not fitted.wait(0.1):
+            for cached in list(context.getPersistentRDDs()):
+                context.env().blockManager().master().removeRdd(cached, False)
 
-def test_losing_every_cached_block_between_steps_changes_no_tree(spark, sample_sets, monkeypatch):
-    training, settings = TrainingSet.prepare(sample_sets[0]), replace(QUICK, n_trees=6, trees_per_step=2)
-    undisturbed = training.fit(settings)
-    next_residuals = boosting._residuals_after
+    threading.Thread(target=lose_blocks, daemon=True).start()
+    try:
+        disturbed = training.fit(settings)
+    finally:
+        fitted.set()
+    assert_same_rows(disturbed.predict(sample_sets[1]), undisturbed.predict(sample_sets[1]))
 
-    def after_a_loss(*args):
-        spark.catalog.clearCache()
-        return next_residuals(*args)
 
-    monkeypatch.setattr(boosting, "_residuals_after", after_a_loss)
-    assert_same_rows(training.fit(settings).predict(sample_sets[1]), undisturbed.predict(sample_sets[1]))
+def test_a_model_too_large_to_ship_at_once_predicts_the_same(sample_sets, monkeypatch):
+    model = train(sample_sets[0], replace(QUICK, n_trees=5))
+    at_once = tuples(model.predict(sample_sets[1]))
+    monkeypatch.setattr("starcast.operators.boosting.MAX_SHIPPED_NODES", 70)
+    assert_same_rows(model.predict(sample_sets[1]), at_once)
 
 
-def test_plain_boosting_takes_the_stated_learning_rate(spark):
+def test_predictions_tell_how_many_rows_were_set_aside(spark, tmp_path):
+    tables_dir = write_tables(tmp_path, train_pairs=pairs(("u", "b", "4"), ("u", "b", "n/a"), ("u", "c", None)))
+    result = models.predict_ratings(spark, tables_dir, replace(QUICK, n_trees=1))
+    assert figures(result) == {"n_rated": 1, "n_unrated": 2}
+
+
+def test_boosting_takes_the_stated_learning_rate(spark):
     """The first stump fits the effect of ``a`` in full, and the second a quarter of the effect of ``b``."""
     rows = spark.range(40).selectExpr("id AS line_no", "id % 2 AS a", "id DIV 20 AS b", "4D * a + b AS rating")
-    settings = TreeSettings(2, 1, 1, learning_rate=0.25, row_share=1, input_share=1, trees_per_step=1)
-    model = TrainingSet.prepare(rows, ["a", "b"]).fit(settings, learner=boost_plainly)
+    settings = TreeSettings(2, 1, 1, learning_rate=0.25, row_share=1, input_share=1)
+    model = TrainingSet.prepare(rows, ["a", "b"]).fit(settings)
     assert model.rmse(rows) == pytest.approx(0.5 * 0.75)
 
 
-@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"row_share": 0}, {"input_share": 1.5}, {"learning_rate": 0.2}])
+@pytest.mark.parametrize("wrong", [{"n_trees": 0}, {"row_share": 0}, {"input_share": 1.5}, {"learning_rate": 1.2}])
 def test_unusable_settings_are_refused(wrong):
     with pytest.raises(ValueError):
         TreeSettings(**wrong)
@@ -160,6 +170,7 @@ def test_delivered_files_are_scored_without_retraining(spark, tmp_path, sample_t
     ("tables", "settings", "k"),
     [
         ("sample_tables", QUICK, 10),
+        ("sample_tables", replace(QUICK, n_trees=4, max_depth=17, min_leaf_rows=10), 10),
         ("awkward_tables", replace(QUICK, n_trees=5, max_depth=6, min_leaf_rows=1), 3),
         ("awkward_tables", replace(QUICK, n_trees=1, min_leaf_rows=5000), 50),
     ],
@@ -168,6 +179,7 @@ def test_the_catalogue_search_finds_what_scoring_every_pair_finds(spark, request
     raw = Tables(spark, request.getfixturevalue(tables))
     lookups, seen = Lookups.derive(raw).materialized(), raw["train_pairs"]
     model = train(attach_features(typed_pairs(seen), lookups), settings)
+    assert settings.max_depth <= 6 or model.trees.totalNumNodes > 4 * 64 * settings.n_trees
     users = raw["user_records"].select("user_id").union(seen.select("user_id")).distinct()
     every_pair = users.crossJoin(raw["business_records"].select("business_id").distinct())
     unseen = every_pair.join(seen, ["user_id", "business_id"], "left_anti")

@@ -46,6 +46,8 @@ WITH {_SIMILARITIES}
 SELECT line_no, user_id, business_id, coalesce(n_neighbours, 0)::INT AS n_neighbours, cf_score AS prediction
 FROM score_pairs LEFT JOIN ({_scores("score_pairs")}) USING (user_id, business_id)"""
 
+APPROX_ITEM_CF_PREDICT = f"SELECT * EXCLUDE (n_neighbours) FROM ({ITEM_CF_PREDICT})"
+
 ITEM_CF_PARAMETER_SWEEP = f"WITH {_SIMILARITIES}" + "\nUNION ALL".join(
     f"""
     SELECT {max_neighbours} AS max_neighbours, {min_common} AS min_common, count(*) AS n_rated,
@@ -68,6 +70,30 @@ SELECT user_id,
 FROM candidates ANTI JOIN ratings USING (user_id, business_id)
 QUALIFY place <= 10"""
 
+EVALUATE_RECOMMENDATIONS = f"""
+WITH seen AS (SELECT DISTINCT user_id, business_id FROM ({TRAIN_PAIRS}) WHERE rating IS NOT NULL),
+liked AS (
+    SELECT user_id, business_id FROM ({SCORE_PAIRS}) ANTI JOIN seen USING (user_id, business_id)
+    GROUP BY user_id, business_id HAVING avg(rating) >= 4),
+users AS (SELECT user_id, count(*) AS n_liked FROM liked GROUP BY user_id),
+offers AS (SELECT * FROM users, (SELECT business_id, count(*) AS n_raters FROM seen GROUP BY business_id)),
+lists AS (
+    SELECT 'item_cf' AS recommender, user_id, business_id, place FROM ({ITEM_CF_RECOMMEND})
+    UNION ALL
+    SELECT 'most_rated', user_id, business_id,
+           row_number() OVER (PARTITION BY user_id ORDER BY n_raters DESC, business_id) AS place
+    FROM offers ANTI JOIN seen USING (user_id, business_id) QUALIFY place <= 10),
+served AS (
+    SELECT recommender, n_liked, count(is_hit) AS n_hits, min(place) FILTER (is_hit) AS first_hit
+    FROM lists JOIN users USING (user_id) LEFT JOIN (SELECT *, true AS is_hit FROM liked) USING (user_id, business_id)
+    GROUP BY recommender, user_id, n_liked)
+SELECT recommender, n_users, count(n_liked) AS n_served, coalesce(sum(n_hits), 0)::BIGINT AS n_hits,
+       coalesce(sum(n_hits / n_liked), 0) / nullif(n_users, 0) AS recall,
+       coalesce(sum(1 / first_hit), 0) / nullif(n_users, 0) AS mrr
+FROM (SELECT unnest(['item_cf', 'most_rated']) AS recommender, count(*) AS n_users FROM users)
+LEFT JOIN served USING (recommender)
+GROUP BY recommender, n_users"""
+
 HYBRID_BLEND = f"""
 WITH {_SIMILARITIES}
 SELECT *, if(cf_score IS NULL, model_score, 0.1 * cf_score + 0.9 * model_score) AS prediction

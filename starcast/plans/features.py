@@ -1,21 +1,20 @@
 """Jobs that build the feature table, fill in cold starts, and scale the model inputs."""
 
 import datetime
-import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.operators import features, profiles, scaling
-from starcast.operators.features import ColdStart, Lookups, attach_features, typed_pairs
+from starcast.operators.features import ColdStart, InputRecipe, Lookups, attach_features, typed_pairs
+from starcast.operators.history import attach_review_history
+from starcast.operators.reports import with_figures
 from starcast.operators.scaling import Scaler
 from starcast.schemas import PAIR_KEY
 from starcast.scratch import materialize, materialize_and_measure
 from starcast.sources.store import Store, StoredTable
 from starcast.sources.tables import Tables
 
-log = logging.getLogger(__name__)
-
 SCALING_BOUNDS = StoredTable("scaling_bounds", scaling.BOUNDS, ("feature",))
 
 
@@ -37,7 +36,8 @@ def feature_table(
 ) -> DataFrame:
     """Every training row with its review, user, business, tip and photo features, or their defaults."""
     raw = Tables(spark, tables_dir)
-    return attach_features(typed_pairs(raw["train_pairs"]), Lookups.derive(raw, as_of, with_reviews=True), cold_start)
+    lookups = InputRecipe(as_of, cold_start).lookups(raw, with_reviews=True)
+    return attach_features(typed_pairs(raw["train_pairs"]), lookups)
 
 
 def state_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,6 +46,12 @@ def state_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profiles.attach_state(features.both_pair_sets(raw).drop("rating"), raw["business_records"])
 
 
+def review_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training and scoring row with figures of its user's and its business's other reviews, which leak nothing."""
+    raw = Tables(spark, tables_dir)
+    return attach_review_history(features.both_pair_sets(raw).drop("rating"), raw["reviews"])
+
+
 def cold_start_means(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The mean stars of all users and of all businesses: a better guess for a newcomer than a fixed value."""
     return features.dataset_mean_stars(Tables(spark, tables_dir))
@@ -71,8 +77,11 @@ def minmax_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def assemble_training_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each rated training row's scaled inputs as one array beside its rating, for any learner to take."""
+    """Each rated training row's scaled inputs as one array beside its rating, for any learner to take.
+
+    The result's ``figures`` count the rows without a rating.
+    """
     unrated = F.count_if(F.isnull("rating"))
     train, counts = materialize_and_measure(training_inputs(Tables(spark, tables_dir)).drop(*PAIR_KEY), unrated=unrated)
-    log.info("%d training rows without a rating are set aside.", counts["unrated"])
-    return features.rated(train).select("line_no", Scaler.fit(train).packed().alias("inputs"), "rating")
+    matrix = features.rated(train).select("line_no", Scaler.fit(train).packed().alias("inputs"), "rating")
+    return with_figures(matrix, n_unrated=counts["unrated"])

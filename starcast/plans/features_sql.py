@@ -95,3 +95,19 @@ SELECT line_no, list({_SCALED} ORDER BY place) AS inputs, rating
 FROM ({TRAINING_VALUES}) JOIN ({MINMAX_FIT}) USING (feature)
 WHERE rating IS NOT NULL
 GROUP BY line_no, rating"""
+
+
+def _other_reviews(prefix: str, own: str, other: str) -> str:
+    votes = ", ".join(f"avg({name}) AS {prefix}_other_{name}" for name in ("useful", "funny", "cool"))
+    return f"""
+    SELECT p.user_id, p.business_id, count(r.{own}) AS {prefix}_other_reviews,
+           avg(stars) FILTER (isfinite(stars)) AS {prefix}_other_stars, {votes}
+    FROM (SELECT DISTINCT user_id, business_id FROM ({BOTH_PAIR_SETS})) p
+    LEFT JOIN reviews r ON r.{own} = p.{own} AND r.{other} <> p.{other}
+    GROUP BY p.user_id, p.business_id"""
+
+
+REVIEW_HISTORY_FEATURES = f"""
+SELECT * EXCLUDE (rating) FROM ({BOTH_PAIR_SETS})
+JOIN ({_other_reviews("usr", "user_id", "business_id")}) USING (user_id, business_id)
+JOIN ({_other_reviews("bus", "business_id", "user_id")}) USING (user_id, business_id)"""

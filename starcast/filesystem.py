@@ -68,6 +68,19 @@ def publish_file(spark: SparkSession, draft: str, path: str) -> None:
     context.rename(_hadoop_class(spark, "Path")(draft), target, options)
 
 
+def publish_folder(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft folder the name ``path``, in one step. An existing path is an error."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target.getParent())
+    if file_system.exists(target) or not file_system.rename(_hadoop_class(spark, "Path")(draft), target):
+        raise FileExistsError(path)
+
+
+def beside(spark: SparkSession, path: str, suffix: str) -> str:
+    """The path for a note about ``path``, in the same folder and under a name that Spark's readers pass over."""
+    return f"{_parent(spark, path)}/_{_locate(spark, path)[1].getName()}{suffix}"
+
+
 def draft_folder_beside(spark: SparkSession, path: str) -> str:
     """A temporary folder on the file system of ``path``, under a name that Spark's readers pass over."""
     return TemporaryFolder(spark, _parent(spark, path), "_draft").path

@@ -1,6 +1,6 @@
 """Strict decoding of JSON lines, in which a field of the wrong type costs only that field."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,24 +22,22 @@ def decode(line: Column, schema: Schema) -> Column:
 
 
 def is_object_with(line: Column, text_fields: Sequence[str] = ()) -> Column:
-    """Whether the line is exactly one valid JSON object, in which the named fields are non-empty strings.
+    """Whether the line is exactly one valid JSON object, in which the named fields are non-empty strings."""
 
-    ``from_json`` stops after the first value and would pass ``{} junk``. So the line is read as the first
-    element of an array whose second element, the line's hash, is reached only if nothing else follows.
-    """
-    mark = F.xxhash64(line)
-    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
-    element = dict.fromkeys(text_fields, "variant") | {_END_MARK: "bigint"}
-
-    def passes(values: Column) -> Column:
-        record = F.get(values, 0)
-        verdict = (F.array_size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark) & record.isNotNull()
+    def passes(record: Column) -> Column:
+        verdict = record.isNotNull()
         for name in text_fields:
             verdict &= json_text(record[name]) != ""
         return F.coalesce(verdict, F.lit(False))
 
-    # The one-element array binds the parsed value to a name, so that the line is parsed only once.
-    return F.exists(F.array(F.from_json(wrapped, f"array<struct<{ddl(element)}>>", _STRICT_SYNTAX)), passes)
+    return _with_only_object(line, dict.fromkeys(text_fields, "variant"), _STRICT_SYNTAX, passes)
+
+
+def decode_or_fail(line: Column, schema: Schema, source: str) -> Column:
+    """The declared fields of a line. The job fails unless it is exactly one JSON object with fields of these types."""
+    failure = F.raise_error(F.concat(F.lit(f"MALFORMED_RECORD: a line of {source} is not one JSON object: "), line))
+    options = {"allowSingleQuotes": "false", "mode": "FAILFAST"}
+    return _with_only_object(line, schema, options, lambda record: F.coalesce(record, failure))
 
 
 def json_text(value: Column) -> Column:
@@ -53,3 +51,20 @@ def json_number(value: Column) -> Column:
     return F.when(kind == "STRING", readable_number(value.try_cast("string"))).when(
         kind != "BOOLEAN", finite(value.try_cast("double"))
     )
+
+
+def _with_only_object(line: Column, schema: Schema, options: dict, use: Callable[[Column], Column]) -> Column:
+    """``use`` of the line's decoded fields, which are null unless the line is exactly one object.
+
+    ``from_json`` stops after the first value and would pass ``{} junk``. So the line is read as the first
+    element of an array whose second element, the line's hash, is reached only if nothing else follows.
+    """
+    mark = F.xxhash64(line)
+    wrapped = F.concat(F.lit("["), line, F.lit(f',{{"{_END_MARK}":'), mark.cast("string"), F.lit("}]"))
+    parsed = F.from_json(wrapped, f"array<struct<{ddl(schema | {_END_MARK: 'bigint'})}>>", options)
+
+    def use_first(values: Column) -> Column:
+        return use(F.when((F.array_size(values) == 2) & (F.get(values, 1)[_END_MARK] == mark), F.get(values, 0)))
+
+    # The one-element array binds the parsed value to a name, so that the line is parsed only once.
+    return F.transform(F.array(parsed), use_first)[0]

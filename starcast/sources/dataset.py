@@ -1,10 +1,13 @@
 """The raw records as a dataset folder: five JSON-lines files and a training CSV, plus a scoring file."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starcast import schemas
+from starcast.functions.json_fields import decode_or_fail
 from starcast.operators.numbering import file_position, number_in_file_order
 from starcast.sources.csv_input import read_pairs
 
@@ -24,6 +27,8 @@ JSON_TABLES = {
     "tips": (TIP_FILE, schemas.TIP),
     "photos": (PHOTO_FILE, schemas.PHOTO),
 }
+# Fields that no feature needs. They are decoded only for ``as_table``.
+_DESCRIPTIONS = {"name", "neighborhood", "address", "city", "postal_code", "hours", "date", "text", "caption"}
 
 
 @dataclass(frozen=True)
@@ -54,7 +59,7 @@ class DatasetFolder:
             return read_pairs(self.spark, f"{self.folder}/{self.layout.train_file}")
         if name == "score_pairs":
             return read_pairs(self.spark, self.scoring_file)
-        return self._records(name).withColumn(self.record_order, file_position())
+        return self._records(name, skipped=_DESCRIPTIONS).withColumn(self.record_order, file_position())
 
     def as_table(self, name: str) -> DataFrame:
         """A file's rows with exactly the columns of the Parquet table, which for profiles costs a numbering."""
@@ -63,13 +68,16 @@ class DatasetFolder:
         records = self._records(name)
         return number_in_file_order(records, "line_no") if "line_no" in schemas.TABLES[name] else records
 
-    def _records(self, name: str) -> DataFrame:
-        file_name, schema = JSON_TABLES[name]
+    def _records(self, name: str, skipped: Collection[str] = ()) -> DataFrame:
+        file_name, declared = JSON_TABLES[name]
+        schema = {column: sql_type for column, sql_type in declared.items() if column not in skipped}
         field_names = {"member_since": self.layout.signup_field}
         fields = {field_names.get(column, column): sql_type for column, sql_type in schema.items()}
         return read_json_lines(self.spark, f"{self.folder}/{file_name}", fields).toDF(*schema)
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: schemas.Schema) -> DataFrame:
-    """One record per line. A line that does not begin with valid JSON fails the job, unless it is blank."""
-    return spark.read.schema(schemas.ddl(schema)).json(path, mode="FAILFAST", allowSingleQuotes=False)
+    """One record per line. Any other line fails the job, be it blank, an array, or an object with more after it."""
+    record = decode_or_fail(F.col("value"), schema, path)
+    # Behind a generator every line is checked exactly once, whichever fields and filters a job then asks for.
+    return spark.read.text(path).select(F.inline(F.array(record))).select(*[f"`{name}`" for name in schema])

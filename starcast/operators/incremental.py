@@ -1,7 +1,7 @@
 """Folding new records into stored results.
 
 Each function takes a stored table and what is new, and returns only the rows that change, ready for an upsert.
-The stored side is first cut down to the keys that are new, so a small delivery never shuffles it.
+The stored side is first cut down to the keys that are new, so a small delivery neither reads nor shuffles all of it.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starcast.operators.activity import add_up, photo_features
 from starcast.operators.features import Lookups
-from starcast.operators.keyed import attach, with_keys
+from starcast.operators.keyed import attach, look_up
 from starcast.schemas import BUSINESS_KEY, FEATURES, PAIR_KEY, USER_KEY
 
 # What a stored profile remembers of its origin. ``line_no`` is null until a delivered record replaces it.
@@ -28,7 +28,7 @@ def newer_profiles(stored: DataFrame, delivered: DataFrame, key: Sequence[str])
 
     A profile wins by its ``line_no`` and not by arriving last, so deliveries may come twice or out of order.
     """
-    earlier = with_keys(stored, delivered, key).selectExpr(*key, "outcome AS _outcome", "line_no AS _line_no")
+    earlier = look_up(stored, delivered, key).selectExpr(*key, "outcome AS _outcome", "line_no AS _line_no")
     return (
         attach(delivered, earlier, key)
         .where("_line_no IS NULL OR line_no > _line_no")
@@ -38,12 +38,12 @@ def newer_profiles(stored: DataFrame, delivered: DataFrame, key: Sequence[str])
 
 def grown_totals(stored: DataFrame, new: DataFrame, key: Sequence[str]) -> DataFrame:
     """The stored totals plus the new ones, for the keys that have new ones."""
-    return add_up(key, with_keys(stored, new, key), new)
+    return add_up(key, look_up(stored, new, key), new)
 
 
 def recounted_photo_features(label_totals: DataFrame, changed: DataFrame) -> DataFrame:
     """The photo features of the businesses in ``changed``, from the current totals of all their labels."""
-    return photo_features(with_keys(label_totals, changed.select("business_id").distinct(), BUSINESS_KEY))
+    return photo_features(look_up(label_totals, changed.select("business_id").distinct(), BUSINESS_KEY))
 
 
 def touched_features(stored: DataFrame, changed: Lookups) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from starcast.operators.keyed import with_keys
 from starcast.operators.reports import stack
 from starcast.schemas import PAIR_KEY
+from starcast.scratch import materialize
 from starcast.session import concurrently
 from starcast.sources import deliveries
 from starcast.sources.dataset import (
@@ -24,8 +25,6 @@ from starcast.sources.deliveries import ALL_FILES, CSV_FILES, REJECTED_LINE
 from starcast.sources.store import Store, StoredTable, Version
 from starcast.sources.tables import Tables
 
-# Rows carry the number of the load that wrote them, and only a folder's latest load counts.
-_LOAD = {"load_no": "int"}
 _TABLE_NAMES = {
     USER_FILE: "users",
     BUSINESS_FILE: "businesses",
@@ -36,12 +35,11 @@ _TABLE_NAMES = {
     SCORE_FILE: "score_pairs",
 }
 TYPED_TABLES = {
-    file_name: StoredTable(name, deliveries.record_schema(file_name) | _LOAD)
-    for file_name, name in _TABLE_NAMES.items()
+    file_name: StoredTable(name, deliveries.record_schema(file_name)) for file_name, name in _TABLE_NAMES.items()
 }
-REJECTS = StoredTable("rejected_lines", REJECTED_LINE | _LOAD)
+REJECTS = StoredTable("rejected_lines", REJECTED_LINE)
 LOADED_FILES = StoredTable(
-    "loaded_files", {"folder": "string", "file_name": "string", "n_lines": "bigint"} | _LOAD, ("folder", "file_name")
+    "loaded_files", {"folder": "string", "file_name": "string", "n_lines": "bigint"}, ("folder", "file_name")
 )
 QUARANTINE = StoredTable("quarantine", REJECTED_LINE, ("line_no",))
 
@@ -93,34 +91,29 @@ def load_folders(store: Store, lines: DataFrame) -> None:
     """Load whole folders. One that was loaded before is replaced, and the others are not touched."""
     per_file = [F.count_if(F.col("file_name") == file_name) for file_name in ALL_FILES]
     counts = F.map_from_arrays(F.lit(list(ALL_FILES)), F.array(*per_file))
-    line_counts = lines.groupBy("folder").agg(counts.alias("counts"))
+    line_counts = materialize(lines.groupBy("folder").agg(counts.alias("counts")))
+    folders = line_counts.select("folder")
     with store.update() as version:
+        if not with_keys(version.read(LOADED_FILES), folders, ["folder"]).isEmpty():
+            tables = [*TYPED_TABLES.values(), REJECTS]
+            concurrently(store.spark, [partial(version.retract, table, folders) for table in tables])
         files = line_counts.select("folder", F.explode("counts").alias("file_name", "n_lines"))
-        record_files = partial(version.upsert, LOADED_FILES, files.withColumn("load_no", F.lit(version.number)))
+        record_files = partial(version.upsert, LOADED_FILES, files)
         concurrently(store.spark, [partial(append_lines, version, lines, ALL_FILES), record_files])
 
 
 def append_lines(version: Version, lines: DataFrame, file_names: Sequence[str]) -> None:
     """Append each line of the named files to its typed table or to the rejects."""
     judged = deliveries.judge(lines, file_names)
-
-    def append(table: StoredTable, rows: DataFrame) -> None:
-        version.append(table, rows.withColumn("load_no", F.lit(version.number)))
-
-    typed = [partial(append, TYPED_TABLES[name], deliveries.records(judged, name)) for name in file_names]
-    concurrently(version.spark, [partial(append, REJECTS, deliveries.rejected(judged)), *typed])
-
-
-def loaded_rows(version: Version, table: StoredTable) -> DataFrame:
-    """The rows of a typed table, or of the rejects, that come from the latest load of their folder."""
-    return with_keys(version.read(table), version.read(LOADED_FILES), ["folder", "load_no"]).drop("load_no")
+    typed = [partial(version.append, TYPED_TABLES[name], deliveries.records(judged, name)) for name in file_names]
+    concurrently(version.spark, [partial(version.append, REJECTS, deliveries.rejected(judged)), *typed])
 
 
 def line_accounts(version: Version) -> DataFrame:
     """Per folder and expected file, the lines that came, and how many of them the stored tables hold."""
-    typed = stack("file_name", {name: version.read(TYPED_TABLES[name]).select("folder", *_LOAD) for name in ALL_FILES})
+    typed = stack("file_name", {name: version.read(TYPED_TABLES[name]).select("folder") for name in ALL_FILES})
     stored = stack("outcome", {"loaded": typed, "rejected": version.read(REJECTS)})
-    key = ["folder", "file_name", "load_no"]
+    key = ["folder", "file_name"]
     counts = stored.groupBy(*key).agg(
         F.expr("count_if(outcome = 'rejected') AS n_rejected"), F.expr("count_if(outcome = 'loaded') AS n_loaded")
     )
@@ -130,5 +123,4 @@ def line_accounts(version: Version) -> DataFrame:
         .withColumn("n_header", has_header.cast("bigint"))
         .join(counts, key, "left")
         .fillna(0)
-        .drop("load_no")
     )

@@ -6,12 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starcast.operators.keyed import without_keys
+from starcast.operators.keyed import attach, look_up
 from starcast.operators.reports import stack
+from starcast.scratch import materialize
 from starcast.session import concurrently
 from starcast.sources.csv_input import read_predictions
 from starcast.sources.dataset import JSON_TABLES, DatasetFolder, DatasetLayout
-from starcast.sources.deliveries import read_delivered_folders
+from starcast.sources.deliveries import FILE_KEY, read_delivered_folders, refuse_changed
 from starcast.sources.tables import Tables
 
 DATASET_TABLES = (*JSON_TABLES, "train_pairs", "score_pairs")
@@ -40,12 +41,22 @@ def convert_predictions(spark: SparkSession, prediction_file: str, tables_dir: s
 
 
 def receive_folders(spark: SparkSession, folders: Sequence[str], tables_dir: str) -> None:
-    """Append delivered folders to ``delivery_lines``, after all earlier lines. Known folder names are skipped."""
+    """Append delivered folders to ``delivery_lines``, after all earlier lines, and either whole or not at all.
+
+    Of a file that was received before, only the lines added since are taken. If its earlier lines have changed, the
+    job fails with ``ChangedDelivery``.
+    """
     tables = Tables(spark, tables_dir)
     if "delivery_lines" not in tables:
-        tables.create("delivery_lines", read_delivered_folders(spark, folders))
+        tables.add_delivered_lines(read_delivered_folders(spark, folders))
         return
-    earlier = tables["delivery_lines"]
+    earlier, checksum = tables["delivery_lines"], F.sum(F.xxhash64("raw_line").cast("decimal(38, 0)"))
     [last_line_no] = earlier.agg(F.max("line_no")).first()
     lines = read_delivered_folders(spark, folders, last_line_no or 0)
-    tables.append("delivery_lines", without_keys(lines, earlier.select("folder").distinct(), ["folder"]))
+    files = materialize(lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_no")))
+    known = look_up(earlier, files, FILE_KEY).groupBy(*FILE_KEY).agg(F.count("*").alias("n_known"), checksum.alias("was"))
+    lines = attach(lines, materialize(attach(files, known, FILE_KEY, {"n_known": 0})), FILE_KEY)
+    is_new = F.expr("line_no >= first_no + n_known")
+    refuse_changed(lines.where(~is_new).groupBy(*FILE_KEY, "was").agg(checksum.alias("now")).where("now <> was"))
+    if not lines.where(is_new).isEmpty():
+        tables.add_delivered_lines(lines.where(is_new))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from starcast.operators import activity, features, incremental, profiles
 from starcast.operators.features import Lookups
 from starcast.operators.incremental import PROFILE_HISTORY, as_undelivered
-from starcast.operators.keyed import without_keys
+from starcast.operators.keyed import attach, near_keys
 from starcast.plans.deliveries import QUARANTINE
 from starcast.schemas import (
     BUSINESS_FEATURES,
@@ -41,7 +41,11 @@ BUSINESS_PROFILES = StoredTable(
 PAIR_TOTALS = StoredTable("pair_totals", activity.PAIR_TOTALS, PAIR_KEY)
 LABEL_TOTALS = StoredTable("label_totals", activity.LABEL_TOTALS, activity.LABEL_KEY)
 FEATURE_TABLE = StoredTable("features", LINE | FEATURES | {"touched": "boolean"}, LINE_KEY)
-MERGED_FILES = StoredTable("merged_files", {"folder": "string", "file_name": "string"}, ("folder", "file_name"))
+MERGED_FILES = StoredTable(
+    "merged_files",
+    {"folder": "string", "file_name": "string", "n_lines": "bigint", "last_line_no": "bigint"},
+    deliveries.FILE_KEY,
+)
 
 # A merge folds judged lines into one table of a version, and returns the side-table rows that this changes.
 Merges = Sequence[Callable[[Version, DataFrame], DataFrame]]
@@ -57,7 +61,7 @@ def upsert_user_profiles(
             _pin_as_of(version, as_of)
             version.replace(USER_PROFILES, as_undelivered(features.user_lookup(raw, as_of)))
     with store.update() as version:
-        _merge_new_files(version, raw, [USER_FILE], [partial(_merge_users, as_of=as_of)])
+        _merge_new_lines(version, raw, [USER_FILE], [partial(_merge_users, as_of=as_of)])
     return version.read(USER_PROFILES).drop("line_no")
 
 
@@ -67,7 +71,7 @@ def upsert_business_profiles(spark: SparkSession, tables_dir: str, output_dir: s
     if not store.current().has(BUSINESS_PROFILES):
         store.replace(BUSINESS_PROFILES, as_undelivered(features.business_lookup(raw)))
     with store.update() as version:
-        _merge_new_files(version, raw, [BUSINESS_FILE], [_merge_businesses])
+        _merge_new_lines(version, raw, [BUSINESS_FILE], [_merge_businesses])
     return version.read(BUSINESS_PROFILES).drop("line_no")
 
 
@@ -77,7 +81,7 @@ def merge_pair_activity(spark: SparkSession, tables_dir: str, output_dir: str |
     if not store.current().has(PAIR_TOTALS):
         store.replace(PAIR_TOTALS, activity.pair_totals(raw["reviews"], raw["tips"]))
     with store.update() as version:
-        _merge_new_files(version, raw, [REVIEW_FILE, TIP_FILE], [_merge_pairs])
+        _merge_new_lines(version, raw, [REVIEW_FILE, TIP_FILE], [_merge_pairs])
     return activity.pair_features(version.read(PAIR_TOTALS))
 
 
@@ -90,7 +94,7 @@ def refresh_feature_table(
         _create_feature_table(store, raw, as_of)
     with store.update() as version:
         merges = [partial(_merge_users, as_of=as_of), _merge_businesses, _merge_photos, _merge_pairs]
-        changed = Lookups(*_merge_new_files(version, raw, deliveries.JSON_FILES, merges))
+        changed = Lookups(*_merge_new_lines(version, raw, deliveries.JSON_FILES, merges))
         touched = incremental.touched_features(version.read(FEATURE_TABLE), changed)
         version.upsert(FEATURE_TABLE, touched.withColumn("touched", F.lit(True)))
     return version.read(FEATURE_TABLE)
@@ -125,17 +129,23 @@ def _pin_as_of(version: Version, as_of: datetime.date) -> None:
         raise ValueError(f"The profiles in {version.root} are as of {pinned}, not {as_of}.")
 
 
-def _merge_new_files(version: Version, raw: Tables, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
-    """Apply the merges to the files that the store has not seen. Returns the rows that each merge changed.
+def _merge_new_lines(version: Version, raw: Tables, file_names: Sequence[str], merges: Merges) -> list[DataFrame]:
+    """Apply the merges to the lines that the store has not seen. Returns the rows that each merge changed.
 
-    The list of merged files is published with the tables, so no file is counted twice or parsed again.
+    Each file's line count and last line are published with the tables, so no line is counted twice or parsed again.
+    A file may grow. One whose earlier lines are no longer as many fails the job with ``ChangedDelivery``.
     """
-    lines = raw["delivery_lines"].where(F.col("file_name").isin(*file_names))
-    pending = without_keys(lines, version.read(MERGED_FILES), MERGED_FILES.key)
-    judged = deliveries.judge(pending, file_names)
+    delivered = raw["delivery_lines"].where(F.col("file_name").isin(*file_names))
+    lines = attach(delivered, version.read(MERGED_FILES), MERGED_FILES.key, {"n_lines": 0})
+    is_new = F.expr("last_line_no IS NULL OR line_no > last_line_no")
+    counts = [F.count("*").alias("n_now"), F.count_if(is_new).alias("n_new"), F.max("line_no").alias("last_line_no")]
+    files = materialize(lines.groupBy(*MERGED_FILES.key, "n_lines").agg(*counts))
+    deliveries.refuse_changed(files.where("n_lines + n_new <> n_now"))
+    grown = files.where("n_new > 0").withColumn("n_lines", F.col("n_now"))
+    judged = deliveries.judge(lines.where(is_new & near_keys(grown, "folder")), file_names)
     bookkeeping = [
         partial(version.upsert, QUARANTINE, deliveries.rejected(judged)),
-        partial(version.upsert, MERGED_FILES, pending.select(*MERGED_FILES.key).distinct()),
+        partial(version.upsert, MERGED_FILES, grown),
     ]
     written = concurrently(version.spark, [*[partial(merge, version, judged) for merge in merges], *bookkeeping])
     return written[: len(merges)]

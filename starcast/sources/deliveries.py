@@ -18,6 +18,7 @@ from starcast.schemas import BUSINESS_KEY, DELIVERY_LINE, LINE, PAIR, PAIR_KEY,
 from starcast.scratch import materialize
 from starcast.sources.dataset import (
     BUSINESS_FILE,
+    JSON_TABLES,
     PHOTO_FILE,
     REVIEW_FILE,
     SCORE_FILE,
@@ -25,9 +26,15 @@ from starcast.sources.dataset import (
     TRAIN_FILE,
     USER_FILE,
 )
+from starcast.sources.tables import Tables
 
 ORIGIN = LINE | {"folder": "string"}
 REJECTED_LINE = DELIVERY_LINE | {"reason": "string"}
+FILE_KEY = ("folder", "file_name")
+
+
+class ChangedDelivery(ValueError):
+    """Lines of a delivered file have changed since they were taken up. A file may only grow."""
 
 
 @dataclass(frozen=True)
@@ -69,6 +76,29 @@ CSV_FILES = (TRAIN_FILE, SCORE_FILE)
 ALL_FILES = JSON_FILES + CSV_FILES
 
 
+@dataclass(frozen=True)
+class WithDeliveries:
+    """The raw tables, followed by the accepted delivered records and training pairs. The scoring pairs stay."""
+
+    tables: Tables
+
+    record_order = "arrival"
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name == "score_pairs":
+            return self.tables[name]
+        file_name, schema = TRAIN_FILE if name == "train_pairs" else JSON_TABLES[name][0], schemas.TABLES[name]
+        delivered = scan(self.tables["delivery_lines"], file_name)
+        if file_name == BUSINESS_FILE:
+            delivered = delivered.withColumn("attributes", F.map_from_arrays("attribute_keys", "attribute_keys"))
+        as_raw = [F.col(column).cast(kind) for column, kind in schema.items() if column in delivered.columns]
+        parts = [self.tables[name], delivered.select(*as_raw)]
+        if "line_no" in schema:
+            arrivals = [F.struct(F.lit(wave).alias("wave"), "line_no") for wave in range(len(parts))]
+            parts = [rows.withColumn(self.record_order, arrival) for rows, arrival in zip(parts, arrivals)]
+        return parts[0].unionByName(parts[1], allowMissingColumns=True)
+
+
 def read_delivered_folders(spark: SparkSession, paths: Sequence[str], after_line_no: int = 0) -> DataFrame:
     """The lines of dataset folders on disk, numbered by folder path, file name and place in the file.
 
@@ -80,6 +110,13 @@ def read_delivered_folders(spark: SparkSession, paths: Sequence[str], after_line
     return number_in_file_order(lines, "line_no").withColumn("line_no", F.col("line_no") + after_line_no)
 
 
+def refuse_changed(files: DataFrame) -> None:
+    """Fail if there is any such file, since what was made of its earlier lines cannot be taken back."""
+    for changed in files.take(1):
+        name = f"{changed.folder}/{changed.file_name}"
+        raise ChangedDelivery(f"Earlier lines of {name} have changed. Deliver corrections in a new folder.")
+
+
 def judge(lines: DataFrame, file_names: Sequence[str] = ALL_FILES) -> DataFrame:
     """The data lines of the named files, with the ``reason`` to reject each, or null if it can be loaded.
 

@@ -7,16 +7,16 @@ earlier tables stay readable. Nothing is overwritten or removed. A store takes o
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import filesystem
-from starcast.operators.keyed import latest_per_key, without_keys
+from starcast.operators.keyed import latest_per_key, with_keys, without_keys
 from starcast.schemas import Schema, ddl
 from starcast.scratch import new_work_folder
 from starcast.session import empty_table
@@ -25,15 +25,21 @@ from starcast.session import empty_table
 # they have grown to this share of its size.
 MAX_UPSERTS = 8
 MAX_UPSERT_SHARE = 0.25
+# An appended table is kept within this many parts.
+MAX_APPENDS = 16
 
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table of a store. One with a key takes upserts, and one without takes appends."""
+    """A table of a store. One with a key takes upserts, and one without takes appends.
+
+    Upserting a row that fails the condition ``live`` deletes its key.
+    """
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
+    live: str = "true"
 
 
 @dataclass
@@ -55,28 +61,35 @@ class Version:
         if not parts:
             return empty_table(self.spark, table.schema)
         if not table.key or len(parts) == 1:
-            return self._scan(table, *parts)
+            return self._scan(table, *parts).where(table.live)
         changed = self._latest(table, parts[1:])
-        return without_keys(self._scan(table, parts[0]), changed, table.key).union(changed)
+        return without_keys(self._scan(table, parts[0]), changed, table.key).union(changed).where(table.live)
 
     def replace(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table. Like ``append`` and ``upsert``, returns them as stored."""
-        part = self._write(table, rows)
-        self.parts[table.name] = [part]
-        return self._scan(table, part)
+        self.parts[table.name] = []
+        return self._add(table, rows)
 
     def append(self, table: StoredTable, rows: DataFrame) -> DataFrame:
-        part = self._write(table, rows)
-        self.parts.setdefault(table.name, []).append(part)
-        return self._scan(table, part)
+        written = self._add(table, rows)
+        if len(self.parts[table.name]) > MAX_APPENDS:
+            self._merge_small_parts(table)
+        return written
 
     def upsert(self, table: StoredTable, rows: DataFrame) -> DataFrame:
         """Put ``rows``, one per key, in the place of the stored rows with their keys."""
-        written = self.append(table, rows)
+        written = self._add(table, rows)
         if len(self.parts[table.name]) > MAX_UPSERTS:
             self._compact(table)
         return written
 
+    def retract(self, table: StoredTable, values: DataFrame) -> None:
+        """Take the rows that match a row of ``values`` out of an appended table. Only their parts are written anew."""
+        parts = self.parts.get(table.name, [])
+        touched = [part for part in parts if not with_keys(self._scan(table, part), values, values.columns).isEmpty()]
+        if touched:
+            self._rewrite(table, touched, without_keys(self._scan(table, *touched), values, values.columns))
+
     def new_part(self, name: str) -> str:
         """An unused folder for this version to write to, relative to ``root``."""
         return f"{name}/{self.number:08d}-{uuid.uuid4().hex[:12]}"
@@ -88,18 +101,33 @@ class Version:
         return latest_per_key(reduce(DataFrame.union, ranked), table.key, "_rank").select(*table.schema)
 
     def _compact(self, table: StoredTable) -> None:
-        base, *upserts = parts = self.parts[table.name]
-        base_bytes, *upsert_bytes = [filesystem.bytes_and_files(self.spark, f"{self.root}/{part}")[0] for part in parts]
+        (base_bytes, *upsert_bytes), upserts = self._sizes(table), self.parts[table.name][1:]
         if sum(upsert_bytes) > MAX_UPSERT_SHARE * base_bytes:
-            self.replace(table, self.read(table))
+            self.replace(table, self.read(table).repartitionByRange(*table.key))
         else:
-            self.parts[table.name] = [base, self._write(table, self._latest(table, upserts))]
+            self._rewrite(table, upserts, self._latest(table, upserts))
 
-    def _write(self, table: StoredTable, rows: DataFrame) -> str:
-        part = self.new_part(table.name)
+    def _merge_small_parts(self, table: StoredTable) -> None:
+        """Merge the smallest parts up to the last that they outweigh, so a row is rewritten only as its part doubles."""
+        sizes, parts = zip(*sorted(zip(self._sizes(table), self.parts[table.name])))
+        last = max((place for place, size in enumerate(sizes) if size <= sum(sizes[:place])), default=1)
+        self._rewrite(table, parts[: last + 1], self._scan(table, *parts[: last + 1]).hint("rebalance"))
+
+    def _sizes(self, table: StoredTable) -> list[int]:
+        return [filesystem.bytes_and_files(self.spark, f"{self.root}/{part}")[0] for part in self.parts[table.name]]
+
+    def _rewrite(self, table: StoredTable, outdated: Sequence[str], rows: DataFrame) -> None:
+        self.parts[table.name] = [part for part in self.parts[table.name] if part not in outdated]
+        self._add(table, rows)
+
+    def _add(self, table: StoredTable, rows: DataFrame) -> DataFrame:
+        """Write a part, and list it unless it is empty. Its files are sorted by the key, so lookups can skip pages."""
+        part, written = self.new_part(table.name), Observation()
         typed = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items()])
-        typed.write.parquet(f"{self.root}/{part}")
-        return part
+        ordered = typed.sortWithinPartitions(*table.key) if table.key else typed
+        ordered.observe(written, F.count("*").alias("n_rows")).write.parquet(f"{self.root}/{part}")
+        self.parts.setdefault(table.name, []).extend([part] if written.get["n_rows"] else [])
+        return self._scan(table, part)
 
     def _scan(self, table: StoredTable, *parts: str) -> DataFrame:
         return self.spark.read.schema(ddl(table.schema)).parquet(*[f"{self.root}/{part}" for part in parts])

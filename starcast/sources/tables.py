@@ -1,6 +1,7 @@
 """The raw records as a folder of Parquet tables, each at ``<folder>/<name>.parquet``."""
 
 import re
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from starcast import filesystem
 from starcast.schemas import TABLES, ddl
 
 MAX_BYTES_PER_BATCH = 256 * 1024**3
+# The one table that grows, by a subfolder at a time.
+GROWING_TABLE = "delivery_lines"
 
 
 class SchemaMismatch(ValueError):
@@ -23,13 +26,14 @@ class Tables:
     record_order = "line_no"
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self.spark.read.schema(ddl(TABLES[name])).parquet(self._path(name))
+        reader = self.spark.read.schema(ddl(TABLES[name]))
+        return reader.parquet(self._path(name), recursiveFileLookup=name == GROWING_TABLE)
 
     def stream(self, name: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
         """The table as a stream of its files, present and future."""
         # A file stream refuses the path of a single file, but takes a pattern that matches only that path.
         folder = re.sub(r"([*?\[\]{}\\])", r"\\\1", self.folder)
-        reader = self.spark.readStream.schema(ddl(TABLES[name]))
+        reader = self.spark.readStream.schema(ddl(TABLES[name])).option("recursiveFileLookup", name == GROWING_TABLE)
         return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(f"{folder}/{{{name}.parquet}}")
 
     def __contains__(self, name: str) -> bool:
@@ -39,12 +43,16 @@ class Tables:
         """Write a new table. An existing one is an error."""
         rows.select(*TABLES[name]).write.parquet(self._path(name))
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        rows.select(*TABLES[name]).write.mode("append").parquet(self._path(name))
+    def add_delivered_lines(self, lines: DataFrame) -> None:
+        """Add all of the lines or none: they are written to a draft, which then becomes a subfolder of the table."""
+        table = self._path(GROWING_TABLE)
+        draft = filesystem.draft_folder_beside(self.spark, table)
+        lines.select(*TABLES[GROWING_TABLE]).write.mode("append").parquet(draft)
+        filesystem.publish_folder(self.spark, draft, f"{table}/added-{uuid.uuid4().hex}")
 
     def check_schema(self, name: str) -> None:
         """Fail unless the files hold the declared columns. A plain read takes a lacking one for nulls."""
-        found = dict(self.spark.read.parquet(self._path(name)).dtypes)
+        found = dict(self.spark.read.parquet(self._path(name), recursiveFileLookup=name == GROWING_TABLE).dtypes)
         problems = [
             f"{column} is {found.get(column, 'missing')}, expected {expected}"
             for column, expected in TABLES[name].items()

@@ -5,7 +5,7 @@ import random
 
 import pytest
 
-from starcast.plans.deliveries import REJECTS, TYPED_TABLES, line_accounts, load_folders, loaded_rows
+from starcast.plans.deliveries import REJECTS, TYPED_TABLES, line_accounts, load_folders
 from starcast.sources import deliveries
 from starcast.sources.store import Store
 from starcast.sources.tables import Tables
@@ -108,10 +108,10 @@ def test_loading_a_folder_again_replaces_it_alone(spark, tmp_path, delivered):
     for _ in range(2):
         load_folders(store, delivered(lines("f", "user.json", '{"user_id":"new"}')))
     version = store.current()
-    users = loaded_rows(version, TYPED_TABLES["user.json"])
+    users = version.read(TYPED_TABLES["user.json"])
     assert_same_rows(users.select("folder", "user_id"), [("f", "new"), ("g", "other")])
-    assert loaded_rows(version, TYPED_TABLES["score.csv"]).isEmpty()
-    assert tuples(loaded_rows(version, REJECTS).select("folder", "reason")) == [("g", "blank")]
+    assert version.read(TYPED_TABLES["score.csv"]).isEmpty()
+    assert tuples(version.read(REJECTS).select("folder", "reason")) == [("g", "blank")]
     accounts = line_accounts(version).where("n_lines + n_loaded + n_rejected > 0")
     assert_same_rows(accounts, [("f", "user.json", 1, 0, 0, 1), ("g", "user.json", 2, 0, 1, 1)])
 

@@ -2,9 +2,10 @@ from types import SimpleNamespace
 
 import pytest
 
-from starcast import scratch
+from starcast import filesystem, scratch
+from starcast.operators.keyed import MAX_LISTED_KEYS, look_up
 from starcast.session import literal_table
-from starcast.sources.store import MAX_UPSERTS, Store, StoredTable
+from starcast.sources.store import MAX_APPENDS, MAX_UPSERTS, Store, StoredTable
 from tests.compare import assert_same_rows
 
 SCHEMA = {"name": "string", "value": "bigint"}
@@ -32,6 +33,39 @@ def test_upserts_replace_whole_rows_and_rewrite_only_a_small_table(spark, store,
     assert (first_part not in store.current().parts["keyed"]) == is_rewritten
 
 
+def test_fifty_appends_keep_the_manifest_short_and_the_large_part_as_it_is(spark, store):
+    def numbers(*span):
+        return spark.range(*span, numPartitions=1).selectExpr("string(id) AS name", "id AS value")
+
+    store.replace(LOG, numbers(-100_000, 0))
+    [large_part] = store.current().parts["log"]
+    for number in range(50):
+        with store.update() as version:
+            version.append(LOG, numbers(number, number + 1))
+        assert large_part in version.parts["log"] and len(version.parts["log"]) <= MAX_APPENDS
+    with store.update() as unchanged:
+        unchanged.append(LOG, numbers(0, 0))
+    assert unchanged.parts == version.parts
+    assert_same_rows(store.read(LOG).where("value >= -1"), numbers(-1, 50))
+
+
+@pytest.mark.parametrize(("n_keys", "pushed"), [(3, "In(value"), (MAX_LISTED_KEYS + 1, "GreaterThanOrEqual(value")])
+def test_a_lookup_hands_its_keys_to_the_scan(spark, n_keys, pushed):
+    stored = scratch.materialize(spark.range(2000).selectExpr("nullif(id, 0) AS value"))
+    wanted = spark.range(n_keys).selectExpr("nullif(3 * id, 3) AS value")
+    found = look_up(stored, wanted, ["value"])
+    assert_same_rows(found, wanted.where("NOT value <=> 0"))
+    assert pushed in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scratch_tables_go_when_they_are_released(spark):
+    with scratch.Scratch() as tables:
+        first, second = [tables.materialize(spark.range(3)).inputFiles()[0] for _ in range(2)]
+        tables.release(keep_latest=1)
+        assert not filesystem.exists(spark, first) and filesystem.exists(spark, second)
+    assert not filesystem.exists(spark, second)
+
+
 def test_a_stopped_update_changes_nothing(spark, store):
     store.replace(KEYED, literal_table(spark, [("a", 1)], SCHEMA))
     with pytest.raises(InterruptedError), store.update() as version:

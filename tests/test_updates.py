@@ -7,6 +7,7 @@ import pytest
 from starcast.plans import updates, updates_sql
 from starcast.plans.deliveries import QUARANTINE
 from starcast.plans.deliveries_sql import QUARANTINE_BAD_LINES
+from starcast.sources.deliveries import ChangedDelivery
 from starcast.sources.store import Store
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.made_up import awkward_rows, lines, pairs, write_tables
@@ -58,6 +59,18 @@ def test_a_refresh_writes_only_the_touched_rows(spark, tmp_path):
     assert spark.read.parquet(f"{store.root}/{store.current().parts['features'][-1]}").count() == 2
 
 
+def test_a_file_that_grew_is_merged_and_one_that_shrank_is_refused(spark, tmp_path):
+    def merge(run: str, *likes: int):
+        tips = [f'{{"user_id":"u","business_id":"b","likes":{count}}}' for count in likes]
+        tables_dir = write_tables(tmp_path / run, delivery_lines=lines("f", "tip.json", *tips))
+        return tuples(updates.merge_pair_activity(spark, tables_dir, str(tmp_path / "store")).select("likes", "upvotes"))
+
+    assert merge("first", 1) == [(1, 1)]
+    assert merge("grown", 1, 10) == merge("again", 1, 10) == [(11, 2)]
+    with pytest.raises(ChangedDelivery, match="f/tip.json"):
+        merge("shrunk", 1)
+
+
 def test_a_store_keeps_one_day_for_account_ages(spark, tmp_path, empty_tables):
     updates.upsert_user_profiles(spark, empty_tables, str(tmp_path))
     with pytest.raises(ValueError, match="as of 2020-01-01, not 2021-01-01"):

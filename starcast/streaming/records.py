@@ -31,8 +31,7 @@ USER_PROFILES = StoredTable("user_profiles", {"user_id": "string"} | LINE | USER
 PAIR_ACTIVITY = StoredTable("pair_activity", PAIR | {"n_reviews": "bigint"} | REVIEW_FEATURES | TIP_FEATURES, PAIR_KEY)
 LABEL_TOTALS = StoredTable("label_totals", activity.LABEL_TOTALS, activity.LABEL_KEY)
 PHOTO_STATS = StoredTable("photo_stats", {"business_id": "string"} | PHOTO_FEATURES, BUSINESS_KEY)
-# The text is most of a review and is never read, not even for the quarantine.
-UNDATED_REVIEWS = StoredTable("undated_reviews", {name: kind for name, kind in REVIEW.items() if name != "text"})
+UNDATED_REVIEWS = StoredTable("undated_reviews", REVIEW)
 MONTH_TOTALS = StoredTable(
     "month_totals", _MONTH | {"n_reviews": "bigint", "sum_stars": "double", "n_stars": "bigint"}, tuple(_MONTH)
 )
@@ -68,8 +67,8 @@ def start_monthly_stars(reviews: DataFrame, store: Store, interval: str | None =
     """Count every review once in the month of its date, however late or often it comes."""
 
     def apply(version: Version, batch: DataFrame) -> None:
-        month_start, stars = F.trunc(readable_date(F.col("date")), "month"), finite(F.col("stars"))
-        with read_once(batch.withColumn("month_start", month_start)) as new:
+        stars = finite(F.col("stars"))
+        with read_once(batch) as new:
             version.append(UNDATED_REVIEWS, new.where(F.isnull("month_start")))
             totals = (
                 new.where(F.isnotnull("month_start"))
@@ -78,7 +77,10 @@ def start_monthly_stars(reviews: DataFrame, store: Store, interval: str | None =
             )
             version.upsert(MONTH_TOTALS, grown_totals(version.read(MONTH_TOTALS), totals, MONTH_TOTALS.key))
 
-    return start_updating(store, _first_arrivals(reviews.select(*UNDATED_REVIEWS.schema)), apply, interval)
+    dated = reviews.withColumn("month_start", F.trunc(readable_date(F.col("date")), "month"))
+    # The text is most of a review, and only the quarantine needs it.
+    slim = dated.withColumn("text", F.when(F.isnull("month_start"), F.col("text")))
+    return start_updating(store, _first_arrivals(slim), apply, interval)
 
 
 def stream_user_profiles(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -109,16 +111,11 @@ def stream_business_monthly_stars(spark: SparkSession, tables_dir: str, output_d
     return store.read(MONTH_TOTALS).selectExpr(*_MONTH, "n_reviews", "try_divide(sum_stars, n_stars) AS mean_stars")
 
 
-def _first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, in the batch in which it first comes. There is no watermark to lose late ones.
+def _first_arrivals(reviews: DataFrame) -> DataFrame:
+    """Each ``review_id`` once, in the batch in which it first comes. There is no watermark to lose late ones.
 
-    ``dropDuplicates`` would send all copies of a row to one task, whereas an aggregate merges them in every task
-    first. On a stream, ``current_timestamp`` is the batch's time, which Spark keeps when it replays the batch.
+    The state holds ids alone. The copies of a review are first thinned to one per input split, so that a review
+    that was resent without end cannot fill one task.
     """
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    thinned = reviews.withColumn("_split", F.spark_partition_id()).dropDuplicates(["review_id", "_split"])
+    return thinned.dropDuplicates(["review_id"]).drop("_split")

@@ -1,7 +1,5 @@
 """Streams that follow scoring pairs from their arrival to their features, predictions and errors."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,18 +8,19 @@ from starcast.functions.metrics import BUCKETS
 from starcast.operators.boosting import TreeSettings
 from starcast.operators.evaluation import counted, with_errors
 from starcast.operators.features import Lookups, attach_features, typed_pairs
+from starcast.operators.keyed import look_up
 from starcast.operators.model import QUICK, RatingModel
 from starcast.operators.reports import fixed_report
 from starcast.plans.models import saved_model
 from starcast.schemas import FEATURES, LINE, LINE_KEY, PREDICTION
-from starcast.session import concurrently
 from starcast.sources.store import Store, StoredTable, Version
 from starcast.sources.tables import Tables
-from starcast.streaming.sink import start_updating
+from starcast.streaming.sink import read_once, start_updating
 
 PAIR_FEATURES = StoredTable("features", LINE | FEATURES)
 PREDICTIONS = StoredTable("predictions", LINE | PREDICTION)
-WAITING_LINES = StoredTable("waiting_lines", LINE | {"rating": "double", "prediction": "double"}, LINE_KEY)
+_HALF = LINE | {"rating": "double", "prediction": "double"}
+WAITING_LINES = StoredTable("waiting_lines", _HALF | {"n_halves": "int"}, LINE_KEY, live="n_halves = 1")
 ERROR_REPORT = StoredTable(
     "error_report",
     {"bucket": "int", "n_rows": "bigint", "squared_error": "double", "overall_rmse": "double"},
@@ -57,17 +56,18 @@ def start_error_report(
     """Match the two streams by ``line_no``, whichever side comes first and by however long.
 
     A stream-stream join without a watermark would remember every line for good. Here a line is kept only
-    until its other half comes, and is then folded into five running totals.
+    until its other half comes, and is then folded into five running totals. A batch looks up and writes
+    its own lines, and leaves the rest of the backlog alone.
     """
 
     def apply(version: Version, batch: DataFrame) -> None:
         both_halves = [F.count("*").alias("n_halves"), *[F.max(name).alias(name) for name in ("rating", "prediction")]]
-        lines = batch.unionByName(version.read(WAITING_LINES)).groupBy("line_no").agg(*both_halves)
-        report = _report_with(version.read(ERROR_REPORT), counted(with_errors(lines)))
-        writes = [(WAITING_LINES, lines.where("n_halves = 1")), (ERROR_REPORT, report)]
-        concurrently(version.spark, [partial(version.replace, *write) for write in writes])
+        with read_once(batch):
+            waiting = look_up(version.read(WAITING_LINES), batch, LINE_KEY).select(*_HALF)
+            lines = version.upsert(WAITING_LINES, batch.union(waiting).groupBy("line_no").agg(*both_halves))
+        version.replace(ERROR_REPORT, _report_with(version.read(ERROR_REPORT), counted(with_errors(lines))))
 
-    halves = typed_pairs(labels).unionByName(predictions, allowMissingColumns=True).select(*WAITING_LINES.schema)
+    halves = typed_pairs(labels).unionByName(predictions, allowMissingColumns=True).select(*_HALF)
     return start_updating(store, halves, apply, interval)
 
 
@@ -84,9 +84,9 @@ def stream_score_pairs(
 ) -> DataFrame:
     """Predict scoring pairs as they arrive. The model is saved first, and a resumed stream loads the same."""
     raw, store = Tables(spark, tables_dir), Store.at(spark, output_dir, "model")
-    lookups = Lookups.derive(raw).materialized()
-    model = saved_model(store, raw, lookups, settings)
-    start_scoring(raw.stream("score_pairs"), lookups, model, store).awaitTermination()
+    saved = saved_model(store, raw, settings)
+    lookups = saved.recipe.lookups(raw).materialized()
+    start_scoring(raw.stream("score_pairs"), lookups, saved.model, store).awaitTermination()
     return store.read(PREDICTIONS)
 
 

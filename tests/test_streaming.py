@@ -76,7 +76,8 @@ def test_a_resumed_scoring_stream_keeps_its_model(spark, awkward_tables, run_wit
 
 def test_a_running_stream_corrects_months_and_quarantines_undated_reviews(spark, tmp_path):
     def review(review_id, date, stars):
-        return {"review_id": review_id, "user_id": "u", "business_id": "b", "date": date, "stars": stars}
+        ids = {"review_id": review_id, "user_id": "u", "business_id": "b"}
+        return ids | {"date": date, "stars": stars, "text": f"about {review_id}"}
 
     def months():
         query.processAllAvailable()
@@ -91,10 +92,10 @@ def test_a_running_stream_corrects_months_and_quarantines_undated_reviews(spark,
         assert_same_rows(months(), [(1, 2, 8.0), (6, 1, 1.0)])
     finally:
         query.stop()
-    assert tuples(store.read(records.UNDATED_REVIEWS).select("review_id", "date")) == [("r3", "soon")]
+    assert tuples(store.read(records.UNDATED_REVIEWS)) == [("r3", "u", "b", 2.0, None, None, None, "soon", "about r3")]
 
 
-def test_only_unmatched_lines_stay_in_waiting(spark, tmp_path):
+def test_only_unmatched_lines_wait_and_a_batch_writes_only_its_own(spark, tmp_path):
     labels = pairs(("u", "b", "5"), ("u", "b", None), ("u", "b", "1"))
     tables_dir = write_tables(tmp_path / "tables", score_pairs=labels)
     store = Store(spark, str(tmp_path / "store"))
@@ -103,4 +104,7 @@ def test_only_unmatched_lines_stay_in_waiting(spark, tmp_path):
     write_part(tables_dir, "outside_scores", late, part=1)
     report = scoring.stream_error_report(spark, tables_dir, store.root)
     assert_same_rows(report, [(bucket, int(bucket == 2), 2.0) for bucket in range(5)])
-    assert_same_rows(store.read(scoring.WAITING_LINES), [(3, 1.0, None), (9, None, 3.0)])
+    assert_same_rows(store.read(scoring.WAITING_LINES).drop("n_halves"), [(3, 1.0, None), (9, None, 3.0)])
+    first_part, second_part = store.current().parts["waiting_lines"]
+    assert first_part.startswith("waiting_lines/00000001")
+    assert_same_rows(spark.read.parquet(f"{store.root}/{second_part}").select("line_no"), [(1,), (2,), (9,)])

@@ -13,6 +13,7 @@ from starcast.operators.boosting import TreeSettings
 from starcast.operators.features import NEUTRAL_STARS, ColdStart
 from starcast.operators.model import QUICK, TUNED
 from starcast.operators.profiles import DEFAULT_AS_OF
+from starcast.operators.reports import figures
 from starcast.plans import files, intake
 from starcast.scratch import materialize
 from starcast.session import build_session
@@ -43,6 +44,7 @@ def predict(args: argparse.Namespace) -> None:
         options=_feature_options(args),
         settings=_tree_settings(spark, args),
         single_file=args.single_file,
+        model_dir=args.save_model,
     )
     run.report.show(truncate=False)
 
@@ -82,10 +84,19 @@ def receive(args: argparse.Namespace) -> None:
 
 def run(args: argparse.Namespace) -> None:
     """Run one of the jobs on a folder of Parquet tables."""
-    job = table_jobs()[args.job]
-    if args.store and "output_dir" not in inspect.signature(job).parameters:
-        raise SystemExit(f"{args.job} keeps no store. To write its rows, use --result.")
-    result = job(build_session(), args.tables_dir, **({"output_dir": args.store} if args.store else {}))
+    spark, job = build_session(), table_jobs()[args.job]
+    accepted, options = inspect.signature(job).parameters, {}
+    if args.store:
+        if "output_dir" not in accepted:
+            raise SystemExit(f"{args.job} keeps no store. To write its rows, use --result.")
+        options["output_dir"] = args.store
+    if args.settings:
+        if "settings" not in accepted:
+            raise SystemExit(f"{args.job} takes no tree settings.")
+        options["settings"] = _tree_settings(spark, args)
+    result = job(spark, args.tables_dir, **options)
+    for name, value in figures(result).items():
+        print(f"{name}: {value}")
     if args.result:
         result.write.parquet(args.result)
     else:
@@ -100,7 +111,8 @@ def jobs(args: argparse.Namespace) -> None:
 
 def _feature_options(args: argparse.Namespace) -> files.FeatureOptions:
     layout = DatasetLayout(args.train_file, args.signup_field)
-    return files.FeatureOptions(layout, args.as_of, ColdStart(*args.cold_start))
+    cold_start = None if args.mean_cold_start else ColdStart(*args.cold_start)
+    return files.FeatureOptions(layout, args.as_of, cold_start, args.with_state)
 
 
 def _tree_settings(spark: SparkSession, args: argparse.Namespace) -> TreeSettings:
@@ -123,8 +135,11 @@ def _parser() -> argparse.ArgumentParser:
         metavar=("USER", "BUSINESS"),
         help="stars of an unknown user and of an unknown business",
     )
+    reading.add_argument("--mean-cold-start", action="store_true", help="take those stars from the dataset's means")
+    reading.add_argument("--with-state", action="store_true", help="make the business's state a model input")
+    settings_help = "tuned, quick, or the store of tune_hyperparameters"
     training = argparse.ArgumentParser(add_help=False)
-    training.add_argument("--settings", default="tuned", help="tuned, quick, or the store of tune_hyperparameters")
+    training.add_argument("--settings", default="tuned", help=settings_help)
     training.add_argument("--single-file", action="store_true", help="write one file instead of a folder of parts")
 
     parser = argparse.ArgumentParser(prog="starcast", description="Predict the stars a user would give a business.")
@@ -143,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument(path)
         return added
 
-    add(predict, "dataset_dir", "scoring_file", "output_path", parents=[reading, training])
+    predicting = add(predict, "dataset_dir", "scoring_file", "output_path", parents=[reading, training])
+    predicting.add_argument("--save-model", metavar="STORE", help="store in which the scoring jobs find the model")
     add(features, "dataset_dir", "scoring_file", "output_dir", parents=[reading])
     add(train, "train_features", "score_features", "output_path", parents=[training])
     add(evaluate, "label_file", "prediction_file")
@@ -155,5 +171,6 @@ def _parser() -> argparse.ArgumentParser:
     running.add_argument("job", choices=table_jobs(), metavar="job")
     running.add_argument("tables_dir")
     running.add_argument("--store", help="folder in which the job keeps its tables or model between runs")
+    running.add_argument("--settings", help=f"for a job that trains: {settings_help}")
     running.add_argument("--result", help="new folder for all result rows as Parquet, instead of printing the first")
     return parser

@@ -17,7 +17,7 @@ from starcast.functions.values import sql_number
 from starcast.operators.features import NEUTRAL_STARS, rated
 from starcast.operators.keyed import attach
 from starcast.schemas import BUSINESS_KEY, PAIR_KEY, USER_KEY
-from starcast.scratch import materialize, materialize_and_measure
+from starcast.scratch import Scratch, materialize, materialize_and_measure
 from starcast.session import task_count
 
 PENALTY = 5.0
@@ -108,14 +108,15 @@ def _solve_for_businesses(by_user: DataFrame, by_business: DataFrame, penalty: f
         F.expr("sum(excess - share * user_excess) AS residual"),
         *[F.lit(0.0).alias(name) for name in ("business_offset", "direction", "direction_image")],
     )
-    last_norm, step = float("inf"), 1.0
+    last_norm, step, passes = float("inf"), 1.0, Scratch()
     for _ in range(MAX_PASSES):
-        state, sums = materialize_and_measure(
+        state, sums = passes.materialize_and_measure(
             _with_image(state.withColumn("guess", F.expr("residual / diagonal")), by_user, by_business),
             norm=F.expr("sum(residual * guess)"),
             curvature=F.expr("sum(image * guess)"),
             worst=F.expr("coalesce(max(abs(residual)), 0)"),
         )
+        passes.release(keep_latest=1)
         if sums["worst"] / penalty <= tolerance:
             return state.select("business_id", "business_offset")
         carry = sums["norm"] / last_norm

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from starcast import filesystem
 from starcast.llm.cuckoo import CuckooFilter
 from starcast.llm.skew import part_of, with_group_totals
-from starcast.llm.tasks import map_texts, ship_package
+from starcast.llm.tasks import map_texts, prepare_workers
 from starcast.scratch import materialize
 from starcast.session import empty_table, shuffle_partitions
 
@@ -119,7 +119,7 @@ class DigestIndex:
 
     def _with_buckets(self, rows: DataFrame, visit, result: dict[str, str], stored=tuple(_BUCKET)[1:]) -> DataFrame:
         """Call ``visit`` with each bucket's number, its ``stored`` columns and the rows whose keys belong to it."""
-        ship_package(rows.sparkSession)
+        prepare_workers(rows.sparkSession)
         visitors = rows.withColumn("bucket", part_of(self.n_buckets, "key")).groupBy("bucket")
         buckets = self.buckets.select("bucket", *stored).groupBy("bucket")
         return buckets.cogroup(visitors).applyInArrow(visit, ", ".join(map(" ".join, result.items())))

@@ -12,7 +12,7 @@ from starcast.llm.arrays import MEGABYTE, ROW_OVERHEAD, offsets_of, reduce_piece
 from starcast.llm.html_blocks import Block, Claim, read_blocks
 from starcast.llm.skew import part_of
 from starcast.llm.suffix_array import sharing_pages
-from starcast.llm.tasks import ship_package
+from starcast.llm.tasks import prepare_workers
 from starcast.scratch import materialize
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
@@ -60,7 +60,7 @@ def extract_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSett
         texts = main_texts(texts_of(rows["html"]).to_pylist(), settings)
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     return grouped.groupBy("host", "group").applyInArrow(extract, "page_id long, url string, text string")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, ranges, whole
 from starcast.llm.skew import every_part, part_of
-from starcast.llm.tasks import ship_package
+from starcast.llm.tasks import prepare_workers
 
 HASH_BITS = 32
 ROWS_AT_ONCE = 1024
@@ -114,7 +114,7 @@ def nearest_neighbours(
                 found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
-    ship_package(spark)
+    prepare_workers(spark)
     tile = ["shard", "block", "length"]
     shards = indexed.select("*", part_of(n_shards, "vec_id").alias("shard"), every_part(n_blocks).alias("block"))
     blocks = asked.select("*", every_part(n_shards).alias("shard"), part_of(n_blocks, "vec_id").alias("block"))

@@ -23,7 +23,7 @@ MAX_TASKS = 200_000
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
+def prepare_workers(spark: SparkSession) -> None:
     """Make this library importable on the executors, through the shared folder, once per application."""
     context = spark.sparkContext
     if context in _supplied_contexts:
@@ -46,7 +46,7 @@ def text_function(
 
     ``compute`` is broadcast with the model that it is bound to, whose size must not depend on the corpus.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     shared = spark.sparkContext.broadcast(compute)
 
     def apply(column: pa.Array) -> pa.Array:
@@ -60,7 +60,7 @@ def map_texts(
     rows: DataFrame, compute: Callable[[pa.StringArray], dict[str, pa.Array]], added: str, slice_bytes: int = MEGABYTE
 ) -> DataFrame:
     """Replace ``text`` by the columns ``added``. Unlike a column function, this hands on each slice when it is done."""
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     shared = rows.sparkSession.sparkContext.broadcast(compute)
     carried = rows.drop("text").schema
     names = carried.names
@@ -77,7 +77,7 @@ def map_texts(
 def map_batches(
     rows: DataFrame, apply: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(apply, schema)
 
 

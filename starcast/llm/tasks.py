@@ -17,14 +17,19 @@ from starcast.llm.arrays import MEGABYTE, runs, text_slices, texts_of, whole
 from starcast.scratch import new_scratch_folder
 
 SUM_PARTS = 256
-# What a shuffle can bear. Beyond it, each task takes several groups in turn.
-MAX_TASKS = 200_000
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 * MEGABYTE
 
 _supplied_contexts: weakref.WeakSet = weakref.WeakSet()
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Make this library importable on the executors, through the shared folder, once per application."""
+    """Make this library importable on the executors, through the shared folder, once per application.
+
+    A batch of texts is held several times over on its way to a worker, so it is also limited to ``BATCH_BYTES``,
+    unless the session has a limit of its own.
+    """
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, BATCH_BYTES)
     context = spark.sparkContext
     if context in _supplied_contexts:
         return

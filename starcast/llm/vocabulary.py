@@ -45,6 +45,8 @@ class Vocabulary:
         """The ids of each text. Each distinct pre-token of the slice is merged once."""
         pretokens = self.splitter.split(texts)
         ids = self.encode_pretokens(pretokens.distinct).take(pretokens.places)
+        # Arrow would otherwise keep its hash tables and outgrown buffers, several times the texts' size.
+        pa.default_memory_pool().release_unused()
         return pa.ListArray.from_arrays(ids.offsets.take(pretokens.offsets), ids.values)
 
     def encode_pretokens(self, pretokens: pa.BinaryArray) -> pa.ListArray:

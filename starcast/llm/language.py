@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import (
@@ -73,7 +73,8 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, max_rows_per
     """Learn ``lang`` from ``text``, ignoring rows in which it is null or the text has no letter.
 
     Document frequencies are counted over all these rows. Each language is clustered in a task of its own, on a
-    sample of at most ``max_rows_per_language`` distinct texts, chosen by their hashes.
+    sample of at most ``max_rows_per_language`` distinct texts: their hashes fall into that many lots, and each
+    lot's least is taken. Lots are reduced apart, so no task sees a whole language.
     """
     labelled = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
     totals = sum_over_texts(labelled, _document_frequencies, N_FEATURES + 1, SLICE_BYTES)
@@ -84,15 +85,13 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, max_rows_per
         yield pa.record_batch({"lang": [key[0].as_py()], "centroids": [centroids.ravel()], "closeness": [closeness]})
 
     drawn = labelled.withColumn("draw", F.xxhash64("text"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    ranked = drawn.select("lang", "draw").distinct().withColumn("place", place)
+    lots = drawn.groupBy("lang", F.pmod("draw", F.lit(max_rows_per_language)).alias("lot"))
     with Scratch() as scratch:
-        chosen, measured = scratch.materialize_and_measure(
-            ranked.where(F.col("place") <= max_rows_per_language), n_languages=F.count_if(F.col("place") == 1)
-        )
-        if measured["n_languages"] > MAX_LANGUAGES:
-            raise ValueError(f"lang has {measured['n_languages']} values, and at most {MAX_LANGUAGES} are supported.")
-        if not measured["n_languages"]:
+        chosen = scratch.materialize(lots.agg(F.min("draw").alias("draw")).drop("lot"))
+        n_languages = chosen.select("lang").distinct().count()
+        if n_languages > MAX_LANGUAGES:
+            raise ValueError(f"lang has {n_languages} values, and at most {MAX_LANGUAGES} are supported.")
+        if not n_languages:
             return LanguageModel(idf, np.zeros((N_FEATURES, 1), np.float32), np.array([UNDETERMINED]), np.zeros(1))
         sample = drawn.join(F.broadcast(chosen), ["lang", "draw"], "left_semi").dropDuplicates(["lang", "draw"])
         fitted = sample.groupBy("lang").applyInArrow(cluster, "lang string, centroids array<float>, closeness double")

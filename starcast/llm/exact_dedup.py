@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 
 from starcast import filesystem
 from starcast.llm.cuckoo import CuckooFilter
-from starcast.llm.skew import part_of, with_group_totals
+from starcast.llm.skew import id_list, part_of, with_group_totals
 from starcast.llm.tasks import map_texts, prepare_workers
-from starcast.scratch import materialize
+from starcast.scratch import Scratch, materialize
 from starcast.session import empty_table, shuffle_partitions
 
 KEYS_PER_BUCKET = 250_000
@@ -98,10 +98,11 @@ class DigestIndex:
     def groups(self) -> DataFrame:
         """Per live row: ``doc_id``, the largest id with its text as ``keep_id``, the ``group_size`` in rows,
         whether it is ``kept``, and ``text_sha256``. The rows of a repeated document each count, and agree."""
-        hits, place = self.buckets.select(F.inline("hits")), ["key", "salt"]
-        alone = self.members.join(hits, place, "left_anti")
+        place = F.xxhash64("key", "salt")
+        hits = id_list(self.buckets.select(F.inline("hits")).select(place.alias("hit")), Scratch())
+        alone = self.members.join(hits, place == F.col("hit"), "left_anti")
         verified = with_group_totals(
-            materialize(self.contents.join(hits, place, "left_semi")),
+            materialize(self.contents.join(hits, place == F.col("hit"), "left_semi")),
             ["key", "content"],
             "salt",
             keep_id=(F.max, F.col("doc_id")),

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from starcast.llm.arrays import MEGABYTE, bytes_of, cut_bytes, offsets_of, ranges, text_slices, texts_of
 from starcast.llm.components import Comparison, connected_components, link_within_groups
 from starcast.llm.darts import shingle_counts, signatures
-from starcast.llm.skew import join_groups
+from starcast.llm.skew import id_list, join_groups
 from starcast.llm.tasks import map_texts
 from starcast.scratch import Scratch, materialize
 
@@ -119,9 +119,11 @@ def _classes(
 ) -> DataFrame:
     """The components of the true near duplicates, each of which lies inside one cluster."""
     weight = F.greatest(F.octet_length("text"), F.lit(similarity.block_bytes // similarity.block_rows))
-    clustered = clusters.join(distinct, "node").join(texts.withColumnRenamed("doc_id", "node"), "node")
-    members = clustered.select(F.col("root").alias("group"), "node", "signature", "text", weight.alias("weight"))
     with Scratch() as scratch:
+        wanted = id_list(clusters.select("node"), scratch)
+        picked = texts.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
+        clustered = clusters.join(distinct, "node").join(picked, "node")
+        members = clustered.select(F.col("root").alias("group"), "node", "signature", "text", weight.alias("weight"))
         compare = similarity.compare_texts
         return connected_components(
             link_within_groups(scratch.materialize(members), compare, similarity.block_bytes, scratch), results

@@ -5,7 +5,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.skew import every_part, join_groups, part_of
@@ -33,43 +33,51 @@ def link_within_groups(
         F.min_by("node", F.xxhash64("node")).alias("pivot"),
     )
     heavy, measured = scratch.materialize_and_measure(sizes.where("n_blocks > 1"), n_groups=F.count("*"))
-    light = members.join(heavy, "group", "left_anti") if measured["n_groups"] else members
-    links = _link_blocks(light.withColumns({"block": F.col("group"), "root": F.col("node")}), compare)
-    if measured["n_groups"]:
-        links = links.unionByName(_link_heavy_groups(members, heavy, compare, block_weight, scratch))
-    return links.select("node", "root")
+    blocks = members.withColumns({"block": F.col("group"), "root": F.col("node")})
+    if not measured["n_groups"]:
+        return _link_blocks(blocks, compare).drop("block")
+    first, tiles = _cut_heavy_groups(members, heavy, compare, block_weight, scratch)
+    blocks = blocks.join(heavy, "group", "left_anti").unionByName(tiles.select(blocks.columns))
+    return first.unionByName(_link_blocks(blocks, compare)).drop("block")
 
 
 def connected_components(links: DataFrame, scratch: Scratch) -> DataFrame:
-    """Each linked ``node`` with the least node of its component as ``root``, by alternating large-star and
-    small-star steps (Kiveris et al., 2014). The rounds grow with the logarithm of a component's size."""
-    with Scratch() as rounds:
-        edges = rounds.materialize(_downward(links, "node", "root"))
+    """Each linked ``node`` with the least node of its component as ``root``.
+
+    In each pass a node takes its least neighbour as its parent. The link to the parent jumps to the grandparent,
+    and every other link moves to the parents of its ends, until only stars are left (after Liu and Tarjan, 2019).
+    The links never grow in number, and even a long chain needs only about the logarithm of its length in passes.
+    """
+    with Scratch() as passes:
+        edges = passes.materialize(_downward(links, "node", "root").distinct())
         while True:
-            both_ways = edges.union(edges.select("root", "node"))
-            nodes, measured = rounds.materialize_and_measure(
-                _least_neighbours(both_ways), unsettled=F.count_if(F.expr("least < node AND degree > 1"))
+            nodes, measured = passes.materialize_and_measure(
+                _neighbourhoods(edges), unsettled=F.count_if(F.expr("parent < node AND parent < greatest"))
             )
             if not measured["unsettled"]:
-                return scratch.materialize(nodes.select("node", F.col("least").alias("root")))
-            upward = join_groups(edges.select("root", "node").toDF("node", "larger"), nodes, "node", "degree")
-            edges = rounds.materialize(_downward(upward, "larger", "least"))
-            lowered = join_groups(edges, rounds.materialize(_least_neighbours(edges)), "node", "degree")
-            ends = lowered.select(F.explode(F.array("node", "root")).alias("end"), "least")
-            edges = rounds.materialize(_downward(ends, "end", "least"))
-            rounds.release(keep_latest=1)
+                return scratch.materialize(nodes.select("node", F.col("parent").alias("root")))
+            for end in ("node", "root"):
+                parents = nodes.select("node", "parent", "degree").toDF(end, f"{end}_parent", "degree")
+                edges = join_groups(edges, parents, end, "degree").drop("degree")
+            upper = F.when(F.col("root") == F.col("node_parent"), F.col("node")).otherwise(F.col("node_parent"))
+            edges = passes.materialize(_downward(edges, upper, "root_parent"))
+            passes.release(keep_latest=1)
 
 
-def _downward(links: DataFrame, one: str, other: str) -> DataFrame:
-    ends = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root"))
-    return ends.where("node > root").distinct()
+def _downward(links: DataFrame, one: Column | str, other: str) -> DataFrame:
+    return links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("root")).where("node > root")
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.least(F.min("root"), "node").alias("least"), F.count("*").alias("degree"))
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    neighbours = edges.union(edges.select("root", "node")).groupBy("node")
+    parent = F.least(F.min("root"), "node")
+    return neighbours.agg(parent.alias("parent"), F.max("root").alias("greatest"), F.count("*").alias("degree"))
 
 
-def _link_heavy_groups(members: DataFrame, heavy: DataFrame, compare, block_weight: int, scratch: Scratch) -> DataFrame:
+def _cut_heavy_groups(
+    members: DataFrame, heavy: DataFrame, compare, block_weight: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """The links inside the groups' blocks, and the further blocks in which rows apart from the pivot meet all others."""
     rows = join_groups(members, heavy, "group", "n_blocks").withColumn("root", F.col("node"))
     own = rows.withColumn("part", part_of(F.col("n_blocks"), "node"))
     pivots = rows.where("node = pivot").withColumn("part", every_part(F.col("n_blocks")))
@@ -88,7 +96,7 @@ def _link_heavy_groups(members: DataFrame, heavy: DataFrame, compare, block_weig
     hosts = open_rows.withColumn("cut", every_part(F.col("n_cuts")))
     visitors = open_rows.where("root != pivot").withColumn("cut", part_of(F.col("n_cuts"), "node", "group"))
     tiles = hosts.unionByName(visitors.withColumn("part", every_part(F.col("n_blocks"))))
-    return first.unionByName(_link_blocks(tiles.withColumn("block", F.xxhash64("group", "part", "cut")), compare))
+    return first, tiles.withColumn("block", F.xxhash64("group", "part", "cut"))
 
 
 def _link_blocks(rows: DataFrame, compare: Callable[[pa.RecordBatch], Comparison]) -> DataFrame:

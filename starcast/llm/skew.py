@@ -2,13 +2,15 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starcast.scratch import Scratch
 
 HOT_KEYS = 4096
 MAX_BROADCAST_IDS = 2_000_000
+# What a shuffle can bear. Beyond it, each task takes several groups in turn.
+MAX_TASKS = 200_000
 
 
 def part_of(n_parts: Column | int, *values: Column | str) -> Column:
@@ -21,6 +23,11 @@ def every_part(n_parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts).cast("long") - 1))
 
 
+def task_per_group(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
+    """Group by an ``int`` column that counts from 0. Hashing would give some tasks several groups and others none."""
+    return rows.repartitionById(min(max(n_groups, 1), MAX_TASKS), number).groupBy(number)
+
+
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:
     """Inner join to stored ``groups``, which has one fixed-width row per key and tells its ``size`` in ``rows``.
 

@@ -5,15 +5,18 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, ROW_OVERHEAD, offsets_of, reduce_pieces, texts_of
 from starcast.llm.html_blocks import Block, Claim, read_blocks
-from starcast.llm.skew import part_of
+from starcast.llm.skew import deal, part_of
 from starcast.llm.suffix_array import sharing_pages
 from starcast.llm.tasks import prepare_workers
-from starcast.scratch import materialize
+from starcast.scratch import Scratch, materialize
+
+# Hosts are placed by a hash, and spare tasks make it rare that several full groups share one.
+TASKS_PER_FULL_GROUP = 2
 
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
@@ -49,19 +52,13 @@ def extract_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSett
     Null html gives the empty text, and pages without a readable host count as one host. Repeated rows each get
     their text and count as one page. Other columns are ignored, and no rows give no rows.
     """
-    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + ROW_OVERHEAD)
-    large = hosted.groupBy("host").agg(F.ceil(size / settings.group_bytes).alias("n_groups")).where("n_groups > 1")
-    group = part_of(F.coalesce("n_groups", F.lit(1)), "page_id", "url")
-    grouped = hosted.join(materialize(large), "host", "left").withColumn("group", group).drop("n_groups")
 
     def extract(rows: pa.Table) -> pa.Table:
         texts = main_texts(texts_of(rows["html"]).to_pylist(), settings)
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
 
     prepare_workers(pages.sparkSession)
-    return grouped.groupBy("host", "group").applyInArrow(extract, "page_id long, url string, text string")
+    return _host_groups(pages, settings.group_bytes).applyInArrow(extract, "page_id long, url string, text string")
 
 
 def main_texts(htmls: list[str], settings: ExtractionSettings) -> list[str]:
@@ -87,6 +84,22 @@ def main_texts(htmls: list[str], settings: ExtractionSettings) -> list[str]:
     return [texts.get(page, "") for page in pages]
 
 
+def _host_groups(pages: DataFrame, group_bytes: int) -> GroupedData:
+    """The tasks grow in number with the bytes, and the groups of one host go to consecutive tasks."""
+    host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
+    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
+    fill = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + ROW_OVERHEAD) / group_bytes
+    with Scratch() as scratch:
+        hosts, measured = scratch.materialize_and_measure(
+            hosted.groupBy("host").agg(fill.alias("fill")), n_tasks=F.ceil(F.sum("fill") * TASKS_PER_FULL_GROUP)
+        )
+        large = materialize(hosts.where("fill > 1").select("host", F.ceil("fill").alias("n_groups")))
+    n_tasks, group = measured["n_tasks"] or 1, part_of(F.coalesce("n_groups", F.lit(1)), "page_id", "url")
+    task = ((part_of(n_tasks, "host") + group) % n_tasks).cast("int")
+    grouped = hosted.join(large, "host", "left").withColumns({"group": group, "task": task}).drop("n_groups")
+    return deal(grouped, "task", n_tasks).groupBy("task", "host", "group")
+
+
 def _kept(page: tuple[Block, ...], repeated: list[bool], template: list[bool], use_markup: bool) -> list[str]:
     if not use_markup:
         return [block.text for block, gone in zip(page, repeated) if not gone]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, cut_bytes, offsets_of, texts_of
 from starcast.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
-from starcast.llm.skew import part_of, task_per_group
+from starcast.llm.skew import deal, part_of
 from starcast.llm.tasks import text_function
 from starcast.llm.vocabulary import Vocabulary, load_vocabulary
 
@@ -54,7 +54,7 @@ def pack(docs: DataFrame, tokenizer_path: str, settings: PackingSettings = Packi
     place = topic["start"] + part_of(topic["size"], "doc_id", "text")
     sharded = texts.withColumn("shard", F.call_function("div", place, F.lit(settings.shard_bytes)).cast("int"))
     n_shards = math.ceil(statistics.topic_offsets[-1] / settings.shard_bytes)
-    return task_per_group(sharded, "shard", n_shards).applyInArrow(pack_shard, PIECES)
+    return deal(sharded, "shard", n_shards).groupBy("shard").applyInArrow(pack_shard, PIECES)
 
 
 def sequences(pieces: DataFrame) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starcast.scratch import Scratch
@@ -23,9 +23,9 @@ def every_part(n_parts: Column | int) -> Column:
     return F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n_parts).cast("long") - 1))
 
 
-def task_per_group(rows: DataFrame, number: str, n_groups: int) -> GroupedData:
-    """Group by an ``int`` column that counts from 0. Hashing would give some tasks several groups and others none."""
-    return rows.repartitionById(min(max(n_groups, 1), MAX_TASKS), number).groupBy(number)
+def deal(rows: DataFrame, number: str, n_numbers: int) -> DataFrame:
+    """One task for each value of an ``int`` column that counts from 0. Hashing would give some tasks several."""
+    return rows.repartitionById(min(max(n_numbers, 1), MAX_TASKS), number)
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, key: str, size: str) -> DataFrame:

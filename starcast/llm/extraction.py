@@ -4,20 +4,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import MEGABYTE, ROW_OVERHEAD, offsets_of, reduce_pieces, texts_of
-from starcast.llm.html_blocks import Block, Claim, read_blocks
-from starcast.llm.skew import deal, part_of
-from starcast.llm.suffix_array import sharing_pages
-from starcast.llm.tasks import prepare_workers
+from starcast.llm.arrays import MEGABYTE, ROW_OVERHEAD, reduce_pieces, texts_of
+from starcast.llm.host_runs import HostGroups, RunCounts, frequent_runs
+from starcast.llm.html_blocks import Block, Claim
+from starcast.llm.page_streams import PARSED, TokenStream, blocks_of, parse_pages
+from starcast.llm.skew import part_of
+from starcast.llm.suffix_array import covering, sharing_pages
+from starcast.llm.tasks import map_texts
 from starcast.scratch import Scratch, materialize
 
 # Hosts are placed by a hash, and spare tasks make it rare that several full groups share one.
 TASKS_PER_FULL_GROUP = 2
 
+_TEXTS = "page_id long, url string, text string"
 _HOST = r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
 
 
@@ -47,63 +49,87 @@ def extract_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSett
     advert, comment and the like goes, and where it marks an article, that stays except for the host's template.
 
     A host with more than ``group_bytes`` is split by a hash of its pages' ids into groups of about that size.
-    Thresholds are shares of a group's pages, so they mean the same for a host of any size.
+    Its runs are still counted over all its pages, so the split changes no text.
 
     Null html gives the empty text, and pages without a readable host count as one host. Repeated rows each get
     their text and count as one page. Other columns are ignored, and no rows give no rows.
     """
+    whole_hosts, split_hosts = _host_groups(pages, settings.group_bytes)
 
-    def extract(rows: pa.Table) -> pa.Table:
-        texts = main_texts(texts_of(rows["html"]).to_pylist(), settings)
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string()))
+    def with_texts(rows: pa.Table, counts: RunCounts | None) -> pa.Table:
+        return rows.select(["page_id", "url"]).append_column("text", pa.array(_texts(rows, settings, counts)))
 
-    prepare_workers(pages.sparkSession)
-    return _host_groups(pages, settings.group_bytes).applyInArrow(extract, "page_id long, url string, text string")
+    texts = whole_hosts.each(lambda rows: with_texts(rows, None), _TEXTS)
+    if not split_hosts.n_tasks:
+        return texts
+    notes = frequent_runs(split_hosts, settings.min_run, min(settings.repeated_share, settings.template_share))
+    return texts.union(split_hosts.each_with(notes, lambda rows, own: with_texts(rows, RunCounts.of(own)), _TEXTS))
 
 
 def main_texts(htmls: list[str], settings: ExtractionSettings) -> list[str]:
-    """The main text of each page of one host's group."""
-    pages = [tuple(read_blocks(html)) for html in htmls]
-    distinct = [page for page in dict.fromkeys(pages) if page]
-    # A block's tag is a token as well, so that a row of short menu entries is a long run.
-    streams = pa.array([f"<{block.tag}> {block.text}" for page in distinct for block in page], pa.string())
-    words = pc.split_pattern(streams, " ")
-    block_offsets, page_offsets = words.offsets.to_numpy(), offsets_of(np.array([*map(len, distinct)], np.int64))
-    tokens = words.flatten().dictionary_encode().indices.to_numpy()
-    sharing = sharing_pages(tokens, np.diff(block_offsets[page_offsets]), settings.min_run)
+    """The main text of each page of one small host."""
+    return _texts(pa.table(parse_pages(pa.array(htmls, pa.string()))), settings, None)
 
-    def covered(fewest_pages: int, share: float) -> list[bool]:
-        marks = (sharing >= max(fewest_pages, share * len(distinct))).astype(np.int32)
-        return (2 * reduce_pieces(np.add, marks, block_offsets) > np.diff(block_offsets)).tolist()
-
-    repeated, template = covered(2, settings.repeated_share), covered(settings.min_template_pages, settings.template_share)
-    texts = {
-        page: "\n".join(_kept(page, repeated[start:stop], template[start:stop], settings.use_markup))
-        for page, start, stop in zip(distinct, page_offsets, page_offsets[1:])
-    }
-    return [texts.get(page, "") for page in pages]
 
-
-def _host_groups(pages: DataFrame, group_bytes: int) -> GroupedData:
-    """The tasks grow in number with the bytes, and the groups of one host go to consecutive tasks."""
+def _host_groups(pages: DataFrame, group_bytes: int) -> tuple[HostGroups, HostGroups]:
+    """The hosts that fit one group, and the others. The tasks for each grow in number with the bytes."""
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
-    hosted = pages.select(F.col("page_id").cast("long"), "url", "html", host.alias("host"))
-    fill = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + ROW_OVERHEAD) / group_bytes
+    hosted = pages.select(F.col("page_id").cast("long"), "url", F.col("html").alias("text"), host.alias("host"))
+    fill = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD) / group_bytes
+    tasks = F.col("fill") * TASKS_PER_FULL_GROUP
     with Scratch() as scratch:
-        hosts, measured = scratch.materialize_and_measure(
-            hosted.groupBy("host").agg(fill.alias("fill")), n_tasks=F.ceil(F.sum("fill") * TASKS_PER_FULL_GROUP)
+        hosts, n_tasks = scratch.materialize_and_measure(
+            hosted.groupBy("host").agg(fill.alias("fill")),
+            whole=F.ceil(F.sum(F.when(F.col("fill") <= 1, tasks))),
+            split=F.ceil(F.sum(F.when(F.col("fill") > 1, tasks))),
         )
         large = materialize(hosts.where("fill > 1").select("host", F.ceil("fill").alias("n_groups")))
-    n_tasks, group = measured["n_tasks"] or 1, part_of(F.coalesce("n_groups", F.lit(1)), "page_id", "url")
-    task = ((part_of(n_tasks, "host") + group) % n_tasks).cast("int")
-    grouped = hosted.join(large, "host", "left").withColumns({"group": group, "task": task}).drop("n_groups")
-    return deal(grouped, "task", n_tasks).groupBy("task", "host", "group")
+
+    whole = map_texts(hosted.join(large, "host", "left_anti"), parse_pages, PARSED).withColumn("group", F.lit(0))
+    split = map_texts(hosted.join(large, "host"), parse_pages, PARSED).withColumns(
+        {
+            "group": part_of(F.col("n_groups"), "page_id", "url"),
+            "digest": F.when(F.col("lines") != "", F.xxhash64("lines")),
+        }
+    )
+    return HostGroups(whole, n_tasks["whole"] or 1), HostGroups(split, n_tasks["split"] or 0)
+
+
+def _texts(rows: pa.Table, settings: ExtractionSettings, counts: RunCounts | None) -> list[str]:
+    """The main texts of a group's parsed pages. Without ``counts`` over the host, the group is the whole host."""
+    distinct = texts_of(rows["lines"]).dictionary_encode()
+    stream = TokenStream.of(distinct.dictionary)
+    sharing, host_pages = _sharing(stream, settings.min_run, counts)
+
+    def covered(fewest_pages: int, share: float) -> list[bool]:
+        shared = (sharing >= max(fewest_pages, share * host_pages)).astype(np.int32)
+        return (2 * reduce_pieces(np.add, shared, stream.block_offsets) > np.diff(stream.block_offsets)).tolist()
+
+    repeated = covered(2, settings.repeated_share)
+    template = covered(settings.min_template_pages, settings.template_share)
+    first_blocks, lines = np.searchsorted(stream.block_offsets, stream.page_offsets), distinct.dictionary.to_pylist()
+
+    def text_of(page: int, marks: bytes) -> str:
+        own = slice(first_blocks[page], first_blocks[page + 1])
+        return "\n".join(_kept(blocks_of(lines[page], marks), repeated[own], template[own], settings.use_markup))
+
+    return list(map(text_of, distinct.indices.to_pylist(), rows["marks"].to_pylist()))
+
+
+def _sharing(stream: TokenStream, min_run: int, counts: RunCounts | None) -> tuple[np.ndarray, int]:
+    """How many of the host's distinct pages share a run over each token, and how many there are in all."""
+    if counts is None:
+        return sharing_pages(stream.tokens, stream.page_lengths, min_run), np.count_nonzero(stream.page_lengths)
+    per_run = np.ones(len(stream.tokens), np.int64)
+    places, which = counts.find(stream, min_run)
+    per_run[places] = counts.n_pages[which]
+    return covering(per_run, min_run), counts.host_pages
 
 
-def _kept(page: tuple[Block, ...], repeated: list[bool], template: list[bool], use_markup: bool) -> list[str]:
+def _kept(page: list[Block], repeated: list[bool], template: list[bool], use_markup: bool) -> list[str]:
     if not use_markup:
         return [block.text for block, gone in zip(page, repeated) if not gone]
-    firmest = max(block.claim for block in page)
+    firmest = max((block.claim for block in page), default=Claim.NONE)
     if firmest <= Claim.NONE:
         unique = [block for block, gone in zip(page, repeated) if not gone]
         return [block.text for block in unique if block.claim == Claim.NONE and not block.mostly_links]

@@ -27,20 +27,30 @@ def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray
         keys, known = ranks[suffixes] << 32 | ranks[suffixes + step], known + step
 
 
-def sharing_pages(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token, the most pages that share a run of ``min_run`` tokens covering it; at least 1.
+def pages_per_run(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the pages that have the run of ``min_run`` tokens starting there; 1 if its page ends first.
 
-    A longer repeat is covered by the runs inside it. The pages are joined with a unique token after each, so no
-    run crosses from one to the next, and repeats inside one page count once.
+    The pages are joined with a unique negative token after each, so no run crosses from one to the next, and
+    repeats inside one page count once.
     """
     ends = offsets_of(page_lengths)[1:]
     stream = np.insert(tokens, ends, -1 - np.arange(len(ends)))
     suffixes, sizes = suffix_array(stream, min_run)
     interval_offsets = offsets_of(sizes)
     new_pages = runs(owners_of(page_lengths + 1)[suffixes], also_at=interval_offsets)[0]
-    shared = np.ones(len(stream), np.int32)
+    shared = np.ones(len(stream), np.int64)
     shared[suffixes] = np.repeat(np.diff(np.searchsorted(new_pages, interval_offsets)), sizes)
-    covered = shared.copy()
+    return shared[ranges(offsets_of(page_lengths + 1)[:-1], page_lengths)]
+
+
+def covering(per_run: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the greatest count among the runs that cover it. A longer repeat is covered by those inside."""
+    covered = per_run.copy()
     for distance in range(1, min_run):
-        np.maximum(covered[distance:], shared[:-distance], out=covered[distance:])
-    return covered[ranges(offsets_of(page_lengths + 1)[:-1], page_lengths)]
+        np.maximum(covered[distance:], per_run[:-distance], out=covered[distance:])
+    return covered
+
+
+def sharing_pages(tokens: np.ndarray, page_lengths: np.ndarray, min_run: int) -> np.ndarray:
+    """For each token, the most pages that share a run of ``min_run`` tokens covering it; at least 1."""
+    return covering(pages_per_run(tokens, page_lengths, min_run), min_run)

@@ -70,11 +70,31 @@ def test_repeats_alone_remove_boilerplate_and_only_within_a_host(spark, settings
     assert_same_rows(extract_text(pages(spark, rows), settings), [(*row[:2], text) for row, text in zip(rows, texts)])
 
 
-def test_null_empty_and_huge_pages(spark):
-    long = prose(1, 200_000)
-    rows = [(1, None, None), (None, "no url", ""), (3, "http://a.example", "<p>"), (4, "http://b.example", long)]
-    assert_same_rows(extract_text(pages(spark, rows)), [(*row[:2], "") for row in rows[:3]] + [rows[3]])
-    assert tuples(extract_text(pages(spark, []))) == []
+@pytest.mark.parametrize("group_bytes", [12_000, 60_000])
+def test_a_split_host_counts_repeats_over_all_its_distinct_pages(spark, capsys, group_bytes):
+    """One advert is on just enough of the 200 pages, and a quotation on one too few, however often it is copied."""
+    advert, quotation = prose(-2000, 10), prose(-3000, 10)
+    extras = [[advert]] * 20 + [[quotation]] * 19 + [[]] * 161
+    bodies = [[prose(number, 30), *extra] for number, extra in enumerate(extras)]
+    bodies += [bodies[20]] * 100
+    rows = [(number, "//big.example", unmarked_page("<p>".join(body))) for number, body in enumerate(bodies)]
+    texts = ["\n".join(block for block in body if block != advert) for body in bodies]
+
+    result = extract_text(pages(spark, rows), ExtractionSettings(repeated_share=0.1, group_bytes=group_bytes))
+    assert sorted(result.collect()) == [(*row[:2], text) for row, text in zip(rows, texts)]
+    result.explain()
+    executed = capsys.readouterr().out.split("== Initial Plan ==")[0]
+    assert executed.count("MapInArrow") <= 2, "whole and split hosts are each parsed once"
+
+
+@pytest.mark.parametrize("settings", [ExtractionSettings(), ExtractionSettings(group_bytes=300_000)])
+def test_null_empty_and_huge_pages(spark, settings):
+    huge = (4, "http://b.example", prose(1, 200_000))
+    blank = [(1, None, None), (None, "no url", ""), (3, "http://a.example", "<p>")]
+    blank += [(number, "http://c.example", None) for number in range(10, 1500)]
+    expected = [huge, *[(*row[:2], "") for row in blank]]
+    assert_same_rows(extract_text(pages(spark, [huge, *blank]), settings), expected)
+    assert tuples(extract_text(pages(spark, []), settings)) == []
 
 
 def test_the_sample_pages_give_their_articles(spark, sample_tables):

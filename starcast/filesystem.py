@@ -31,10 +31,14 @@ def bytes_and_files(spark: SparkSession, path: str) -> tuple[int, int]:
 
 
 def read_small_file(spark: SparkSession, path: str) -> str:
+    return read_small_bytes(spark, path).decode()
+
+
+def read_small_bytes(spark: SparkSession, path: str) -> bytes:
     file_system, hadoop_path = _locate(spark, path)
     stream = file_system.open(hadoop_path)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readAllBytes())
     finally:
         stream.close()
 
@@ -51,11 +55,11 @@ def write_small_file(spark: SparkSession, path: str, content: str | bytes) -> No
     publish_file(spark, draft, path)
 
 
-def create_small_file(spark: SparkSession, path: str, text: str) -> None:
+def create_small_file(spark: SparkSession, path: str, content: str | bytes) -> None:
     """Like ``write_small_file``, but an existing file is an error."""
     if exists(spark, path):
         raise FileExistsError(path)
-    write_small_file(spark, path, text)
+    write_small_file(spark, path, content)
 
 
 def publish_file(spark: SparkSession, draft: str, path: str) -> None:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import (
@@ -21,6 +21,7 @@ from starcast.llm.arrays import (
     texts_of,
     whole,
 )
+from starcast.llm.model_files import load_arrays, save_arrays
 from starcast.llm.tasks import sum_over_texts, text_function, with_fields
 from starcast.scratch import Scratch
 
@@ -48,6 +49,14 @@ class LanguageModel:
     languages: np.ndarray
     closeness: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "LanguageModel":
+        return cls(**load_arrays(spark, path, "language"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file. An existing one is an error."""
+        save_arrays(spark, path, "language", vars(self))
+
     def identify(self, docs: DataFrame, min_closeness: float = 0.3) -> DataFrame:
         """Add ``lang_pred``, ``score`` and ``rejected``, from the whole ``text`` and nothing else.
 
@@ -99,7 +108,8 @@ def fit_languages(docs: DataFrame, centroids_per_language: int = 4, max_rows_per
 
     owners = owners_of(pc.list_value_length(languages["centroids"]).to_numpy() // N_FEATURES)
     centroids = whole(languages["centroids"]).flatten().to_numpy().reshape(-1, N_FEATURES).T.copy()
-    return LanguageModel(idf, centroids, languages["lang"].to_numpy()[owners], languages["closeness"].to_numpy()[owners])
+    names = np.array(languages["lang"].to_pylist())
+    return LanguageModel(idf, centroids, names[owners], languages["closeness"].to_numpy()[owners])
 
 
 @dataclass(frozen=True)

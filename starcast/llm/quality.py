@@ -5,19 +5,30 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast.llm import byte_cnn
 from starcast.llm.arrays import bytes_of, cut_bytes, whole
 from starcast.llm.byte_cnn import CHUNK_BYTES, Chunks
+from starcast.llm.model_files import load_arrays, save_arrays
 from starcast.llm.tasks import map_texts, text_function
 
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A fitted network. Saved, it judges later crawls exactly as it judged the first."""
+
     weights: byte_cnn.Weights
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        return cls(load_arrays(spark, path, "quality"))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new file. An existing one is an error."""
+        save_arrays(spark, path, "quality", self.weights)
+
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability of good quality, from every byte of ``text`` and nothing else.
 

@@ -8,8 +8,8 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm import byte_cnn, queries
-from starcast.llm.language import fit_languages
-from starcast.llm.quality import fit_quality
+from starcast.llm.language import LanguageModel, fit_languages
+from starcast.llm.quality import QualityModel, fit_quality
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import ODD_TEXTS, documents, frame, junk, prose, read_rows
 
@@ -77,11 +77,13 @@ def test_odd_texts_get_a_probability_and_null_scores_as_empty(spark, quality):
 @pytest.mark.parametrize(("known", "score"), [([], 0.5), ([(0, 1), (1, 1)], 0.75)])
 def test_without_two_classes_all_texts_score_alike(spark, known, score):
     docs = documents(spark, enumerate(["one", "two"]))
-    assert [row.score for row in fit_quality(docs, labels(spark, known)).score(docs).collect()] == pytest.approx([score] * 2)
+    scored = fit_quality(docs, labels(spark, known)).score(docs)
+    assert [row.score for row in scored.collect()] == pytest.approx([score] * 2)
 
 
 def test_held_out_quality_on_the_sample_corpus(spark, sample_tables):
-    truth, rows = dict(read_rows(sample_tables, "labels", "doc_id", "quality")), queries.score_quality(spark, sample_tables).collect()
+    truth = dict(read_rows(sample_tables, "labels", "doc_id", "quality"))
+    rows = queries.score_quality(spark, sample_tables).collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 5 == 0) for row in rows)
     assert all(row.predicted == (row.score >= 0.3) for row in rows)
     assert fmean(row.predicted == truth[row.doc_id] for row in rows if row.held_out and row.doc_id in truth) >= 0.95
@@ -108,7 +110,21 @@ def test_without_training_rows_no_language_is_known(spark):
     assert_same_rows(identified.select("lang_pred", "score", "rejected"), [("und", 0.0, True)])
 
 
+def test_saved_models_judge_as_before_and_are_neither_replaced_nor_confused(spark, quality, languages, tmp_path):
+    quality_path, language_path = str(tmp_path / "quality.npz"), str(tmp_path / "languages.npz")
+    quality.save(spark, quality_path)
+    languages.save(spark, language_path)
+    docs = documents(spark, enumerate([None, junk(1), prose(2, language="de"), prose(3, language="ru")]))
+    assert_same_rows(QualityModel.load(spark, quality_path).score(docs), quality.score(docs))
+    assert_same_rows(LanguageModel.load(spark, language_path).identify(docs), languages.identify(docs))
+    with pytest.raises(FileExistsError):
+        quality.save(spark, language_path)
+    with pytest.raises(ValueError, match="no quality model"):
+        QualityModel.load(spark, language_path)
+
+
 def test_held_out_languages_on_the_sample_corpus(spark, sample_tables):
-    truth, rows = dict(read_rows(sample_tables, "documents", "doc_id", "lang")), queries.identify_languages(spark, sample_tables).collect()
+    truth = dict(read_rows(sample_tables, "documents", "doc_id", "lang"))
+    rows = queries.identify_languages(spark, sample_tables).collect()
     assert fmean(row.lang_pred == truth[row.doc_id] for row in rows if row.held_out) >= 0.99
     assert len(rows) == len(truth) and fmean(row.rejected for row in rows) < 0.01

@@ -18,6 +18,7 @@ from starcast.llm.vocabulary import Vocabulary, load_vocabulary
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 SEQUENCE_BITS = 32
+ID_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -58,10 +59,25 @@ def pack(docs: DataFrame, tokenizer_path: str, settings: PackingSettings = Packi
 
 
 def sequences(pieces: DataFrame) -> DataFrame:
-    """Join the pieces: each ``sequence_id`` with its ``doc_ids`` and its unpadded ``ids``, in order."""
+    """Join the pieces: each ``sequence_id`` with its ``doc_ids`` and its unpadded ``ids``, in order.
+
+    ``offsets`` tells where each piece starts, so that a trainer can keep attention inside documents.
+    """
     ordered = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate(ordered["ids"], F.lit(b""), lambda so_far, piece: F.concat(so_far, piece))
-    return pieces.groupBy("sequence_id").agg(ordered["doc_id"].alias("doc_ids"), ids.alias("ids"))
+    layout = ordered["doc_id"].alias("doc_ids"), ordered["offset"].alias("offsets")
+    return pieces.groupBy("sequence_id").agg(*layout, ids.alias("ids"))
+
+
+def pad(joined: DataFrame, settings: PackingSettings = PackingSettings()) -> DataFrame:
+    """Fill the ``ids`` of joined sequences up to the window with the end id, and add their true ``length``.
+
+    A sequence whose length is a power of two stays as it is, since it can be batched with others of that length.
+    """
+    length = (F.octet_length("ids") / ID_BYTES).cast("int")
+    filled = F.rpad("ids", settings.window * ID_BYTES, F.lit(settings.end_id.to_bytes(ID_BYTES, "little")))
+    ids = F.when(F.bit_count(length) == 1, F.col("ids")).otherwise(filled)
+    return joined.withColumns({"length": length, "ids": ids})
 
 
 def fill_windows(lengths: list[int], index: InvertedIndex, settings: PackingSettings) -> Iterator[tuple[int, ...]]:

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from starcast.llm import queries
 from starcast.llm.bm25 import CorpusStatistics, InvertedIndex
-from starcast.llm.packing import SEQUENCE_BITS, PackingSettings, pack, sequences
+from starcast.llm.packing import SEQUENCE_BITS, PackingSettings, pack, pad, sequences
 from starcast.llm.vocabulary import tokenizer_file
 from starcast.scratch import materialize
 from tests.compare import assert_same_rows, tuples
@@ -63,6 +63,17 @@ def test_a_sequence_holds_documents_of_one_subject(spark, path):
     assert [(len({doc_id % 4 for doc_id in row.doc_ids}), len(row.ids)) for row in packed] == [(1, 200)] * 8
 
 
+@pytest.mark.parametrize(("n_words", "last_length", "last_padded"), [(9, 3, 8), (10, 4, 4)])
+def test_a_short_sequence_is_padded_unless_its_length_is_a_power_of_two(spark, path, n_words, last_length, last_padded):
+    settings = PackingSettings(window=8, end_id=7)
+    pieces = pack(documents(spark, [(1, None), (2, " the" * n_words)]), path, settings)
+    full, last = pad(sequences(pieces), settings).orderBy("sequence_id").collect()
+    assert (full.doc_ids, full.offsets, full.length, len(full.ids)) == ([1, 2], [0, 1], 8, 32)
+    words = Tokenizer.from_file(path).encode(" the" * (last_length - 1)).ids
+    assert last.length == last_length
+    assert np.frombuffer(last.ids, "<u4").tolist() == words + [7] * (last_padded - len(words))
+
+
 def test_odd_rows_and_a_hot_topic_in_many_shards(spark, path):
     rows = [*enumerate([*ODD_TEXTS, *[prose(0)] * 300, *map(prose, range(200))]), (None, "no id")]
     docs, settings = documents(spark, rows), PackingSettings(window=128, shard_bytes=40_000)

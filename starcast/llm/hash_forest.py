@@ -33,24 +33,28 @@ class ForestSettings:
 class Forest:
     """Each tree is a sorted array of hash strings, whose bits tell the sides of random hyperplanes.
 
-    The tree's number leads each string, so that all trees lie in one sorted array and are searched together.
+    The planes pass through the median of the vectors. Planes through the origin would leave embeddings that share
+    a common direction all on one side. The tree's number leads each string, so that all trees lie in one sorted
+    array and are searched together.
     """
 
     def __init__(self, vectors: np.ndarray, n_trees: int, seed: int):
-        self.vectors, self.n_trees = vectors, n_trees
+        self.vectors, self.n_trees, self.centre = vectors, n_trees, np.median(vectors, axis=0)
         self.planes = np.random.default_rng(seed).standard_normal((vectors.shape[1], n_trees * HASH_BITS))
-        norms = np.linalg.norm(vectors, axis=1)
+        norms = np.linalg.norm(vectors - self.centre, axis=1)
         self.norm_range = norms.min(), norms.max()
         strings = self.hash_strings(vectors).T
         order = np.argsort(strings, axis=1).astype(np.int32)
         self.strings, self.rows = np.take_along_axis(strings, order, axis=1).ravel(), order.ravel()
 
     def hash_strings(self, vectors: np.ndarray) -> np.ndarray:
-        starts = range(0, len(vectors), ROWS_AT_ONCE)
-        sides = [np.packbits(vectors[start : start + ROWS_AT_ONCE] @ self.planes > 0, axis=1) for start in starts]
+        parts = (vectors[start : start + ROWS_AT_ONCE] for start in range(0, len(vectors), ROWS_AT_ONCE))
+        sides = [np.packbits((part - self.centre) @ self.planes > 0, axis=1) for part in parts]
         return np.concatenate(sides).view(">u4") | np.arange(self.n_trees) << HASH_BITS
 
-    def search(self, query: np.ndarray, skipped: np.ndarray, k: int, decisive: int, miss: float) -> tuple[np.ndarray, ...]:
+    def search(
+        self, query: np.ndarray, skipped: np.ndarray, k: int, decisive: int, miss: float
+    ) -> tuple[np.ndarray, np.ndarray]:
         """The rows that were examined, at least ``k`` if there are as many, and their distances.
 
         The search descends to the longest prefix that any tree shares with the query, and then shortens the prefix
@@ -79,8 +83,11 @@ class Forest:
 
     def _agreement(self, query: np.ndarray, radius: float) -> float:
         """The least probability that a row within ``radius`` has a bit in common with the query."""
-        length = np.linalg.norm(query)
+        length = np.linalg.norm(query - self.centre)
         widest = np.clip(math.sqrt(max(length**2 - radius**2, 0)), *self.norm_range)
+        if length * widest == 0:
+            # The centre has no direction, so only an equal vector is sure to agree.
+            return float(radius == 0)
         return 1 - np.arccos(np.clip((length**2 + widest**2 - radius**2) / (2 * length * widest), -1, 1)) / math.pi
 
 
@@ -127,7 +134,7 @@ def nearest_neighbours(
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
     rows = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0))
-    return rows.select(F.col("vec_id").cast("long"), "embedding", F.size("embedding")).toDF("vec_id", "vector", "length")
+    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "size(embedding) AS length")
 
 
 def _parts(rows: DataFrame, settings: ForestSettings) -> int:

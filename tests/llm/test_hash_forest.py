@@ -29,15 +29,18 @@ def test_recall_holds_across_shards_and_query_blocks(spark, shape):
     random = np.random.default_rng(0)
     matrix = random.standard_normal((3000, 24))
     matrix /= np.linalg.norm(matrix, axis=1, keepdims=True)
-    matrix = {"unit": matrix, "of many lengths": matrix * random.lognormal(size=(3000, 1)), "off centre": matrix + 3}[shape]
+    lengths = random.lognormal(size=(3000, 1))
+    matrix = {"unit": matrix, "of many lengths": matrix * lengths, "off centre": matrix + 3}[shape]
     table = vectors(spark, enumerate(matrix.tolist()))
     result = nearest_neighbours(table, table.where("vec_id % 5 = 0"), settings=ForestSettings(shard_bytes=700_000))
     assert recall(result, matrix, range(0, 3000, 5)) >= 0.95
 
 
-def test_on_clustered_vectors_a_search_examines_few_rows():
+@pytest.mark.parametrize("common_offset", [0, 20])
+def test_on_clustered_vectors_a_search_examines_few_rows(common_offset):
     random = np.random.default_rng(0)
     matrix = np.repeat(random.standard_normal((200, 32)), 25, axis=0) + 0.2 * random.standard_normal((5000, 32))
+    matrix += common_offset
     rows, _ = Forest(matrix, 96, seed=0).search(matrix[0], np.arange(5000) == 0, k=10, decisive=10, miss=0.01)
     assert len(rows) < 50 and set(np.argsort(np.linalg.norm(matrix - matrix[0], axis=1))[1:11]) <= set(rows)
 
@@ -46,7 +49,8 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0]]
     usable = [(10, [3.0, 0.0]), (11, [0.0, 4.0]), (11, [0.0, 4.0]), (12, [-3.0, 0.0]), (13, [1.0, 1.0, 1.0])]
     table, empty = vectors(spark, [*enumerate(unusable), *usable, (None, [3.0, 0.0])]), vectors(spark, [])
-    nearest = [(10, 1, 11, 5.0), (10, 2, 12, 6.0), (11, 1, 10, 5.0), (11, 2, 12, 5.0), (12, 1, 11, 5.0), (12, 2, 10, 6.0)]
+    nearest = [(10, 1, 11, 5.0), (11, 1, 10, 5.0), (12, 1, 11, 5.0)]
+    nearest += [(10, 2, 12, 6.0), (11, 2, 12, 5.0), (12, 2, 10, 6.0)]
     assert_same_rows(nearest_neighbours(table, table), nearest)
     assert tuples(nearest_neighbours(empty, table)) == tuples(nearest_neighbours(table, empty)) == []
 

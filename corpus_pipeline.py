@@ -71,7 +71,9 @@ def _wrapped(docs: DataFrame) -> DataFrame:
 
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """Only the few ids that lose or repeat are listed, so most texts pass without a shuffle."""
-    per_id = decisions.groupBy(F.col("doc_id").alias("listed")).agg(F.max("kept").alias("kept"), F.count("*").alias("n"))
+    per_id = decisions.groupBy(F.col("doc_id").alias("listed")).agg(
+        F.max("kept").alias("kept"), F.count("*").alias("n")
+    )
     exceptions = materialize(per_id.where("NOT kept OR n > 1"))
 
     def matched(ids: DataFrame, how: str) -> DataFrame:

@@ -77,7 +77,7 @@ def _neighbourhoods(edges: DataFrame) -> DataFrame:
 def _cut_heavy_groups(
     members: DataFrame, heavy: DataFrame, compare, block_weight: int, scratch: Scratch
 ) -> tuple[DataFrame, DataFrame]:
-    """The links inside the groups' blocks, and the further blocks in which rows apart from the pivot meet all others."""
+    """The links inside the groups' blocks, and further blocks in which rows apart from the pivot meet all others."""
     rows = join_groups(members, heavy, "group", "n_blocks").withColumn("root", F.col("node"))
     own = rows.withColumn("part", part_of(F.col("n_blocks"), "node"))
     pivots = rows.where("node = pivot").withColumn("part", every_part(F.col("n_blocks")))

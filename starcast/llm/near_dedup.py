@@ -100,7 +100,9 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 def _clusters(distinct: DataFrame, similarity: Similarity, results: Scratch) -> DataFrame:
     """The components of the pairs that share a band and whose signatures agree well enough."""
     width = similarity.band_width
-    keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.n_bands)]
+    keys = [
+        F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(similarity.n_bands)
+    ]
     bands = distinct.select("node", F.explode(F.array(*keys)).alias("group"))
     shared = bands.groupBy("group").agg(F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("who"))
     # Near duplicates meet in many bands, and one bucket is enough for each set of members.

@@ -104,7 +104,8 @@ def search_embeddings(spark: SparkSession, corpus_dir: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, corpus_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences of 1,024 tokens."""
-    return piece_manifest(pack(read_table(spark, corpus_dir, "documents"), tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)))
+    docs = read_table(spark, corpus_dir, "documents")
+    return piece_manifest(pack(docs, tokenizer_file(BYTE_TOKENIZER, tokenizer_dir)))
 
 
 def identify_languages(spark: SparkSession, corpus_dir: str) -> DataFrame:

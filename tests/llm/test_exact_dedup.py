@@ -27,9 +27,21 @@ def test_the_filter_grows_deletes_and_never_misses_a_live_key():
 
 def test_odd_rows(spark):
     long = "ab" * 500_000
-    groups = [[(1, None), (2, "")], [(3, "Éa"), (9, "ÉA"), (9, "ÉA")], [(4, "éa")], [(-6, long), (5, long.upper())], [(7, long + " ")]]
+    groups = [
+        [(1, None), (2, "")],
+        [(3, "Éa"), (9, "ÉA"), (9, "ÉA")],
+        [(4, "éa")],
+        [(-6, long), (5, long.upper())],
+        [(7, long + " ")],
+    ]
     expected = [
-        (doc_id, group[-1][0], len(group), doc_id == group[-1][0], hashlib.sha256((text or "").encode().lower()).hexdigest())
+        (
+            doc_id,
+            group[-1][0],
+            len(group),
+            doc_id == group[-1][0],
+            hashlib.sha256((text or "").encode().lower()).hexdigest(),
+        )
         for group in groups
         for doc_id, text in group
     ]

@@ -31,7 +31,9 @@ def test_the_suffix_array_finds_what_comparing_all_runs_finds(min_run):
     streams = [bytes(source.choices(range(2), k=source.randrange(40))) for _ in range(12)]
     expected = []
     for stream in streams:
-        shared = [sum(stream[at : at + min_run] in other for other in streams) for at in range(len(stream) - min_run + 1)]
+        shared = [
+            sum(stream[at : at + min_run] in other for other in streams) for at in range(len(stream) - min_run + 1)
+        ]
         expected += [max(shared[max(at - min_run + 1, 0) : at + 1], default=1) for at in range(len(stream))]
     found = sharing_pages(np.array([*b"".join(streams)]), np.array([*map(len, streams)]), min_run)
     assert found.tolist() == expected
@@ -58,7 +60,9 @@ def test_markup_of_a_single_page(page, text):
 def test_an_article_loses_the_hosts_template_but_keeps_a_quotation_and_a_reprint():
     quotation = prose(-5000, 20)
     articles = [[prose(number), quotation] if number < 4 else [prose(number % 9)] for number in range(10)]
-    marked = [f"<p>{number}<article><p>{'<p>'.join(blocks)}<p>{NOTICE}</article>" for number, blocks in enumerate(articles)]
+    marked = [
+        f"<p>{number}<article><p>{'<p>'.join(blocks)}<p>{NOTICE}</article>" for number, blocks in enumerate(articles)
+    ]
     assert main_texts(marked, ExtractionSettings()) == ["\n".join(blocks) for blocks in articles]
 
 
@@ -101,6 +105,8 @@ def test_the_sample_pages_give_their_articles(spark, sample_tables):
     expected = []
     for page_id, url, page in read_rows(sample_tables, "pages", "page_id", "url", "html"):
         blocks = re.split("</?(?:p|h1)>", re.search("<article>(.*)</article>", page, re.DOTALL)[1])
-        text = "\n".join(filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks)))
+        text = "\n".join(
+            filter(None, (" ".join(html.unescape(re.sub("<.*?>", "", block)).split()) for block in blocks))
+        )
         expected.append((page_id, url, text, len(text)))
     assert_same_rows(queries.extract_page_texts(spark, sample_tables), expected)

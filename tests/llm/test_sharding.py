@@ -26,7 +26,10 @@ def test_the_permutation_is_one_to_one(spark, n_rows):
 def test_neighbours_are_scattered_and_seeds_differ(spark):
     shuffles = [permute(F.col("id") + shift, 20_001, seed) for shift, seed in [(0, 0), (1, 0), (0, 1)]]
     rows = spark.range(20_000).select("id", *shuffles).toDF("id", "position", "next", "reseeded")
-    assert all(abs(value) < 0.03 for value in rows.select([F.corr("position", name) for name in ("id", "next", "reseeded")]).first())
+    assert all(
+        abs(value) < 0.03
+        for value in rows.select([F.corr("position", name) for name in ("id", "next", "reseeded")]).first()
+    )
 
 
 def test_odd_rows_get_the_same_places_however_they_are_partitioned(spark):
@@ -48,7 +51,8 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
 
 
 def test_the_manifest_of_the_sample_corpus_needs_no_python(spark, sample_tables):
-    manifest, rows = queries.shard_documents(spark, sample_tables), read_rows(sample_tables, "documents", "doc_id", "text")
+    manifest = queries.shard_documents(spark, sample_tables)
+    rows = read_rows(sample_tables, "documents", "doc_id", "text")
     assert_even_and_gapless(manifest, 8)
     expected = [(doc_id, len(text.encode()) + 1, zlib.crc32(text.encode()), "rows", None) for doc_id, text in rows]
     assert_same_rows(manifest.drop("shard", "slot"), expected)

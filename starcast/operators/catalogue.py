@@ -52,7 +52,9 @@ def shortlist(model: RatingModel, users: DataFrame, businesses: DataFrame) -> Da
     masks = LeafMasks(users.sparkSession, model.trees, model.scaler.inputs, _inputs_without_tips(model, users))
     # Users share a search if their masks agree and they want about as many businesses.
     depth = "shiftleft(1L, int(ceil(log2(n_wanted))))"
-    users = _with_masks(users, model, masks).selectExpr("user_id", "n_wanted", "masks AS user_masks", f"{depth} AS depth")
+    users = _with_masks(users, model, masks).selectExpr(
+        "user_id", "n_wanted", "masks AS user_masks", f"{depth} AS depth"
+    )
     users = materialize(users.withColumn("search", F.expr("unhex(sha2(concat(depth, string(user_masks)), 256))")))
     members = _with_masks(businesses, model, masks).select("business_id", "masks")
     members = number_in_sorted_order(members, ["masks", "business_id"], "member_no", first=0)
@@ -101,7 +103,9 @@ def _search(searches: DataFrame, classes: DataFrame, masks: LeafMasks) -> DataFr
         children = f"explode(sequence(group * {FAN_OUT}, group * {FAN_OUT} + {FAN_OUT - 1})) AS group"
         opened = searches.join(frontier.hint("merge"), "search").selectExpr(*searches.columns, children)
     better = f"PARTITION BY search ORDER BY score DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {ROUNDING} PRECEDING"
-    return frontier.selectExpr("search", "first_no", "n_members", f"coalesce(sum(n_members) OVER ({better}), 0) AS n_better")
+    return frontier.selectExpr(
+        "search", "first_no", "n_members", f"coalesce(sum(n_members) OVER ({better}), 0) AS n_better"
+    )
 
 
 def _parents(groups: DataFrame) -> DataFrame:

@@ -101,7 +101,9 @@ class Lookups:
         if (n_bytes or 0) > MAX_BROADCAST_ID_BYTES:
             return self
         near = {column: near_keys(ids, column) for column in PAIR_KEY}
-        sides = [side.where(near[key[0]]).join(F.broadcast(ids), [*key], "left_semi") for side, key in self._keyed_sides()]
+        sides = [
+            side.where(near[key[0]]).join(F.broadcast(ids), [*key], "left_semi") for side, key in self._keyed_sides()
+        ]
         return Lookups(*sides, self.cold_start)
 
     def _keyed_sides(self) -> list[tuple[DataFrame, tuple[str, ...]]]:

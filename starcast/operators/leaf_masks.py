@@ -90,7 +90,9 @@ def _node_tables(spark: SparkSession, model: GBTRegressionModel) -> list[dict[in
     return trees
 
 
-def _leaves(nodes: Mapping[int, Row], weight: float, inputs: Sequence[str], fixed: Mapping[str, float]) -> Iterator[_Leaf]:
+def _leaves(
+    nodes: Mapping[int, Row], weight: float, inputs: Sequence[str], fixed: Mapping[str, float]
+) -> Iterator[_Leaf]:
     """A tree's leaves, without the branches that fixed inputs never take."""
     pending = [(nodes[0], {})]
     while pending:

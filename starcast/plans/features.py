@@ -47,7 +47,7 @@ def state_feature(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def review_history_features(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every training and scoring row with figures of its user's and its business's other reviews, which leak nothing."""
+    """Every training and scoring row with leak-free figures of its user's and its business's other reviews."""
     raw = Tables(spark, tables_dir)
     return attach_review_history(features.both_pair_sets(raw).drop("rating"), raw["reviews"])
 

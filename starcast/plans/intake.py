@@ -54,7 +54,9 @@ def receive_folders(spark: SparkSession, folders: Sequence[str], tables_dir: str
     [last_line_no] = earlier.agg(F.max("line_no")).first()
     lines = read_delivered_folders(spark, folders, last_line_no or 0)
     files = materialize(lines.groupBy(*FILE_KEY).agg(F.min("line_no").alias("first_no")))
-    known = look_up(earlier, files, FILE_KEY).groupBy(*FILE_KEY).agg(F.count("*").alias("n_known"), checksum.alias("was"))
+    known = (
+        look_up(earlier, files, FILE_KEY).groupBy(*FILE_KEY).agg(F.count("*").alias("n_known"), checksum.alias("was"))
+    )
     lines = attach(lines, materialize(attach(files, known, FILE_KEY, {"n_known": 0})), FILE_KEY)
     is_new = F.expr("line_no >= first_no + n_known")
     refuse_changed(lines.where(~is_new).groupBy(*FILE_KEY, "was").agg(checksum.alias("now")).where("now <> was"))

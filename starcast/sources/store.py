@@ -108,7 +108,7 @@ class Version:
             self._rewrite(table, upserts, self._latest(table, upserts))
 
     def _merge_small_parts(self, table: StoredTable) -> None:
-        """Merge the smallest parts up to the last that they outweigh, so a row is rewritten only as its part doubles."""
+        """Merge the smallest parts up to the last they outweigh, so a row is rewritten only as its part doubles."""
         sizes, parts = zip(*sorted(zip(self._sizes(table), self.parts[table.name])))
         last = max((place for place, size in enumerate(sizes) if size <= sum(sizes[:place])), default=1)
         self._rewrite(table, parts[: last + 1], self._scan(table, *parts[: last + 1]).hint("rebalance"))

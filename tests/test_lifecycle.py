@@ -37,7 +37,9 @@ def test_the_best_trial_is_trained_saved_and_used(spark, tmp_path, sample_tables
 
 
 def test_given_settings_replace_the_search(spark, tmp_path):
-    tables_dir = write_tables(tmp_path, train_pairs=pairs(("u", "b", "4"), ("u", "c", "")), score_pairs=pairs(("x", "y")))
+    tables_dir = write_tables(
+        tmp_path, train_pairs=pairs(("u", "b", "4"), ("u", "c", "")), score_pairs=pairs(("x", "y"))
+    )
     result = lifecycle.tune_save_and_score(spark, tables_dir, settings=ONE_TREE)
     assert tuples(result) == [(1, "x", "y", 4.0, 1, 2, 1, 0.02, 1.0, 1.0, None)]
     assert figures(result) == {"n_rated": 1, "n_unrated": 1}
@@ -91,7 +93,9 @@ def test_retraining_sees_the_inputs_of_the_refreshed_feature_table(spark, awkwar
     assert_matches_sql(updated, f"SELECT * EXCLUDE (touched) FROM ({REFRESH_FEATURE_TABLE})", awkward_tables)
 
 
-@pytest.mark.parametrize(("label", "errors", "winner"), [("4", (2.0, 0.0), "new"), ("3", (1.0, 1.0), "old"), ("", (None, None), "old")])
+@pytest.mark.parametrize(
+    ("label", "errors", "winner"), [("4", (2.0, 0.0), "new"), ("3", (1.0, 1.0), "old"), ("", (None, None), "old")]
+)
 def test_only_a_strictly_better_model_is_promoted(spark, tmp_path, label, errors, winner):
     """No input varies, so the old model predicts its mean of 2 and the new one its mean of 4."""
     tables_dir = write_tables(
@@ -101,7 +105,10 @@ def test_only_a_strictly_better_model_is_promoted(spark, tmp_path, label, errors
         delivery_lines=lines("f", "train.csv", "header", "u,b,5", "u,b,5", "u,c", "u,d,junk"),
     )
     store, n_rows = Store(spark, str(tmp_path / "store")), int(bool(label))
-    expected = [("old", 1, 2.0, n_rows, errors[0], winner == "old"), ("new", 3, 4.0, n_rows, errors[1], winner == "new")]
+    expected = [
+        ("old", 1, 2.0, n_rows, errors[0], winner == "old"),
+        ("new", 3, 4.0, n_rows, errors[1], winner == "new"),
+    ]
     for _ in range(2 if winner == "new" else 1):
         assert tuples(lifecycle.retrain_and_promote_model(spark, tables_dir, store.root, ONE_TREE)) == expected
         assert load_model(store).mean_rating == {"old": 2, "new": 4}[winner]

@@ -63,7 +63,9 @@ def test_a_file_that_grew_is_merged_and_one_that_shrank_is_refused(spark, tmp_pa
     def merge(run: str, *likes: int):
         tips = [f'{{"user_id":"u","business_id":"b","likes":{count}}}' for count in likes]
         tables_dir = write_tables(tmp_path / run, delivery_lines=lines("f", "tip.json", *tips))
-        return tuples(updates.merge_pair_activity(spark, tables_dir, str(tmp_path / "store")).select("likes", "upvotes"))
+        return tuples(
+            updates.merge_pair_activity(spark, tables_dir, str(tmp_path / "store")).select("likes", "upvotes")
+        )
 
     assert merge("first", 1) == [(1, 1)]
     assert merge("grown", 1, 10) == merge("again", 1, 10) == [(11, 2)]

@@ -5,11 +5,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, ranges, whole
-from starcast.llm.skew import every_part, part_of
+from starcast.llm.skew import MAX_TASKS, deal, every_part, part_of
 from starcast.llm.tasks import prepare_workers
 
 HASH_BITS = 32
@@ -121,12 +121,16 @@ def nearest_neighbours(
                 found.append((np.full(len(best), query_id), ids[rows[best]], distances[best]))
         return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
 
+    def by_tile(rows: DataFrame) -> GroupedData:
+        """A tile costs far more than its bytes suggest, so each gets a task that adaptive execution cannot merge."""
+        task = ((F.col("shard") * n_blocks + F.col("block")) % MAX_TASKS).cast("int")
+        dealt = deal(rows.withColumn("task", task), "task", n_shards * n_blocks)
+        return dealt.groupBy("task", "shard", "block", "length")
+
     prepare_workers(spark)
-    tile = ["shard", "block", "length"]
     shards = indexed.select("*", part_of(n_shards, "vec_id").alias("shard"), every_part(n_blocks).alias("block"))
     blocks = asked.select("*", every_part(n_shards).alias("shard"), part_of(n_blocks, "vec_id").alias("block"))
-    tiles = shards.groupBy(*tile).cogroup(blocks.groupBy(*tile))
-    found = tiles.applyInArrow(search, "query_id long, vec_id long, score double")
+    found = by_tile(shards).cogroup(by_tile(blocks)).applyInArrow(search, "query_id long, vec_id long, score double")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
     return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
 

@@ -6,13 +6,13 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, bytes_of, cut_bytes, offsets_of, ranges, text_slices, texts_of
 from starcast.llm.components import Comparison, connected_components, link_within_groups
 from starcast.llm.darts import shingle_counts, signatures
-from starcast.llm.skew import id_list, join_groups
+from starcast.llm.skew import count_repeats, id_list, join_groups
 from starcast.llm.tasks import map_texts
 from starcast.scratch import Scratch, materialize
 
@@ -85,7 +85,7 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.where(F.col("doc_id").isNotNull())
     with Scratch() as scratch:
-        digested = texts.withColumn("digest", F.unhex(F.sha2("text", 256)))
+        digested = texts.withColumn("digest", _digest())
         signed = scratch.materialize(map_texts(digested, similarity.sign, "signature binary", MEGABYTE // 2))
         copies = signed.groupBy("digest", "signature")
         distinct = scratch.materialize(copies.agg(F.min("doc_id").alias("node"), F.count("*").alias("n_copies")))
@@ -97,6 +97,10 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
         return materialize(join_groups(signed, classified, "digest", "n_copies").select("doc_id", "class_id", kept))
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))
+
+
 def _clusters(distinct: DataFrame, similarity: Similarity, results: Scratch) -> DataFrame:
     """The components of the pairs that share a band and whose signatures agree well enough."""
     width = similarity.band_width
@@ -124,7 +128,8 @@ def _classes(
     with Scratch() as scratch:
         wanted = id_list(clusters.select("node"), scratch)
         picked = texts.withColumnRenamed("doc_id", "node").join(wanted, "node", "left_semi")
-        clustered = clusters.join(distinct, "node").join(picked, "node")
+        once = count_repeats(picked, "node", scratch).withColumn("digest", _digest())
+        clustered = clusters.join(distinct, "node").join(once, ["node", "digest"])
         members = clustered.select(F.col("root").alias("group"), "node", "signature", "text", weight.alias("weight"))
         compare = similarity.compare_texts
         return connected_components(

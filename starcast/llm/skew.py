@@ -5,12 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starcast.llm.arrays import ROW_OVERHEAD
 from starcast.scratch import Scratch
 
 HOT_KEYS = 4096
 MAX_BROADCAST_IDS = 2_000_000
 # What a shuffle can bear. Beyond it, each task takes several groups in turn.
 MAX_TASKS = 200_000
+# Bundles are placed by a hash, so they must be small for the tasks to come out even.
+BUNDLES_PER_TASK = 32
 
 
 def part_of(n_parts: Column | int, *values: Column | str) -> Column:
@@ -47,6 +50,35 @@ def id_list(ids: DataFrame, scratch: Scratch) -> DataFrame:
     return F.broadcast(stored) if measured["n_ids"] <= MAX_BROADCAST_IDS else stored
 
 
+def row_bytes() -> Column:
+    """What a row with a ``text`` weighs in a task."""
+    return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + ROW_OVERHEAD
+
+
+def count_repeats(rows: DataFrame, key: str, scratch: Scratch) -> DataFrame:
+    """Each distinct row once, with how often it occurs as ``n_rows``.
+
+    A pass over ``key`` alone finds the values that repeat, null among them, and only their rows are shuffled.
+    """
+    hashed, once = F.xxhash64(key), rows.withColumn("n_rows", F.lit(1).cast("long"))
+    repeated = id_list(rows.groupBy(hashed.alias("repeated")).count().where("count > 1").drop("count"), scratch)
+    if repeated.isEmpty():
+        return once
+    listed = hashed == F.col("repeated")
+    merged = rows.join(repeated, listed, "left_semi").groupBy(*rows.columns).agg(F.count("*").alias("n_rows"))
+    return once.join(repeated, listed, "left_anti").unionByName(merged)
+
+
+def bundle_repeats(rows: DataFrame, key: str, task_bytes: int) -> DataFrame:
+    """Equal rows as numbered bundles, each of which stands for ``n_rows`` and weighs a small part of ``task_bytes``.
+
+    No hash of its columns can spread a row that is repeated millions of times, but one that includes ``bundle`` can.
+    """
+    n_bundles = F.least("n_rows", F.ceil(F.col("n_rows") * row_bytes() / (task_bytes / BUNDLES_PER_TASK)))
+    bundles = count_repeats(rows, key, Scratch()).withColumn("bundle", every_part(n_bundles))
+    return bundles.withColumn("n_rows", F.call_function("div", F.col("n_rows") + F.col("bundle"), n_bundles))
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], salt: str, **totals: tuple[Callable[[Column], Column], Column]
 ) -> DataFrame:

@@ -7,9 +7,9 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from starcast.llm import queries
+from starcast.llm import near_dedup, queries
 from starcast.llm.arrays import mix
-from starcast.llm.components import connected_components
+from starcast.llm.components import connected_components, link_within_groups
 from starcast.llm.darts import WeightedSets, signatures
 from starcast.llm.near_dedup import Similarity, near_duplicates
 from starcast.scratch import Scratch
@@ -74,6 +74,19 @@ def test_groups_that_span_many_blocks_lose_no_link(spark):
     assert_same_rows(near_duplicates(documents(spark, rows), small_blocks), by_brute_force(rows))
 
 
+def test_a_repeated_row_is_compared_once(spark, monkeypatch):
+    compared = []
+
+    def counting(members, *rest):
+        compared.append(members.count())
+        return link_within_groups(members, *rest)
+
+    monkeypatch.setattr(near_dedup, "link_within_groups", counting)
+    rows = [(1, prose(1, 150)), (2, edited(prose(1, 150), 1, 0))] * 500
+    assert_same_rows(near_duplicates(documents(spark, rows)), [(1, 1, True), (2, 1, False)] * 500)
+    assert compared == [2, 2]
+
+
 def test_the_sample_corpus(spark, sample_tables):
     expected = by_brute_force(read_rows(sample_tables, "documents", "doc_id", "text"))
     assert_same_rows(queries.find_near_duplicates(spark, sample_tables), expected)

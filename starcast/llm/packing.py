@@ -7,12 +7,13 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, cut_bytes, offsets_of, texts_of
 from starcast.llm.bm25 import CorpusStatistics, InvertedIndex, Terms
-from starcast.llm.skew import deal, part_of
+from starcast.llm.skew import bundle_repeats, deal, part_of
 from starcast.llm.tasks import text_function
 from starcast.llm.vocabulary import Vocabulary, load_vocabulary
 
@@ -38,8 +39,9 @@ def pack(docs: DataFrame, tokenizer_path: str, settings: PackingSettings = Packi
     and ``offset`` there, and its ``ids`` as little-endian unsigned 32-bit numbers. Each id lies in exactly one piece.
 
     Documents are ordered by topic and cut into shards of about ``shard_bytes``, so related ones tend to meet and a
-    huge topic is split. Each shard has an inverted index, scored with the statistics of the whole corpus, and a
-    seed's neighbours come from its own shard. Only a shard's last sequence can be short. Texts are shuffled once.
+    huge topic is split, as are the repeats of one row. Each shard has an inverted index, scored with the statistics
+    of the whole corpus, and a seed's neighbours come from its own shard. Only a shard's last sequence can be short.
+    Texts whose id does not repeat are shuffled once.
 
     A null or empty text is the end id alone. Repeated rows are each packed, a null id stays null, ties go to the
     smaller id, other columns are ignored, and no rows give no pieces. Partitioning does not change the result.
@@ -52,8 +54,9 @@ def pack(docs: DataFrame, tokenizer_path: str, settings: PackingSettings = Packi
         return _pack_shard(key[0].as_py(), shard, *shared.value, settings)
 
     topic = text_function(spark, partial(_topic_span, statistics.topic_offsets), "start long, size long")("text")
-    place = topic["start"] + part_of(topic["size"], "doc_id", "text")
-    sharded = texts.withColumn("shard", F.call_function("div", place, F.lit(settings.shard_bytes)).cast("int"))
+    place = topic["start"] + part_of(topic["size"], "doc_id", "text", "bundle")
+    bundles = bundle_repeats(texts, "doc_id", settings.shard_bytes)
+    sharded = bundles.withColumn("shard", F.call_function("div", place, F.lit(settings.shard_bytes)).cast("int"))
     n_shards = math.ceil(statistics.topic_offsets[-1] / settings.shard_bytes)
     return deal(sharded, "shard", n_shards).groupBy("shard").applyInArrow(pack_shard, PIECES)
 
@@ -110,7 +113,8 @@ def _topic_span(topic_offsets: np.ndarray, texts: pa.StringArray) -> pa.StructAr
 def _pack_shard(
     number: int, shard: pa.Table, vocabulary: Vocabulary, statistics: CorpusStatistics, settings: PackingSettings
 ) -> pa.Table:
-    shard = shard.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    order = pc.sort_indices(shard, [("doc_id", "ascending"), ("text", "ascending")]).to_numpy()
+    shard = shard.take(np.repeat(order, shard["n_rows"].to_numpy()[order]))
     texts = texts_of(shard["text"])
     encoded = vocabulary.encode(texts)
     ends = encoded.offsets.to_numpy()[1:].astype(np.int64)

@@ -95,6 +95,14 @@ def test_repeated_rows_are_each_packed_and_no_rows_give_no_pieces(spark, path):
     assert tuples(pack(documents(spark, []), path)) == []
 
 
+def test_a_row_that_is_a_third_of_all_is_spread_over_the_shards(spark, path):
+    rows = [*enumerate(map(prose, range(1000))), *[(7, prose(7))] * 1000, *[(None, None)] * 1000]
+    pieces = pack(documents(spark, rows), path, PackingSettings(shard_bytes=50_000))
+    firsts = tuples(pieces.where("start = 0").select("doc_id", "sequence_id"))
+    assert Counter(doc_id for doc_id, _ in firsts) == Counter(doc_id for doc_id, _ in rows)
+    assert max(Counter(sequence >> SEQUENCE_BITS for _, sequence in firsts).values()) < 300
+
+
 def test_the_sample_corpus_needs_almost_no_padding(spark, sample_tables):
     rows = read_rows(sample_tables, "documents", "doc_id", "text")
     filled = assert_packed(queries.pack_documents(spark, sample_tables), rows)

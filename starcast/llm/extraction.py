@@ -7,11 +7,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starcast.llm.arrays import MEGABYTE, ROW_OVERHEAD, reduce_pieces, texts_of
+from starcast.llm.arrays import MEGABYTE, owners_of, reduce_pieces, texts_of
 from starcast.llm.host_runs import HostGroups, RunCounts, frequent_runs
 from starcast.llm.html_blocks import Block, Claim
 from starcast.llm.page_streams import PARSED, TokenStream, blocks_of, parse_pages
-from starcast.llm.skew import part_of
+from starcast.llm.skew import bundle_repeats, part_of, row_bytes
 from starcast.llm.suffix_array import covering, sharing_pages
 from starcast.llm.tasks import map_texts
 from starcast.scratch import Scratch, materialize
@@ -48,8 +48,8 @@ def extract_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSett
     or an article that appears twice from a template, so the markup is heard as well: what it marks as navigation,
     advert, comment and the like goes, and where it marks an article, that stays except for the host's template.
 
-    A host with more than ``group_bytes`` is split by a hash of its pages' ids into groups of about that size.
-    Its runs are still counted over all its pages, so the split changes no text.
+    A host with more than ``group_bytes`` is split into groups of about that size, even if its rows lack ids or are
+    all equal. Its runs are still counted over all its pages, so the split changes no text.
 
     Null html gives the empty text, and pages without a readable host count as one host. Repeated rows each get
     their text and count as one page. Other columns are ignored, and no rows give no rows.
@@ -57,7 +57,8 @@ def extract_text(pages: DataFrame, settings: ExtractionSettings = ExtractionSett
     whole_hosts, split_hosts = _host_groups(pages, settings.group_bytes)
 
     def with_texts(rows: pa.Table, counts: RunCounts | None) -> pa.Table:
-        return rows.select(["page_id", "url"]).append_column("text", pa.array(_texts(rows, settings, counts)))
+        bundles = rows.select(["page_id", "url"]).append_column("text", pa.array(_texts(rows, settings, counts)))
+        return bundles.take(owners_of(rows["n_rows"].to_numpy()))
 
     texts = whole_hosts.each(lambda rows: with_texts(rows, None), _TEXTS)
     if not split_hosts.n_tasks:
@@ -75,7 +76,7 @@ def _host_groups(pages: DataFrame, group_bytes: int) -> tuple[HostGroups, HostGr
     """The hosts that fit one group, and the others. The tasks for each grow in number with the bytes."""
     host = F.coalesce(F.lower(F.regexp_extract("url", _HOST, 1)), F.lit(""))
     hosted = pages.select(F.col("page_id").cast("long"), "url", F.col("html").alias("text"), host.alias("host"))
-    fill = F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + ROW_OVERHEAD) / group_bytes
+    fill = F.sum(row_bytes()) / group_bytes
     tasks = F.col("fill") * TASKS_PER_FULL_GROUP
     with Scratch() as scratch:
         hosts, n_tasks = scratch.materialize_and_measure(
@@ -85,10 +86,11 @@ def _host_groups(pages: DataFrame, group_bytes: int) -> tuple[HostGroups, HostGr
         )
         large = materialize(hosts.where("fill > 1").select("host", F.ceil("fill").alias("n_groups")))
 
-    whole = map_texts(hosted.join(large, "host", "left_anti"), parse_pages, PARSED).withColumn("group", F.lit(0))
-    split = map_texts(hosted.join(large, "host"), parse_pages, PARSED).withColumns(
+    bundles = bundle_repeats(hosted, "page_id", group_bytes)
+    whole = map_texts(bundles.join(large, "host", "left_anti"), parse_pages, PARSED).withColumn("group", F.lit(0))
+    split = map_texts(bundles.join(large, "host"), parse_pages, PARSED).withColumns(
         {
-            "group": part_of(F.col("n_groups"), "page_id", "url"),
+            "group": part_of(F.col("n_groups"), "page_id", "url", "lines", "bundle"),
             "digest": F.when(F.col("lines") != "", F.xxhash64("lines")),
         }
     )

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.extraction import ExtractionSettings, extract_text, main_texts
+from starcast.llm.extraction import ExtractionSettings, _host_groups, extract_text, main_texts
 from starcast.llm.suffix_array import sharing_pages
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import frame, prose, read_rows
@@ -101,6 +101,14 @@ def test_null_empty_and_huge_pages(spark, settings):
     assert tuples(extract_text(pages(spark, []), settings)) == []
 
 
+def test_repeated_rows_and_rows_without_id_or_url_are_spread_over_the_groups(spark):
+    texts = [(1, "//a.example", prose(-1))] * 500 + [(None, None, prose(number)) for number in range(500)]
+    table = pages(spark, [(page_id, url, f"<p>{text}") for page_id, url, text in texts])
+    _, split_hosts = _host_groups(table, group_bytes=40_000)
+    assert max(size for *_, size in tuples(split_hosts.pages.groupBy("host", "group").count())) < 100
+    assert_same_rows(extract_text(table, ExtractionSettings(group_bytes=40_000)), texts)
+
+
 def test_the_sample_pages_give_their_articles(spark, sample_tables):
     expected = []
     for page_id, url, page in read_rows(sample_tables, "pages", "page_id", "url", "html"):

@@ -19,10 +19,11 @@ from starcast import filesystem
 from starcast.llm.cuckoo import CuckooFilter
 from starcast.llm.skew import id_list, part_of, with_group_totals
 from starcast.llm.tasks import map_texts, prepare_workers
-from starcast.scratch import Scratch, materialize
+from starcast.scratch import Scratch, materialize, materialize_and_measure
 from starcast.session import empty_table, shuffle_partitions
 
-KEYS_PER_BUCKET = 250_000
+# A task holds one bucket. Beyond this many rows for each, the index is rebuilt with buckets that are half as full.
+MAX_BUCKET_ROWS = 500_000
 
 # A bucket's row holds its filter, its live keys with the salt under which each came first, and its hits.
 _BUCKET = {
@@ -46,16 +47,17 @@ class DigestIndex:
 
     n_buckets: int
     n_salts: int
+    n_rows: int
     buckets: DataFrame
     members: DataFrame
     contents: DataFrame
 
     @classmethod
-    def empty(cls, spark: SparkSession, expected_docs: int = 0) -> "DigestIndex":
-        """``expected_docs`` fixes the number of buckets. Their filters start small and grow as they overflow."""
+    def empty(cls, spark: SparkSession) -> "DigestIndex":
+        """An index for any number of documents. Its filters grow as they overflow, and so does their number."""
         n_salts = shuffle_partitions(spark)
         tables = [empty_table(spark, schema) for schema in (_BUCKET, _MEMBER, _MEMBER | {"content": "string"})]
-        return cls(max(n_salts, math.ceil(expected_docs / KEYS_PER_BUCKET)), n_salts, *tables)
+        return cls(n_salts, n_salts, 0, *tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DigestIndex":
@@ -66,33 +68,40 @@ class DigestIndex:
         """Write the index, texts included, to a new folder. It can be loaded only once all of it is there."""
         for name in _TABLES:
             getattr(self, name).write.parquet(f"{folder}/{name}")
-        layout = json.dumps({"n_buckets": self.n_buckets, "n_salts": self.n_salts})
+        layout = json.dumps({"n_buckets": self.n_buckets, "n_salts": self.n_salts, "n_rows": self.n_rows})
         filesystem.create_small_file(self.buckets.sparkSession, f"{folder}/layout.json", layout)
 
     def insert(self, docs: DataFrame) -> "DigestIndex":
         """Add documents. Until the index is saved, their texts are read from ``docs``, which must not change."""
         contents = self._digested(docs)
-        members = materialize(contents.select(*_MEMBER))
-        arrivals = members.groupBy("key", "salt").agg(F.count("*").alias("n_rows"))
-        buckets = materialize(self._with_buckets(arrivals, _insert, _BUCKET))
-        members, contents = self.members.unionByName(members), self.contents.unionByName(contents)
-        return replace(self, buckets=buckets, members=members, contents=contents)
+        arrivals, measured = materialize_and_measure(contents.select(*_MEMBER), n_rows=F.count("*"))
+        n_rows, members = self.n_rows + measured["n_rows"], self.members.unionByName(arrivals)
+        grown = replace(self, n_rows=n_rows, members=members, contents=self.contents.unionByName(contents))
+        if n_rows <= self.n_buckets * MAX_BUCKET_ROWS:
+            return grown._with_keys_of(arrivals)
+        emptied = replace(grown, n_buckets=math.ceil(2 * n_rows / MAX_BUCKET_ROWS), buckets=self.buckets.limit(0))
+        return emptied._with_keys_of(members)
 
     def delete(self, ids: DataFrame) -> "DigestIndex":
         """Remove the documents with these values of ``doc_id``. A digest leaves its filter with its last document."""
         ids = materialize(ids.select("doc_id").distinct())
-        members = materialize(self.members.join(ids, "doc_id", "left_anti"))
+        members, measured = materialize_and_measure(self.members.join(ids, "doc_id", "left_anti"), n_rows=F.count("*"))
         touched = self.members.join(ids, "doc_id", "left_semi").select("key").distinct()
         dead = touched.join(members.select("key").distinct(), "key", "left_anti")
         buckets = materialize(self._with_buckets(dead, _delete, _BUCKET))
-        return replace(self, buckets=buckets, members=members, contents=self.contents.join(ids, "doc_id", "left_anti"))
+        contents = self.contents.join(ids, "doc_id", "left_anti")
+        return replace(self, n_rows=measured["n_rows"], buckets=buckets, members=members, contents=contents)
 
     def known(self, docs: DataFrame) -> DataFrame:
-        """The ``doc_id`` of each of these documents whose text is live in the index, which stays as it is."""
+        """The ``doc_id`` of each of these documents whose text is live in the index, which stays as it is.
+
+        Of the stored texts, only those behind a hit are shuffled.
+        """
         asked = self._digested(docs)
         probes = asked.select("key", "salt").distinct()
         hits = materialize(self._with_buckets(probes, _probe, {"key": "bigint", "salt": "bigint"}, ["slots"]))
-        stored = self.contents.select("key", "content").distinct().join(hits, "key")
+        suspects = self.contents.join(id_list(hits.select("key").distinct(), Scratch()), "key", "left_semi")
+        stored = suspects.select("key", "content").distinct().join(hits, "key")
         return asked.join(stored, ["key", "salt", "content"], "left_semi").select("doc_id")
 
     def groups(self) -> DataFrame:
@@ -118,6 +127,10 @@ class DigestIndex:
         rows = map_texts(identified, _normalize, "content string").withColumn("text_sha256", F.sha2("content", 256))
         return rows.withColumns({"key": digest_key("text_sha256"), "salt": part_of(self.n_salts, "doc_id")})
 
+    def _with_keys_of(self, members: DataFrame) -> "DigestIndex":
+        arrivals = members.groupBy("key", "salt").agg(F.count("*").alias("n_rows"))
+        return replace(self, buckets=materialize(self._with_buckets(arrivals, _insert, _BUCKET)))
+
     def _with_buckets(self, rows: DataFrame, visit, result: dict[str, str], stored=tuple(_BUCKET)[1:]) -> DataFrame:
         """Call ``visit`` with each bucket's number, its ``stored`` columns and the rows whose keys belong to it."""
         prepare_workers(rows.sparkSession)
@@ -128,7 +141,7 @@ class DigestIndex:
 
 def exact_duplicates(docs: DataFrame) -> DataFrame:
     """``DigestIndex.groups`` of these documents alone. Other columns are ignored, and no rows give no rows."""
-    return DigestIndex.empty(docs.sparkSession, docs.count()).insert(docs).groups()
+    return DigestIndex.empty(docs.sparkSession).insert(docs).groups()
 
 
 def digest_key(digest: str) -> Column:

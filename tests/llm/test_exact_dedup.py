@@ -70,5 +70,17 @@ def test_documents_enter_and_leave_a_saved_index(spark, tmp_path):
     assert index.buckets.agg(F.sum(F.size("keys"))).first()[0] == 2001
 
 
+def test_an_index_that_outgrows_its_buckets_is_rebuilt_from_its_live_keys(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "MAX_BUCKET_ROWS", 40)
+    rows = [(number, f"text {number % 1100}") for number in range(1200)]
+    small = DigestIndex.empty(spark).insert(documents(spark, rows[:200])).delete(documents(spark, [rows[150]]))
+    large = small.insert(documents(spark, rows[200:]))
+    assert (small.n_buckets, small.n_rows, large.n_buckets, large.n_rows) == (8, 199, 60, 1199)
+    n_keys, fullest = large.buckets.agg(F.sum(F.size("keys")), F.max(F.size("keys"))).first()
+    assert n_keys == 1099 and fullest <= 40
+    expected = [(number, number + 1100 if number < 100 else number) for number in range(1200) if number != 150]
+    assert_same_rows(large.groups().select("doc_id", "keep_id"), expected)
+
+
 def test_the_sample_corpus_agrees_with_sql(spark, sample_tables):
     assert_matches_sql(queries.find_exact_duplicates(spark, sample_tables), FIND_EXACT_DUPLICATES, sample_tables)

@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from starcast.llm.arrays import MEGABYTE, ranges, whole
-from starcast.llm.skew import MAX_TASKS, deal, every_part, part_of
+from starcast.llm.skew import MAX_TASKS, count_repeats, deal, every_part, part_of
 from starcast.llm.tasks import prepare_workers
+from starcast.scratch import Scratch
 
 HASH_BITS = 32
 ROWS_AT_ONCE = 1024
@@ -99,7 +100,8 @@ def nearest_neighbours(
 
     Both tables have ``vec_id`` and ``embedding``; other columns are ignored. A query is never given its own id, and
     meets only vectors of its own length. Rows without an id, and vectors that are null, zero or hold a null or
-    non-finite component, take no part. Repeated rows count once, and an empty table gives no rows.
+    non-finite component, take no part. Repeated rows count once, an id with several vectors of one length has the
+    first by its components, and an empty table gives no rows.
 
     Every row is indexed. Shards are cut by id, so equal vectors cannot crowd one, and each block of queries
     visits each shard.
@@ -136,9 +138,11 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = F.forall("embedding", lambda component: F.abs(component) < math.inf)
-    rows = vectors.where(F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda component: component != 0))
-    return rows.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector", "size(embedding) AS length")
+    identified = vectors.selectExpr("bigint(vec_id) AS vec_id", "embedding AS vector").where("vec_id IS NOT NULL")
+    finite = F.forall("vector", lambda component: F.abs(component) < math.inf)
+    non_zero = F.exists("vector", lambda component: component != 0)
+    rows = count_repeats(identified, "vec_id", Scratch()).where(finite & non_zero)
+    return rows.select("vec_id", "vector", F.size("vector").alias("length"))
 
 
 def _parts(rows: DataFrame, settings: ForestSettings) -> int:
@@ -155,5 +159,8 @@ def _most_in_one_shard(k: int, n_shards: int, miss: float) -> int:
 
 
 def _distinct_rows(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    ids, first = np.unique(rows["vec_id"].to_numpy(), return_index=True)
-    return ids, whole(rows["vector"]).flatten().to_numpy().reshape(len(rows), -1)[first].astype(np.float64)
+    """The ascending ids with one vector each, whatever the order in which the shuffle delivered them."""
+    matrix = whole(rows["vector"]).flatten().to_numpy().reshape(len(rows), -1)
+    order = np.lexsort(matrix.T[::-1])
+    ids, first = np.unique(rows["vec_id"].to_numpy()[order], return_index=True)
+    return ids, matrix[order[first]].astype(np.float64)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from starcast.llm import queries
-from starcast.llm.hash_forest import Forest, ForestSettings, nearest_neighbours
+from starcast.llm.hash_forest import Forest, ForestSettings, _usable, nearest_neighbours
 from tests.compare import assert_same_rows, tuples
 from tests.llm.corpus import frame, read_rows
 
@@ -61,6 +61,12 @@ def test_among_many_equal_vectors_the_smallest_ids_win(spark):
     assert_same_rows(nearest_neighbours(table, table.where("vec_id = 4"), k=3), expected)
 
 
+def test_repeats_are_merged_before_sharding_and_an_id_with_two_vectors_has_the_first(spark):
+    table = vectors(spark, [(1, [1.0, 0.0])] * 1000 + [(2, [5.0, -3.0]), (2, [1.0, 2.0]), (2, [1.0, 7.0])])
+    assert _usable(table).count() == 4
+    assert_same_rows(nearest_neighbours(table, table), [(1, 1, 2, 2.0), (2, 1, 1, 2.0)])
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_tables):
     matrix = np.array([vector for _, vector in sorted(read_rows(sample_tables, "embeddings", "vec_id", "embedding"))])
     assert recall(queries.search_embeddings(spark, sample_tables), matrix, range(0, len(matrix), 100)) >= 0.9

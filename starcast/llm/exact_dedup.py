@@ -8,17 +8,17 @@ behind it are brought together and compared, so no false positive or digest coll
 import json
 import math
 from dataclasses import dataclass, replace
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starcast import filesystem
 from starcast.llm.cuckoo import CuckooFilter
 from starcast.llm.skew import id_list, part_of, with_group_totals
-from starcast.llm.tasks import map_texts, prepare_workers
+from starcast.llm.tasks import prepare_workers
 from starcast.scratch import Scratch, materialize, materialize_and_measure
 from starcast.session import empty_table, shuffle_partitions
 
@@ -34,12 +34,12 @@ _BUCKET = {
     "hits": "array<struct<key bigint, salt bigint>>",
 }
 _MEMBER = {"doc_id": "bigint", "text_sha256": "string", "key": "bigint", "salt": "bigint"}
-_TABLES = ("buckets", "members", "contents")
+_TABLES = {"buckets": _BUCKET, "members": _MEMBER, "contents": {"doc_id": "bigint", "content": "string"}}
 
 
 @dataclass(frozen=True)
 class DigestIndex:
-    """The live documents, without their ``content`` in ``members`` and with it in ``contents``.
+    """The live documents, with their digests in ``members`` and their texts as given in ``contents``.
 
     A ``key`` is 64 bits of a text's digest. The ``salt``, a hash of the id, splits the copies of one text among
     tasks. Every change returns a new index and leaves this one usable. Rows without an id take no part.
@@ -56,13 +56,14 @@ class DigestIndex:
     def empty(cls, spark: SparkSession) -> "DigestIndex":
         """An index for any number of documents. Its filters grow as they overflow, and so does their number."""
         n_salts = shuffle_partitions(spark)
-        tables = [empty_table(spark, schema) for schema in (_BUCKET, _MEMBER, _MEMBER | {"content": "string"})]
+        tables = [empty_table(spark, schema) for schema in _TABLES.values()]
         return cls(n_salts, n_salts, 0, *tables)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "DigestIndex":
         layout = json.loads(filesystem.read_small_file(spark, f"{folder}/layout.json"))
-        return cls(**layout, **{name: spark.read.parquet(f"{folder}/{name}") for name in _TABLES})
+        tables = {name: spark.read.parquet(f"{folder}/{name}").select(*schema) for name, schema in _TABLES.items()}
+        return cls(**layout, **tables)
 
     def save(self, folder: str) -> None:
         """Write the index, texts included, to a new folder. It can be loaded only once all of it is there."""
@@ -73,8 +74,8 @@ class DigestIndex:
 
     def insert(self, docs: DataFrame) -> "DigestIndex":
         """Add documents. Until the index is saved, their texts are read from ``docs``, which must not change."""
-        contents = self._digested(docs)
-        arrivals, measured = materialize_and_measure(contents.select(*_MEMBER), n_rows=F.count("*"))
+        contents = _contents(docs)
+        arrivals, measured = materialize_and_measure(self._digested(contents).select(*_MEMBER), n_rows=F.count("*"))
         n_rows, members = self.n_rows + measured["n_rows"], self.members.unionByName(arrivals)
         grown = replace(self, n_rows=n_rows, members=members, contents=self.contents.unionByName(contents))
         if n_rows <= self.n_buckets * MAX_BUCKET_ROWS:
@@ -97,21 +98,20 @@ class DigestIndex:
 
         Of the stored texts, only those behind a hit are shuffled.
         """
-        asked = self._digested(docs)
+        asked = self._digested(_contents(docs))
         probes = asked.select("key", "salt").distinct()
         hits = materialize(self._with_buckets(probes, _probe, {"key": "bigint", "salt": "bigint"}, ["slots"]))
-        suspects = self.contents.join(id_list(hits.select("key").distinct(), Scratch()), "key", "left_semi")
+        suspects = self._digested(self.contents.join(self._ids_behind(hits.select("key")), "doc_id", "left_semi"))
         stored = suspects.select("key", "content").distinct().join(hits, "key")
         return asked.join(stored, ["key", "salt", "content"], "left_semi").select("doc_id")
 
     def groups(self) -> DataFrame:
         """Per live row: ``doc_id``, the largest id with its text as ``keep_id``, the ``group_size`` in rows,
         whether it is ``kept``, and ``text_sha256``. The rows of a repeated document each count, and agree."""
-        place = F.xxhash64("key", "salt")
-        hits = id_list(self.buckets.select(F.inline("hits")).select(place.alias("hit")), Scratch())
-        alone = self.members.join(hits, place == F.col("hit"), "left_anti")
+        suspects = self._ids_behind(self.buckets.select(F.inline("hits")))
+        alone = self.members.join(suspects, "doc_id", "left_anti")
         verified = with_group_totals(
-            materialize(self.contents.join(hits, place == F.col("hit"), "left_semi")),
+            materialize(self._digested(self.contents.join(suspects, "doc_id", "left_semi"))),
             ["key", "content"],
             "salt",
             keep_id=(F.max, F.col("doc_id")),
@@ -122,9 +122,12 @@ class DigestIndex:
         kept = F.col("doc_id") == F.col("keep_id")
         return rows.select("doc_id", "keep_id", "group_size", kept.alias("kept"), "text_sha256")
 
-    def _digested(self, docs: DataFrame) -> DataFrame:
-        identified = docs.select(F.col("doc_id").cast("long"), "text").where(F.col("doc_id").isNotNull())
-        rows = map_texts(identified, _normalize, "content string").withColumn("text_sha256", F.sha2("content", 256))
+    def _ids_behind(self, hits: DataFrame) -> DataFrame:
+        """The ids of the members that match a hit, so that only their texts need to be digested again."""
+        return id_list(self.members.join(hits, hits.columns, "left_semi").select("doc_id").distinct(), Scratch())
+
+    def _digested(self, contents: DataFrame) -> DataFrame:
+        rows = contents.withColumn("content", _normalized("content")).withColumn("text_sha256", F.sha2("content", 256))
         return rows.withColumns({"key": digest_key("text_sha256"), "salt": part_of(self.n_salts, "doc_id")})
 
     def _with_keys_of(self, members: DataFrame) -> "DigestIndex":
@@ -148,8 +151,21 @@ def digest_key(digest: str) -> Column:
     return F.xxhash64(digest)
 
 
-def _normalize(texts: pa.StringArray) -> dict[str, pa.Array]:
-    return {"content": pc.ascii_lower(texts)}
+def _contents(docs: DataFrame) -> DataFrame:
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("content"))
+    return rows.where(F.col("doc_id").isNotNull())
+
+
+def _normalized(column: str) -> Column:
+    """The text with A to Z lower-cased. Reading it as Latin-1 keeps all other bytes, also those of invalid UTF-8.
+
+    This stays in the JVM, because a task that streams whole texts to a Python worker and back can stall.
+    """
+    text = F.col(column)
+    bytewise = F.decode(text.cast("binary"), "ISO-8859-1")
+    translated = F.encode(F.translate(bytewise, ascii_uppercase, ascii_lowercase), "ISO-8859-1").cast("string")
+    is_ascii = F.octet_length(bytewise) == F.octet_length(text)
+    return F.when(is_ascii, F.lower(text)).otherwise(translated)
 
 
 class _Bucket:

@@ -1,5 +1,6 @@
 import hashlib
 import random
+import re
 from dataclasses import replace
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from starcast.llm import exact_dedup, queries
 from starcast.llm.cuckoo import CuckooFilter
 from starcast.llm.exact_dedup import DigestIndex, exact_duplicates
 from starcast.llm.queries_sql import FIND_EXACT_DUPLICATES
+from starcast.scratch import Scratch
 from tests.compare import assert_matches_sql, assert_same_rows, tuples
 from tests.llm.corpus import documents
 
@@ -49,6 +51,28 @@ def test_odd_rows(spark):
     assert tuples(exact_duplicates(documents(spark, []))) == []
 
 
+def test_texts_are_digested_without_a_round_trip_to_python(spark, monkeypatch):
+    plans, store = [], Scratch.materialize
+
+    def record(scratch, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(scratch, rows)
+
+    monkeypatch.setattr(Scratch, "materialize", record)
+    found = exact_duplicates(documents(spark, enumerate(["Plain", "plain", "ÄB İI 😀", "Äb İi 😀", "äb İi 😀"])))
+    assert_same_rows(found.select("doc_id", "keep_id"), enumerate([1, 1, 3, 3, 4]))
+    assert plans and not re.search(r"(InArrow|InPandas|EvalPython).*\b(text|content)#", "\n".join(plans))
+
+
+def test_invalid_bytes_and_different_texts_under_one_id_stay_apart(spark):
+    # These texts are made up for the test, and corrupted on purpose.
+    rows = [(1, b"A\x80"), (2, b"a\x80"), (3, b"a\x81"), (1, b"B\xc3")]
+    docs = spark.createDataFrame(rows, "doc_id long, text binary").withColumn("text", F.col("text").cast("string"))
+    digests = [hashlib.sha256(text.lower()).hexdigest() for _, text in rows]
+    found = exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "text_sha256")
+    assert_same_rows(found, zip([1, 2, 3, 1], [2, 2, 3, 1], [2, 2, 1, 1], digests))
+
+
 def test_false_positives_and_colliding_digests_merge_nothing(spark, monkeypatch):
     """Here there are four keys for all texts, and the filter cannot even tell these apart."""
     monkeypatch.setattr(exact_dedup, "digest_key", lambda digest: F.pmod(F.xxhash64(digest), F.lit(4)) * 2**20)

@@ -5,10 +5,12 @@ from dataclasses import dataclass
 from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 
-from starcast.scratch import checkpoint
+from starcast.scratch import shared_folder
 
 # Every level of every tree is a job that carries the lineage of the residuals, with all trees since it was last cut.
 TREES_PER_CHECKPOINT = 2
+# Trees up to this depth add little to a job, whereas every cut writes a residual for each row.
+SHALLOW_DEPTH, SHALLOW_TREES_PER_CHECKPOINT = 6, 10
 # A tree's nodes grow with the training rows. No more than this many are sent to the executors at once.
 MAX_SHIPPED_NODES = 2_000_000
 
@@ -47,8 +49,12 @@ def boost(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
     """Stochastic gradient boosting (Friedman, 2002) on the columns ``features`` and ``label``.
 
     The first tree is the starting model and counts in full. Every later one fits the residuals left by all before
-    it, and is shrunk by the learning rate. The rows are binned once for all trees.
+    it, and is shrunk by the learning rate. The rows are binned once for all trees. ``matrix`` is read several
+    times, so it must come from stored rows with fixed partitions and order.
     """
+    # MLlib cuts no lineage unless the context has a checkpoint folder.
+    shared_folder(matrix.sparkSession)
+    is_shallow = settings.max_depth <= SHALLOW_DEPTH
     booster = _Booster(
         maxIter=settings.n_trees,
         maxDepth=settings.max_depth,
@@ -59,9 +65,9 @@ def boost(matrix: DataFrame, settings: TreeSettings) -> GBTRegressionModel:
         subsamplingRate=settings.row_share,
         featureSubsetStrategy=str(float(settings.input_share)),
         seed=settings.seed,
-        checkpointInterval=TREES_PER_CHECKPOINT,
+        checkpointInterval=SHALLOW_TREES_PER_CHECKPOINT if is_shallow else TREES_PER_CHECKPOINT,
     )
-    return booster.fit(checkpoint(matrix))
+    return booster.fit(matrix)
 
 
 def shippable_parts(spark: SparkSession, ensemble: GBTRegressionModel) -> list[GBTRegressionModel]:

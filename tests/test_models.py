@@ -4,7 +4,9 @@ import math
 import threading
 from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 from statistics import fmean
+from urllib.parse import urlparse
 
 import numpy as np
 import pytest
@@ -103,6 +105,14 @@ def test_losing_every_cached_block_during_the_fit_changes_no_tree(spark, sample_
     assert_same_rows(disturbed.predict(sample_sets[1]), undisturbed.predict(sample_sets[1]))
 
 
+def test_a_few_shallow_trees_write_no_further_copy_of_the_training_rows(spark, sample_sets):
+    training = TrainingSet.prepare(sample_sets[0])
+    folder = Path(urlparse(spark.sparkContext.getCheckpointDir()).path)
+    stored = set(folder.iterdir())
+    training.fit(replace(QUICK, n_trees=6))
+    assert set(folder.iterdir()) <= stored
+
+
 def test_a_model_too_large_to_ship_at_once_predicts_the_same(sample_sets, monkeypatch):
     model = train(sample_sets[0], replace(QUICK, n_trees=5))
     at_once = tuples(model.predict(sample_sets[1]))

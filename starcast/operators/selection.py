@@ -53,7 +53,8 @@ def make_folds(features: DataFrame, n_folds: int = N_FOLDS, seed: int = SEED) ->
 def out_of_fold_predictions(features: DataFrame, settings: TreeSettings, n_folds: int = N_FOLDS) -> DataFrame:
     """Every rated row with its ``fold`` and the ``prediction`` of a model that never saw that fold."""
     folds = make_folds(features, n_folds)
-    models = concurrently(features.sparkSession, [partial(fold.training.fit, settings) for fold in folds])
+    fits = [partial(fold.training.fit, settings) for fold in folds]
+    models = concurrently(features.sparkSession, fits, min(fold.training.fits_at_once for fold in folds))
     return reduce(DataFrame.union, [model.predict(fold.held_out) for model, fold in zip(models, folds)])
 
 
@@ -107,10 +108,10 @@ class Trial:
 
 
 def run_trials(features: DataFrame, candidates: Sequence[TreeSettings], n_folds: int = N_FOLDS) -> list[Trial]:
-    """Cross-validate all candidates on the same folds, several fits at a time."""
+    """Cross-validate all candidates on the same folds, with as many fits at a time as their size allows."""
     folds = make_folds(features, n_folds)
     fits = [partial(fold.rmse, settings) for settings in candidates for fold in folds]
-    errors = iter(concurrently(features.sparkSession, fits))
+    errors = iter(concurrently(features.sparkSession, fits, min(fold.training.fits_at_once for fold in folds)))
     return [Trial(settings, [next(errors) for _ in folds]) for settings in candidates]
 
 

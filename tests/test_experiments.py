@@ -7,15 +7,17 @@ from statistics import fmean, pstdev
 
 import pytest
 
-from starcast.operators.model import QUICK, TUNED
+from starcast.operators.model import QUICK, TUNED, TrainingSet
 from starcast.operators.reports import figures
-from starcast.operators.selection import EliminationStep, SearchSpace, smallest_as_good
+from starcast.operators.selection import EliminationStep, SearchSpace, run_trials, smallest_as_good
 from starcast.plans import experiments
 from starcast.plans.experiments_sql import BASELINE_RMSE
+from starcast.plans.features import training_inputs
 from starcast.plans.features_sql import TRAIN_PAIRS
 from starcast.schemas import MODEL_INPUTS
 from starcast.sources.saved_models import load_settings
 from starcast.sources.store import Store
+from starcast.sources.tables import Tables
 from tests.compare import assert_matches_sql, assert_same_rows, rmse, run_sql, tuples
 from tests.made_up import awkward_rows, pairs, write_tables
 
@@ -85,6 +87,24 @@ def test_tuning_stores_the_best_trial(spark, tmp_path, sample_tables, rating_spr
     assert all(getattr(stored, name) == best[name] for name in best.__fields__[1:7])
 
 
+def test_large_fits_take_turns_and_give_the_same_trials(spark, sample_tables, monkeypatch):
+    rows = training_inputs(Tables(spark, sample_tables))
+    candidates = [replace(QUICK, n_trees=n_trees) for n_trees in (1, 2)]
+    side_by_side, fit, events = run_trials(rows, candidates), TrainingSet.fit, []
+
+    def watched(*args):
+        events.append("start")
+        model = fit(*args)
+        events.append("end")
+        return model
+
+    monkeypatch.setattr(TrainingSet, "fit", watched)
+    monkeypatch.setattr("starcast.operators.model.CACHED_ROWS_PER_CORE", 1)
+    for alone, together in zip(run_trials(rows, candidates), side_by_side, strict=True):
+        assert alone.fold_rmse == pytest.approx(together.fold_rmse, rel=1e-12)
+    assert events == ["start", "end"] * 4
+
+
 def test_the_search_is_repeatable_and_stays_in_its_space():
     space = SearchSpace(max_depth=(2, 3), learning_rate=(0.01, 0.02))
     first, *drawn = space.draw(50)

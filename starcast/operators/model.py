@@ -74,7 +74,10 @@ class RatingModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """The rated feature rows, laid out for the learner, with what was measured on the way."""
+    """The rated feature rows, laid out for the learner, with what was measured on the way.
+
+    Every fit reads ``rows`` three times before its first tree, so they are stored as scaled vectors with their labels.
+    """
 
     rows: DataFrame
     scaler: Scaler
@@ -98,7 +101,8 @@ class TrainingSet:
         n_tasks = task_count(features.sparkSession, n_rated, *ROWS_PER_TASK)
         spread = rated(features).repartition(n_tasks, "line_no").sortWithinPartitions("line_no")
         scaler = Scaler({name: tuple(pair) for name, pair in zip(inputs, bounds)})
-        return cls(checkpoint(spread.select(*inputs, "rating")), scaler, mean_rating, n_rated, n_rows - n_rated)
+        rows = checkpoint(_labelled_vectors(spread, scaler, mean_rating))
+        return cls(rows, scaler, mean_rating, n_rated, n_rows - n_rated)
 
     @property
     def fits_at_once(self) -> int:
@@ -109,9 +113,17 @@ class TrainingSet:
     def fit(self, settings: TreeSettings = TUNED, inputs: Sequence[str] | None = None) -> RatingModel:
         """Train on all prepared inputs, or on the named ones."""
         scaler = self.scaler if inputs is None else self.scaler.restricted_to(inputs)
-        trees = boost(_labelled_vectors(self.rows, scaler, self.mean_rating), settings)
+        trees = boost(self._rows_with(scaler.inputs), settings)
         return RatingModel(scaler, self.mean_rating, trees, settings, self.n_rated, self.n_unrated)
 
+    def _rows_with(self, inputs: tuple[str, ...]) -> DataFrame:
+        if inputs == self.scaler.inputs:
+            return self.rows
+        # The stored vectors are dense, so their values hold every input in its place.
+        values = F.unwrap_udt("features")["values"]
+        chosen = F.array(*[values[self.scaler.inputs.index(name)] for name in inputs])
+        return self.rows.withColumn("features", array_to_vector(chosen))
+
 
 def train(features: DataFrame, settings: TreeSettings = TUNED, inputs: Sequence[str] = MODEL_INPUTS) -> RatingModel:
     """Fit scaling and trees on feature rows that are stored or otherwise cheap to read twice."""

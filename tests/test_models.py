@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.boosting import TreeSettings
+from starcast.operators.boosting import TreeSettings, boost
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
 from starcast.operators.model import QUICK, NoTrainingRows, TrainingSet, train
@@ -113,6 +113,26 @@ def test_a_few_shallow_trees_write_no_further_copy_of_the_training_rows(spark, s
     assert set(folder.iterdir()) <= stored
 
 
+def test_a_fit_reads_stored_vectors_without_building_them_again(sample_sets, monkeypatch, capsys):
+    def explained(matrix, settings):
+        matrix.explain()
+        return boost(matrix, settings)
+
+    monkeypatch.setattr("starcast.operators.model.boost", explained)
+    TrainingSet.prepare(sample_sets[0]).fit(replace(QUICK, n_trees=1))
+    plan = capsys.readouterr().out
+    assert "Scan ExistingRDD" in plan and "Project" not in plan
+
+
+@pytest.mark.parametrize("chosen", ["b", "ca", "cab"])
+def test_a_fit_on_chosen_inputs_equals_one_prepared_with_them_alone(spark, chosen):
+    inputs = ["id % 2 AS a", "nullif(id % 5, 4) AS b", "10 * (id % 7) AS c"]
+    rows = spark.range(140).selectExpr("id AS line_no", *inputs, "4D * a + coalesce(b, 9) + c / 10 AS rating")
+    settings = TreeSettings(3, 2, 1, learning_rate=0.5)
+    among_all = TrainingSet.prepare(rows, list("abc")).fit(settings, list(chosen))
+    assert_same_rows(among_all.predict(rows), train(rows, settings, list(chosen)).predict(rows))
+
+
 def test_a_model_too_large_to_ship_at_once_predicts_the_same(sample_sets, monkeypatch):
     model = train(sample_sets[0], replace(QUICK, n_trees=5))
     at_once = tuples(model.predict(sample_sets[1]))

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starcast.operators.boosting import TreeSettings, boost
+from starcast.operators.boosting import MAX_SHIPPED_NODES, TreeSettings, boost
 from starcast.operators.catalogue import best_unrated_businesses
 from starcast.operators.features import Lookups, attach_features, split_pair_sets, typed_pairs
 from starcast.operators.model import QUICK, NoTrainingRows, TrainingSet, train
@@ -23,6 +23,7 @@ from starcast.plans.deliveries_sql import SCAN_PAIRS_CSV
 from starcast.plans.features import inputs_of_both_sets
 from starcast.plans.features_sql import SCORE_PAIRS, TRAIN_PAIRS
 from starcast.plans.neighbours_sql import ITEM_CF_PREDICT
+from starcast.session import literal_table
 from starcast.sources.csv_input import read_predictions
 from starcast.sources.saved_models import load_model, save_model
 from starcast.sources.store import Store
@@ -140,6 +141,31 @@ def test_a_model_too_large_to_ship_at_once_predicts_the_same(sample_sets, monkey
     assert_same_rows(model.predict(sample_sets[1]), at_once)
 
 
+@pytest.mark.parametrize("shipped_nodes", [MAX_SHIPPED_NODES, 1500])
+def test_a_large_model_scores_batches_and_predicts_the_same(sample_sets, monkeypatch, capsys, shipped_nodes):
+    model = train(sample_sets[0], TreeSettings(n_trees=4, min_leaf_rows=10))
+    row_by_row = tuples(model.predict(sample_sets[1]))
+    monkeypatch.setattr("starcast.operators.tree_scoring.MAX_ROW_BY_ROW_NODES", 0)
+    monkeypatch.setattr("starcast.operators.boosting.MAX_SHIPPED_NODES", shipped_nodes)
+    in_batches = replace(model).predict(sample_sets[1])
+    in_batches.explain()
+    assert "ArrowEvalPython" in capsys.readouterr().out
+    assert_same_rows(in_batches, row_by_row)
+
+
+@pytest.mark.parametrize("min_leaf_rows", [1, 100])
+def test_batches_agree_on_thresholds_missing_inputs_and_trees_without_a_split(spark, monkeypatch, min_leaf_rows):
+    rows = spark.range(40).selectExpr("id AS line_no", "nullif(id % 4, 3) AS a", "pow(id % 4, 2) AS rating")
+    model = train(rows, TreeSettings(2, 3, min_leaf_rows), ["a"])
+    values = [None, math.nan, -math.inf, -1.0, 0.0, 0.5, 0.51, 1.5, 2.0, math.inf]
+    probes = literal_table(spark, enumerate(values), {"line_no": "bigint", "a": "double"})
+    row_by_row = tuples(model.predict(probes).drop("a"))
+    monkeypatch.setattr("starcast.operators.tree_scoring.MAX_ROW_BY_ROW_NODES", 0)
+    large = replace(model)
+    assert_same_rows(large.predict(probes).drop("a"), row_by_row)
+    assert large.predict(probes.where("line_no < 0")).collect() == []
+
+
 def test_predictions_tell_how_many_rows_were_set_aside(spark, tmp_path):
     tables_dir = write_tables(tmp_path, train_pairs=pairs(("u", "b", "4"), ("u", "b", "n/a"), ("u", "c", None)))
     result = models.predict_ratings(spark, tables_dir, replace(QUICK, n_trees=1))

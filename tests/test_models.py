@@ -166,6 +166,19 @@ def test_batches_agree_on_thresholds_missing_inputs_and_trees_without_a_split(sp
     assert large.predict(probes.where("line_no < 0")).collect() == []
 
 
+@pytest.mark.parametrize(("row_by_row_nodes", "shipped_nodes"), [(0, MAX_SHIPPED_NODES), (40, 70)])
+def test_a_large_model_has_the_same_errors_without_going_whole_to_every_task(
+    sample_sets, monkeypatch, row_by_row_nodes, shipped_nodes
+):
+    model = train(sample_sets[0], replace(QUICK, n_trees=5))
+    expected = model.rmse_by_tree_count(sample_sets[1])
+    monkeypatch.setattr("starcast.operators.tree_scoring.MAX_ROW_BY_ROW_NODES", row_by_row_nodes)
+    monkeypatch.setattr("starcast.operators.boosting.MAX_SHIPPED_NODES", shipped_nodes)
+    monkeypatch.setattr(model.trees, "evaluateEachIteration", lambda *_: pytest.fail("Every task got all trees."))
+    uneven = sample_sets[1].where("line_no % 9 = 0").union(sample_sets[1].where("line_no % 9 > 0"))
+    assert replace(model).rmse_by_tree_count(uneven) == pytest.approx(expected, rel=1e-12)
+
+
 def test_predictions_tell_how_many_rows_were_set_aside(spark, tmp_path):
     tables_dir = write_tables(tmp_path, train_pairs=pairs(("u", "b", "4"), ("u", "b", "n/a"), ("u", "c", None)))
     result = models.predict_ratings(spark, tables_dir, replace(QUICK, n_trees=1))

@@ -124,6 +124,23 @@ def test_every_model_beats_the_mean(spark, sample_tables, mean_rmse):
         assert row.rmse <= 0.9 * mean_rmse and row.rmse_change == pytest.approx(row.rmse - rows["tuned_trees"].rmse)
 
 
+def test_the_tuned_fit_of_a_comparison_has_the_executors_to_itself(spark, awkward_tables, monkeypatch):
+    settings, fit, matrix, events = replace(TUNED, n_trees=2), TrainingSet.fit, experiments.training_matrix, []
+
+    def watched(name, action, *args):
+        events.append(f"start {name}")
+        result = action(*args)
+        events.append(f"end {name}")
+        return result
+
+    names = {settings: "tuned", experiments.PLAIN: "plain"}
+    monkeypatch.setattr(TrainingSet, "fit", lambda training, chosen: watched(names[chosen], fit, training, chosen))
+    monkeypatch.setattr(experiments, "training_matrix", lambda raw: watched("matrix", matrix, raw))
+    assert len(experiments.compare_models(spark, awkward_tables, settings).collect()) == 4
+    assert events[:2] == ["start tuned", "end tuned"]
+    assert sorted(events[2:]) == ["end matrix", "end plain", "start matrix", "start plain"]
+
+
 def test_review_features_leak_and_the_other_choices_work(spark, sample_tables, mean_rmse):
     rows = {row.variant: row for row in experiments.compare_feature_choices(spark, sample_tables).collect()}
     assert len(rows) == 6 and len({row.rmse for row in rows.values()}) == 6

@@ -211,6 +211,20 @@ def test_a_loaded_model_predicts_as_before_saving(spark, tmp_path, sample_sets):
     assert sorted(tuples(loaded.predict(scoring))) == sorted(tuples(model.predict(scoring)))
 
 
+@pytest.mark.parametrize("shipped_nodes", [MAX_SHIPPED_NODES, 30])
+def test_a_large_loaded_model_scores_without_writing_its_trees_again(spark, tmp_path, monkeypatch, shipped_nodes):
+    rows = spark.range(140).selectExpr("id AS line_no", "id % 5 AS a", "id % 7 AS b", "double(a * b) AS rating")
+    model, store = train(rows, TreeSettings(5, 3, 1, learning_rate=0.5), ["a", "b"]), Store(spark, str(tmp_path))
+    before_saving = tuples(model.predict(rows))
+    save_model(store, model)
+    loaded = load_model(store)
+    save_model(store, train(rows, TreeSettings(1, 1, 1), ["a", "b"]))
+    monkeypatch.setattr("starcast.operators.tree_scoring.MAX_ROW_BY_ROW_NODES", 0)
+    monkeypatch.setattr("starcast.operators.boosting.MAX_SHIPPED_NODES", shipped_nodes)
+    monkeypatch.setattr(type(loaded.trees), "write", lambda _: pytest.fail("The trees were written again."))
+    assert_same_rows(loaded.predict(rows), before_saving)
+
+
 def test_retraining_replaces_the_saved_model(spark, tmp_path):
     store = Store(spark, str(tmp_path / "store"))
     for rating in (2, 5):
